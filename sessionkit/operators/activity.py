@@ -21,10 +21,16 @@ def _count():
 
 
 def action_counts_per_window(events: DataFrame, minutes: int = config.SESSION_MINUTES) -> DataFrame:
-    """Events per exact action text in each tumbling window (null action its own group)."""
-    return events.groupBy(
-        F.window("event_time", config.minutes(minutes)).start.alias("window_start"), "action"
-    ).agg(_count().alias("events"))
+    """Events per exact action text in each tumbling window (null action its own group).
+
+    Groups by the window struct itself, which keeps a stream's watermark on
+    the grouping key so the aggregate can run in append mode.
+    """
+    return (
+        events.groupBy(F.window("event_time", config.minutes(minutes)).alias("w"), "action")
+        .agg(_count().alias("events"))
+        .select(F.col("w.start").alias("window_start"), "action", "events")
+    )
 
 
 def device_action_mix(events: DataFrame) -> DataFrame:

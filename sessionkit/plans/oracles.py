@@ -318,11 +318,10 @@ WHERE window_start + INTERVAL 5 MINUTE <= (SELECT MAX(event_time) FROM ({VALID_E
 """
 
 CLOSED_ACTIVE_USERS_SQL = f"""
-SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, COUNT(DISTINCT user_id)::BIGINT AS users,
-       COUNT(*)::BIGINT AS events
-FROM ({VALID_EVENTS_SQL}) GROUP BY ALL
-HAVING time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE
-       <= (SELECT MAX(event_time) FROM ({VALID_EVENTS_SQL})) - INTERVAL 5 SECOND
+SELECT window_start, COUNT(DISTINCT user_id)::BIGINT AS users, COUNT(*)::BIGINT AS events
+FROM (SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, user_id FROM ({VALID_EVENTS_SQL}))
+WHERE window_start + INTERVAL 5 MINUTE <= (SELECT MAX(event_time) FROM ({VALID_EVENTS_SQL})) - INTERVAL 5 SECOND
+GROUP BY window_start
 """
 
 STREAMED_STORE_SQL = _merged_store_of(CLOSED_SESSIONS_SQL)

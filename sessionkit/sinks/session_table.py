@@ -27,7 +27,7 @@ from ..operators.stores import merge_sessions
 from ..schemas import SESSION_COLUMNS, SESSIONS
 from ..sources.tables import read_session_table
 
-_VERSION = re.compile(r"/v=(\d+)/_SUCCESS$")
+_VERSION = re.compile(r"/v=(\d+)/[^/]+$")
 
 
 class FileSessionTable:
@@ -43,10 +43,11 @@ class FileSessionTable:
         self.base = base
 
     def _versions(self) -> list[int]:
+        """Snapshot ids with data files; a failed write leaves none behind."""
         try:
             listing = (
                 self.spark.read.format("binaryFile")
-                .load(f"{self.root}/v=*/_SUCCESS")
+                .load(f"{self.root}/v=*/*.parquet")
                 .select("path")
                 .collect()
             )
