@@ -43,8 +43,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     ).drop("_obj")
 
 
-def valid_events(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull())
+def rows_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, as ``columns``.
+
+    A plain filter on decoded fields would be pushed below the projection
+    that parses the payload, and the optimizer would then inline the parse
+    into the filter once per field reference. Emitting the kept rows from a
+    generator keeps the filter above the parse, so each payload is parsed
+    once per row.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept))
+
+
+def valid_events(classified: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return rows_where(classified, F.col("reason").isNull(), columns or list(EVENT_COLUMNS))
 
 
 def decode_messages(messages: DataFrame, *, keep_arrival: bool = False) -> DataFrame:
@@ -54,16 +67,16 @@ def decode_messages(messages: DataFrame, *, keep_arrival: bool = False) -> DataF
     for jobs that look at arrival order or ingest delay.
     """
     cols = list(EVENT_COLUMNS) + (["msg_timestamp"] if keep_arrival else [])
-    return valid_events(classify_messages(messages)).select(*cols)
+    return valid_events(classify_messages(messages), cols)
+
+
+def rejected_messages(classified: DataFrame) -> DataFrame:
+    return rows_where(classified, F.col("reason").isNotNull(), list(QUARANTINE_COLUMNS))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Every record that is not a valid event, value unchanged, with its reason."""
-    return (
-        classify_messages(messages)
-        .where(F.col("reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS)
-    )
+    return rejected_messages(classify_messages(messages))
 
 
 def reject_reason_counts(messages: DataFrame) -> DataFrame:

@@ -26,9 +26,24 @@ def _split(path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread records over every core when the source yields fewer splits.
+
+    Decoding JSON is CPU-bound and the scan gives one task per file split, so
+    a topic archive of a few large unsplittable files would decode on a few
+    cores. Such inputs are hash-partitioned on their record position first;
+    a source with enough splits, the normal case at scale, is left alone and
+    costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "msg_partition", "msg_offset")
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Topic records from Parquet, as a batch."""
-    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*MESSAGE_COLUMNS))
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -18,9 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import config
 from ..operators.activity import action_counts_per_window
-from ..operators.decode import classify_messages, decode_messages
+from ..operators.decode import classify_messages, decode_messages, rejected_messages, valid_events
 from ..operators.sessions import sessionize
-from ..schemas import EVENT_COLUMNS, QUARANTINE_COLUMNS
 
 
 def watermarked_events(messages: DataFrame, delay_seconds: int = config.WATERMARK_SECONDS) -> DataFrame:
@@ -112,10 +111,10 @@ def ingest_batch_writer(events_path: str, quarantine_path: str) -> Callable[[Dat
         classified = classify_messages(batch).persist()
         try:
             name = f"batch={batch_id:012d}"
-            classified.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).write.mode(
+            valid_events(classified).write.mode(
                 "overwrite"
             ).parquet(f"{events_path}/{name}")
-            classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
+            rejected_messages(classified).write.mode(
                 "overwrite"
             ).parquet(f"{quarantine_path}/{name}")
         finally:
