@@ -124,3 +124,46 @@ def late_share_per_window(events_with_arrival: DataFrame, minutes: int = config.
     return annotated.groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("late")).alias("late_events")
     )
+
+
+def dropped_by_stream(
+    events_with_arrival: DataFrame,
+    emitted_sessions: DataFrame,
+    watermark,
+    minutes: int = config.SESSION_MINUTES,
+) -> DataFrame:
+    """Events a running session stream dropped as late, found from what it emitted.
+
+    ``emitted_sessions`` is everything the stream wrote and ``watermark`` its
+    final event-time watermark. For every session whose window had closed
+    (window end at or before the watermark), the events the stream did not
+    count are its topic events minus its emitted ``total_actions``. The
+    watermark only moves forward, so the dropped events of a session are its
+    last arrivals; they are named in arrival order. ``window_dropped`` counts
+    the dropped events of the whole window. Each window partition holds one
+    session's events, never more.
+    """
+    size = config.minutes(minutes)
+    key = ["user_id", "device", "window_start"]
+    events = events_with_arrival.withColumn("_w", F.window("event_time", size)).select(
+        "msg_partition", "msg_offset", "msg_timestamp", "user_id", "device", "event_time",
+        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+    )
+    closed = events.where(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
+    counted = emitted_sessions.select(
+        "user_id", "device", F.col("session_start").alias("window_start"), F.col("total_actions").alias("_emitted")
+    )
+    per_session = Window.partitionBy(*key)
+    latest_first = per_session.orderBy(
+        F.col("msg_timestamp").desc(), F.col("msg_partition").desc(), F.col("msg_offset").desc()
+    )
+    ranked = (
+        closed.join(counted, key, "left")
+        .withColumn("_dropped", F.count(F.lit(1)).over(per_session) - F.coalesce(F.col("_emitted"), F.lit(0)))
+        .withColumn("_rank", F.row_number().over(latest_first))
+        .where(F.col("_rank") <= F.col("_dropped"))
+    )
+    return ranked.select(
+        "msg_partition", "msg_offset", "user_id", "device", "window_start", "event_time", "msg_timestamp",
+        F.count(F.lit(1)).over(Window.partitionBy("window_start")).alias("window_dropped"),
+    )
