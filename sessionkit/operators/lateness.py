@@ -136,12 +136,12 @@ def dropped_by_stream(
 
     ``emitted_sessions`` is everything the stream wrote and ``watermark`` its
     final event-time watermark. For every session whose window had closed
-    (window end at or before the watermark), the events the stream did not
-    count are its topic events minus its emitted ``total_actions``. The
-    watermark only moves forward, so the dropped events of a session are its
-    last arrivals; they are named in arrival order. ``window_dropped`` counts
-    the dropped events of the whole window. Each window partition holds one
-    session's events, never more.
+    (window end at or before the watermark), the stream dropped its topic
+    events minus its emitted ``total_actions``. The watermark only moves
+    forward, so a session's dropped events are its last arrivals; they are
+    named in arrival order, ranking only the sessions that lost events.
+    ``window_dropped`` is the number of dropped events in the whole window,
+    from a group-by joined back, so no window is gathered into one task.
     """
     size = config.minutes(minutes)
     key = ["user_id", "device", "window_start"]
@@ -153,17 +153,23 @@ def dropped_by_stream(
     counted = emitted_sessions.select(
         "user_id", "device", F.col("session_start").alias("window_start"), F.col("total_actions").alias("_emitted")
     )
-    per_session = Window.partitionBy(*key)
-    latest_first = per_session.orderBy(
+    losses = (
+        closed.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_events"))
+        .join(counted, key, "left")
+        .select(*key, (F.col("_events") - F.coalesce(F.col("_emitted"), F.lit(0))).alias("_dropped"))
+        .where(F.col("_dropped") > 0)
+    )
+    latest_first = Window.partitionBy(*key).orderBy(
         F.col("msg_timestamp").desc(), F.col("msg_partition").desc(), F.col("msg_offset").desc()
     )
-    ranked = (
-        closed.join(counted, key, "left")
-        .withColumn("_dropped", F.count(F.lit(1)).over(per_session) - F.coalesce(F.col("_emitted"), F.lit(0)))
+    dropped = (
+        closed.join(losses, key)
         .withColumn("_rank", F.row_number().over(latest_first))
         .where(F.col("_rank") <= F.col("_dropped"))
     )
-    return ranked.select(
+    per_window = losses.groupBy("window_start").agg(F.sum("_dropped").alias("window_dropped"))
+    return dropped.join(per_window, "window_start").select(
         "msg_partition", "msg_offset", "user_id", "device", "window_start", "event_time", "msg_timestamp",
-        F.count(F.lit(1)).over(Window.partitionBy("window_start")).alias("window_dropped"),
+        "window_dropped",
     )
