@@ -48,21 +48,25 @@ def _label(count, rule: str):
     return F.when(test, F.lit("Yes")).otherwise(F.lit("No"))
 
 
-def user_rollup_from_devices(per_device: DataFrame, flag_rule: str = "any") -> DataFrame:
-    """Second level: one row per user and window with a device-to-actions JSON object.
+def rollup_aggregates() -> list:
+    """Second-level aggregates over device rows, shared by the batch and streaming roll-ups.
 
     The JSON keys are device texts in UTF-8 byte order, written without white
     space, non-ASCII as itself; a null count is written ``null``.
     """
-    if flag_rule not in FLAG_RULES:
-        raise ValueError(f"flag_rule must be one of {FLAG_RULES}")
     pairs = F.array_sort(F.collect_list(F.struct("device", "actions")))
-    agg = per_device.groupBy("user_id", "window_start", "window_end").agg(
+    return [
         F.sum("actions").alias("actions"),
         F.max("purchase_sessions").alias("_purchase"),
         F.max("login_sessions").alias("_login"),
         F.to_json(F.map_from_entries(pairs)).alias("action_made_from_each_device"),
-    )
+    ]
+
+
+def rollup_output(agg: DataFrame, flag_rule: str) -> DataFrame:
+    """Roll-up rows in table order from the aggregates of ``rollup_aggregates``."""
+    if flag_rule not in FLAG_RULES:
+        raise ValueError(f"flag_rule must be one of {FLAG_RULES}")
     return agg.select(
         "user_id",
         "window_start",
@@ -74,6 +78,12 @@ def user_rollup_from_devices(per_device: DataFrame, flag_rule: str = "any") -> D
     ).select(*ROLLUP_COLUMNS)
 
 
+def user_rollup_from_devices(per_device: DataFrame, flag_rule: str = "any") -> DataFrame:
+    """Second level: one row per user and window with a device-to-actions JSON object."""
+    agg = per_device.groupBy("user_id", "window_start", "window_end").agg(*rollup_aggregates())
+    return rollup_output(agg, flag_rule)
+
+
 def user_rollup(
     sessions: DataFrame,
     flag_rule: str = "any",

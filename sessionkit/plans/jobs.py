@@ -371,6 +371,11 @@ def stream_active_users(spark: SparkSession, d: str) -> DataFrame:
     return _run_stream_to_files(spark, streams.active_user_stream(_stream(spark, d)), "stream-users")
 
 
+def stream_user_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """The cross-device roll-up (any-session flag rule) as an append-only stream."""
+    return _run_stream_to_files(spark, streams.user_rollup_stream(_stream(spark, d)), "stream-rollup")
+
+
 def stream_ingest_events(spark: SparkSession, d: str) -> DataFrame:
     """Land the topic as events and quarantine folders; return the events folder."""
     events_out = config.fresh_path(spark, "ingest-events")

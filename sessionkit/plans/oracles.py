@@ -325,6 +325,10 @@ GROUP BY window_start
 """
 
 STREAMED_STORE_SQL = _merged_store_of(CLOSED_SESSIONS_SQL)
+CLOSED_ROLLUP_WINDOWS_SQL = f"""
+SELECT * FROM ({_user_rollup_of(SESSIONS_FROM_TOPIC_SQL, "any")})
+WHERE window_end <= (SELECT MAX(event_time) FROM ({VALID_EVENTS_SQL})) - INTERVAL 5 SECOND
+"""
 STREAMED_STORE_ROLLUP_SQL = _user_rollup_of(STREAMED_STORE_SQL, "exactly_one")
 
 STORED_ROLLUP_SQL = """
@@ -434,6 +438,7 @@ ORACLE_SQL = {
     "stream_action_counts": CLOSED_ACTION_COUNTS_SQL,
     "stream_active_users": CLOSED_ACTIVE_USERS_SQL,
     "stream_sessions_to_store": STREAMED_STORE_SQL,
+    "stream_user_rollup": CLOSED_ROLLUP_WINDOWS_SQL,
     "messages_to_rollup": STREAMED_STORE_ROLLUP_SQL,
     "rollup_store_compaction": DISTINCT_ROLLUP_ROWS_SQL,
     "rollup_range_read": ROLLUP_RANGE_SQL,

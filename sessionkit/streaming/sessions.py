@@ -70,6 +70,46 @@ def active_user_stream(
     )
 
 
+def user_rollup_stream(
+    messages: DataFrame,
+    delay_seconds: int = config.WATERMARK_SECONDS,
+    session_minutes: int = config.SESSION_MINUTES,
+    rollup_minutes: int = config.ROLLUP_MINUTES,
+    flag_rule: str = "any",
+) -> DataFrame:
+    """The cross-device user roll-up of a message stream, one row per closed window.
+
+    Three chained windowed aggregations: sessions per (user, device, session
+    window); per (user, roll-up window, device); per (user, roll-up window).
+    Each level groups on a window of the previous level's ``window_time``,
+    which keeps the watermark on the grouping key, so every level runs in
+    append mode and holds only open windows in state. A session lies inside
+    one roll-up window, so this equals the batch roll-up of the sessions.
+    """
+    from ..operators.rollup import rollup_aggregates, rollup_output
+
+    events = watermarked_events(messages, delay_seconds)
+    action = F.col("action")
+    sessions = events.groupBy(
+        "user_id", "device", F.window("event_time", config.minutes(session_minutes)).alias("w")
+    ).agg(
+        F.bool_or(F.coalesce(action == config.LOGIN_ACTION, F.lit(False))).alias("did_login"),
+        F.bool_or(F.coalesce(action == config.PURCHASE_ACTION, F.lit(False))).alias("did_purchase"),
+        F.count(F.lit(1)).alias("total_actions"),
+    )
+    size = config.minutes(rollup_minutes)
+    per_device = sessions.groupBy("user_id", F.window(F.window_time("w"), size).alias("w"), "device").agg(
+        F.sum("total_actions").alias("actions"),
+        F.count_if(F.col("did_purchase")).alias("purchase_sessions"),
+        F.count_if(F.col("did_login")).alias("login_sessions"),
+    )
+    per_user = per_device.groupBy("user_id", F.window(F.window_time("w"), size).alias("w")).agg(
+        *rollup_aggregates()
+    )
+    windowed = per_user.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
+    return rollup_output(windowed, flag_rule)
+
+
 def _writer(df: DataFrame, checkpoint: str, available_now: bool, trigger_interval: str):
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
