@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from .. import config
+from ..sinks.session_table import FileSessionTable
 from ..sources import tables
 from . import jobs
 
@@ -25,6 +26,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="sessionkit.plans.rollup_job", description=__doc__.splitlines()[0])
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--sessions", help="session table as Parquet")
+    src.add_argument("--table-root", help="folder of Parquet session table snapshots (latest is read)")
     src.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
     p.add_argument("--jdbc-table", default="sessions", help="session table name in the database")
     p.add_argument("--jdbc-user", default=None)
@@ -41,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     config.use_utc(spark)
     if args.sessions:
         sessions = tables.read_session_table(spark, args.sessions)
+    elif args.table_root:
+        sessions = FileSessionTable(spark, args.table_root).read()
     else:
         props = {k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password}.items() if v}
         sessions = tables.read_session_table_jdbc(

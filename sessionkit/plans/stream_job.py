@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from .. import config
-from ..sinks.session_table import FileSessionTable
+from ..sinks.session_table import FileSessionTable, JdbcSessionTable, driver_statement_runner, session_table_ddl
 from ..sources import topic
 from ..streaming import sessions as streams
 
@@ -32,7 +32,14 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     src.add_argument("--topic-path", help="folder (or file) of Parquet topic records")
     p.add_argument("--topic", default="app_events", help="Kafka topic")
     p.add_argument("--starting-offsets", default="latest", help="earliest, latest or per-partition JSON")
-    p.add_argument("--table-root", required=True, help="folder of the session table snapshots")
+    dst = p.add_mutually_exclusive_group(required=True)
+    dst.add_argument("--table-root", help="folder of Parquet session table snapshots")
+    dst.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
+    p.add_argument("--jdbc-table", default="sessions")
+    p.add_argument("--jdbc-user", default=None)
+    p.add_argument("--jdbc-password", default=None)
+    p.add_argument("--jdbc-driver", default="org.postgresql.Driver")
+    p.add_argument("--min-partitions", type=int, default=None, help="Kafka minPartitions")
     p.add_argument("--table-base", default=None, help="session table before the first run")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
     p.add_argument("--trigger", default=config.TRIGGER_INTERVAL, help="processing-time trigger interval")
@@ -48,11 +55,19 @@ def main(argv: list[str] | None = None) -> int:
     config.use_utc(spark)
     if args.kafka_servers:
         messages = topic.read_kafka_stream(
-            spark, topic.kafka_options(args.kafka_servers, args.topic, args.starting_offsets)
+            spark, topic.kafka_options(args.kafka_servers, args.topic, args.starting_offsets, args.min_partitions)
         )
     else:
         messages = topic.read_message_stream(spark, args.topic_path)
-    table = FileSessionTable(spark, args.table_root, base=args.table_base)
+    if args.jdbc_url:
+        props = {"driver": args.jdbc_driver}
+        props.update({k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password}.items() if v})
+        runner = driver_statement_runner(spark, args.jdbc_url, props)
+        runner(session_table_ddl(args.jdbc_table))
+        table = JdbcSessionTable(args.jdbc_url, args.jdbc_table, props, runner,
+                                 staging=f"{args.jdbc_table}_staging_stream")
+    else:
+        table = FileSessionTable(spark, args.table_root, base=args.table_base)
     sessions = streams.session_stream(messages, args.watermark_seconds, args.session_minutes)
     query = streams.start_upsert(
         sessions, table.upsert, args.checkpoint, available_now=args.available_now, trigger_interval=args.trigger

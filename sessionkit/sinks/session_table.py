@@ -152,3 +152,34 @@ class JdbcSessionTable:
 
         return read_session_table_jdbc(spark, self.url, self.table, self.properties, num_partitions=num_partitions)
 
+
+
+def driver_statement_runner(spark: SparkSession, url: str, properties: dict) -> Callable[[str], None]:
+    """Run one statement in a transaction through the JDBC driver loaded in Spark's JVM.
+
+    Only the statement travels; the rows were written to staging by the
+    executors. Uses the py4j gateway of a classic (non-Connect) session.
+    """
+
+    def run(sql: str) -> None:
+        jvm = spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k, v in properties.items():
+            if k in ("user", "password", "driver") or k.startswith("ssl"):
+                props.setProperty(k, str(v))
+        if "driver" in properties:
+            jvm.java.lang.Class.forName(properties["driver"])
+        conn = jvm.java.sql.DriverManager.getConnection(url, props)
+        try:
+            conn.setAutoCommit(False)
+            stmt = conn.createStatement()
+            stmt.executeUpdate(sql)
+            stmt.close()
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            conn.close()
+
+    return run

@@ -61,18 +61,29 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(folder).select(*MESSAGE_COLUMNS)
 
 
-def kafka_options(servers: str, topic: str, starting_offsets: str = "latest", **extra: str) -> dict[str, str]:
+def kafka_options(
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+    **extra: str,
+) -> dict[str, str]:
     """Options for Spark's Kafka source; the default start skips the backlog.
 
     ``starting_offsets`` may be ``earliest``, ``latest`` or per-partition JSON
     (see ``offsets.starting_offsets_json``). A restarted query ignores it and
-    resumes from its checkpoint.
+    resumes from its checkpoint. ``min_partitions`` splits topic partitions
+    into more tasks, so a topic with few partitions still decodes on every
+    core without a shuffle.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
+        "failOnDataLoss": "true",
     }
+    if min_partitions:
+        opts["minPartitions"] = str(int(min_partitions))
     opts.update(extra)
     return opts
 

@@ -61,3 +61,25 @@ def test_upserted_stream_resumes_without_double_counting(spark):
         streams.start_upsert(sessions, table.upsert, checkpoint, available_now=True).awaitTermination()
     got = {r["session_start"].strftime("%H:%M"): r["total_actions"] for r in table.read().collect()}
     assert got == {"10:00": 3, "10:05": 1}
+
+
+def test_command_line_jobs_run_end_to_end(spark):
+    from sessionkit.plans import rollup_job, stream_job
+    from sessionkit.sources import tables
+
+    from .conftest import data_dir
+
+    d = data_dir("sf0.001")
+    root = config.fresh_path(spark, "cli-table")
+    code = stream_job.main([
+        "--topic-path", f"{d}/app_messages.parquet", "--table-root", root,
+        "--table-base", f"{d}/session_store.parquet", "--checkpoint", config.fresh_path(spark, "cli-ck"),
+        "--available-now",
+    ])
+    assert code == 0
+    table = FileSessionTable(spark, root).read()
+    assert table.count() > spark.read.parquet(f"{d}/session_store.parquet").count()
+    out = config.fresh_path(spark, "cli-rollup")
+    assert rollup_job.main(["--table-root", root, "--output", out]) == 0
+    written = tables.read_rollup_dataset(spark, out)
+    assert written.count() > 0 and written.columns[1] == "window_start"
