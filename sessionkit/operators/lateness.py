@@ -66,6 +66,16 @@ def _scan_range(batches):
         yield out
 
 
+def default_ranges(spark) -> int:
+    """Range count for the scan: the shuffle partition count, and at least four per core.
+
+    The prefix table holds one row per range, so it stays small however many
+    ranges a large cluster uses.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
 def annotate_lateness(
     events_with_arrival: DataFrame,
     delay_seconds: int = config.WATERMARK_SECONDS,
@@ -77,7 +87,7 @@ def annotate_lateness(
     ``watermark`` is null for the first event in arrival order.
     """
     spark = events_with_arrival.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or default_ranges(spark)
     base = events_with_arrival.select(
         "msg_partition", "msg_offset", "msg_timestamp", "user_id", "device", "event_time",
         F.unix_micros("event_time").alias("_et"),
