@@ -74,8 +74,13 @@ def unread_records(messages: DataFrame, commits: DataFrame, group: str) -> DataF
     )
 
 
-def starting_offsets_json(positions_rows) -> str:
-    """Kafka ``startingOffsets`` text for one topic from (partition, offset) pairs."""
+def starting_offsets_json(topic: str, positions: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON for one topic from (msg_partition, committed_offset) rows.
+
+    The positions table has one row per topic partition, so collecting it to
+    the driver moves a bounded handful of numbers, not data.
+    """
     import json
 
-    return json.dumps({"__topic__": {str(int(p)): int(o) for p, o in positions_rows}})
+    rows = positions.select("msg_partition", "committed_offset").collect()
+    return json.dumps({topic: {str(int(r[0])): int(r[1]) for r in rows}})

@@ -64,8 +64,10 @@ def _commits(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, d: str) -> DataFrame:
+    """The topic file as a stream; one file per table, so each batch is spread over the cores."""
     config.use_utc(spark)
-    return topic.read_message_stream(spark, table_path(d, "app_messages"))
+    cores = spark.sparkContext.defaultParallelism
+    return topic.read_message_stream(spark, table_path(d, "app_messages"), spread_to=cores)
 
 
 def _run_stream_to_files(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -71,8 +71,15 @@ class FileSessionTable:
         return self.spark.createDataFrame([], schema=SESSIONS)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        merged = merge_sessions(self.read(before=batch_id), rows)
-        merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
+        """Write the snapshot of ``batch_id``; a batch without rows writes none."""
+        rows = rows.persist()
+        try:
+            if rows.isEmpty():
+                return
+            merged = merge_sessions(self.read(before=batch_id), rows)
+            merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
+        finally:
+            rows.unpersist()
 
 
 def merge_statement(target: str, staging: str) -> str:
@@ -142,10 +149,19 @@ class JdbcSessionTable:
         return merge_statement(self.table, self.staging)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        props = dict(self.properties)
-        props.setdefault("createTableColumnTypes", "session_id VARCHAR(64), device VARCHAR(256), session_duration VARCHAR(32)")
-        rows.select(*SESSION_COLUMNS).write.jdbc(self.url, self.staging, mode="overwrite", properties=props)
-        self.run_statement(self.statement())
+        """Stage the batch in parallel, then merge it with one statement; empty batches do nothing."""
+        rows = rows.persist()
+        try:
+            if rows.isEmpty():
+                return
+            props = dict(self.properties)
+            props.setdefault(
+                "createTableColumnTypes", "session_id VARCHAR(64), device VARCHAR(256), session_duration VARCHAR(32)"
+            )
+            rows.select(*SESSION_COLUMNS).write.jdbc(self.url, self.staging, mode="overwrite", properties=props)
+            self.run_statement(self.statement())
+        finally:
+            rows.unpersist()
 
     def read(self, spark: SparkSession, num_partitions: int = 64) -> DataFrame:
         from ..sources.tables import read_session_table_jdbc

@@ -46,11 +46,18 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.parquet(path).select(*MESSAGE_COLUMNS))
 
 
-def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_message_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
+) -> DataFrame:
     """Topic records from Parquet files, as a stream that picks up new files.
 
     A path naming one ``.parquet`` file streams its folder filtered to that
-    name, since a file source watches folders.
+    name, since a file source watches folders. ``spread_to`` hash-partitions
+    each micro-batch on record position, for archives whose few large files
+    would otherwise decode on a few cores.
     """
     folder, name = _split(path)
     reader = spark.readStream.schema(MESSAGES)
@@ -58,7 +65,10 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder).select(*MESSAGE_COLUMNS)
+    stream = reader.parquet(folder).select(*MESSAGE_COLUMNS)
+    if spread_to:
+        stream = stream.repartition(int(spread_to), "msg_partition", "msg_offset")
+    return stream
 
 
 def kafka_options(

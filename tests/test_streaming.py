@@ -83,3 +83,40 @@ def test_command_line_jobs_run_end_to_end(spark):
     assert rollup_job.main(["--table-root", root, "--output", out]) == 0
     written = tables.read_rollup_dataset(spark, out)
     assert written.count() > 0 and written.columns[1] == "window_start"
+
+
+def test_ingest_restart_lands_every_record_once(spark):
+    from collections import Counter
+
+    from sessionkit.operators import decode
+
+    from .conftest import data_dir
+
+    d = data_dir("odd")
+    messages = spark.read.parquet(f"{d}/app_messages.parquet")
+    source = config.fresh_path(spark, "ingest-source")
+    events_out = config.fresh_path(spark, "ingest-events")
+    quarantine_out = config.fresh_path(spark, "ingest-quarantine")
+    checkpoint = config.fresh_path(spark, "ingest-ck")
+    for part in (messages.where("msg_partition = 0"), messages.where("msg_partition <> 0")):
+        part.coalesce(1).write.mode("append").parquet(source)
+        streams.start_ingest(topic.read_message_stream(spark, source), events_out, quarantine_out, checkpoint).awaitTermination()
+    # a replay of an already written batch replaces its own folder
+    streams.ingest_batch_writer(events_out, quarantine_out)(messages.where("msg_partition = 0"), 0)
+    landed = Counter(map(tuple, spark.read.parquet(events_out).drop("batch").collect()))
+    assert landed == Counter(map(tuple, decode.decode_messages(messages).collect()))
+    rejected = Counter(map(tuple, spark.read.parquet(quarantine_out).drop("batch").collect()))
+    assert rejected == Counter(map(tuple, decode.quarantine_messages(messages).collect()))
+
+
+def test_kafka_start_positions_from_commits(spark):
+    import json
+
+    from sessionkit.operators import offsets
+
+    from .conftest import data_dir
+
+    commits = spark.read.parquet(f"{data_dir('sf0.01')}/offset_commits.parquet")
+    positions = offsets.current_positions(commits.where("group_id = 'sessionizer'"))
+    doc = json.loads(offsets.starting_offsets_json("app_events", positions))
+    assert set(doc) == {"app_events"} and len(doc["app_events"]) == positions.count()
