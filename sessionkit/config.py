@@ -50,6 +50,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores the cluster offers, from the context or, without one, the settings."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        conf = spark.conf.get("spark.default.parallelism", None)
+        return int(conf or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
@@ -58,13 +67,17 @@ def work_dir(spark: SparkSession) -> str:
     folder is made and registered; on a cluster the setting is required,
     because a machine-local folder would not survive an executor loss.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    found = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         found = tempfile.mkdtemp(prefix="sessionkit-")
-    if not sc.getCheckpointDir():
+    if sc and not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
     return found.rstrip("/")
 

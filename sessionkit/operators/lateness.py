@@ -73,7 +73,7 @@ def default_ranges(spark) -> int:
     ranges a large cluster uses.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+    return max(shuffle, 4 * config.default_parallelism(spark))
 
 
 def annotate_lateness(

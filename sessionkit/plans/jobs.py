@@ -66,7 +66,7 @@ def _commits(spark: SparkSession, d: str) -> DataFrame:
 def _stream(spark: SparkSession, d: str) -> DataFrame:
     """The topic file as a stream; one file per table, so each batch is spread over the cores."""
     config.use_utc(spark)
-    cores = spark.sparkContext.defaultParallelism
+    cores = config.default_parallelism(spark)
     return topic.read_message_stream(spark, table_path(d, "app_messages"), spread_to=cores)
 
 

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import config
 from ..schemas import MESSAGES
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGES.fields]
@@ -35,8 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     a source with enough splits, the normal case at scale, is left alone and
     costs no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    cores = config.default_parallelism(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, "msg_partition", "msg_offset")
 
