@@ -8,6 +8,7 @@ from sessionkit.operators import decode, rollup, sessions
 
 from .helpers import event_json, messages_df, ts
 
+# Payloads below are made up for the test; most are deliberately broken.
 VALID = '{"user_id":7,"action":"login","event_time_raw":"2025-07-24T12:01:00.000","device":"phone"}'
 
 
@@ -77,7 +78,8 @@ def test_strings_keep_their_exact_characters(spark):
     assert rows[0]["event_time"] == ts("2026-03-02 00:00:01")
 
 
-# Golden input: user, action, time on 2025-07-24, device; an empty action is null.
+# Golden input, made up for the test: user, action, time on 2025-07-24, device;
+# a None action is a null.
 GOLDEN = [
     (123, "login", "12:01:00.000", "iPhone"),
     (123, "search", "12:01:30.000", "iPhone"),

@@ -30,6 +30,7 @@ def _brute_force(rows, delay_s=5, window_s=300):
 
 @pytest.mark.parametrize("ranges", [1, 3, 8])
 def test_made_up_arrivals(spark, ranges):
+    # Random arrivals and device clock skews, made up for the test.
     rnd = random.Random(7)
     base = dt.datetime(2026, 3, 2, 10, 0, 0)
     rows, records = [], []
