@@ -155,3 +155,34 @@ def merge_sessions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     key = list(config.SESSION_KEY)
     kept = stored.select(*SESSION_COLUMNS).join(updates.select(*key), key, "left_anti")
     return kept.unionByName(updates.select(*SESSION_COLUMNS))
+
+
+def merge_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """What merging ``updates`` would do to the table, key by key, before doing it.
+
+    One row per update key that is new (``inserted``) or whose stored values
+    differ in any non-key column, nulls compared as values (``updated``);
+    unchanged keys give no row. Old values are null for inserted keys. One
+    shuffle join on the four-column key.
+    """
+    key = list(config.SESSION_KEY)
+    values = [c for c in SESSION_COLUMNS if c not in key]
+    old = stored.select(*key, *[F.col(c).alias(f"old_{c}") for c in values], F.lit(True).alias("_stored"))
+    new = updates.select(*key, *[F.col(c).alias(f"new_{c}") for c in values])
+    same = None
+    for c in values:
+        test = F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        same = test if same is None else same & test
+    joined = new.join(old, key, "left")
+    change = F.when(F.col("_stored").isNull(), F.lit("inserted")).when(~same, F.lit("updated"))
+    return (
+        joined.withColumn("change", change)
+        .where(F.col("change").isNotNull())
+        .select(
+            *key, "change",
+            "old_session_id", "new_session_id",
+            "old_did_login", "new_did_login",
+            "old_did_purchase", "new_did_purchase",
+            "old_total_actions", "new_total_actions",
+        )
+    )

@@ -242,6 +242,11 @@ def backfill_sessions_upsert(spark: SparkSession, d: str) -> DataFrame:
     return _merged_store(spark, d, _computed_sessions(spark, d), "backfill-upsert")
 
 
+def backfill_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Sessions a full backfill from the topic would insert or change, with old and new values."""
+    return stores.merge_changes(_store(spark, d), _computed_sessions(spark, d))
+
+
 def backfill_sessions_range(
     spark: SparkSession, d: str, start: str = BACKFILL_FROM, end: str = BACKFILL_TO
 ) -> DataFrame:

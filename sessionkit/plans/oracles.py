@@ -302,6 +302,20 @@ SELECT * FROM ({updates_sql})
 
 
 BACKFILL_UPSERT_SQL = _merged_store_of(SESSIONS_FROM_TOPIC_SQL)
+BACKFILL_CHANGES_SQL = f"""
+SELECT n.user_id, n.device, n.session_start, n.session_end,
+       CASE WHEN s.user_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       s.session_id AS old_session_id, n.session_id AS new_session_id,
+       s.did_login AS old_did_login, n.did_login AS new_did_login,
+       s.did_purchase AS old_did_purchase, n.did_purchase AS new_did_purchase,
+       s.total_actions AS old_total_actions, n.total_actions AS new_total_actions
+FROM ({SESSIONS_FROM_TOPIC_SQL}) n
+LEFT JOIN ({STORED_SESSIONS_SQL}) s USING (user_id, device, session_start, session_end)
+WHERE s.user_id IS NULL
+   OR s.session_id IS DISTINCT FROM n.session_id OR s.session_duration IS DISTINCT FROM n.session_duration
+   OR s.did_login IS DISTINCT FROM n.did_login OR s.did_purchase IS DISTINCT FROM n.did_purchase
+   OR s.total_actions IS DISTINCT FROM n.total_actions
+"""
 BACKFILL_RANGE_SQL = _merged_store_of(
     f"""SELECT * FROM ({SESSIONS_FROM_TOPIC_SQL})
         WHERE session_start >= TIMESTAMP '2026-03-02 00:00:00' AND session_start < TIMESTAMP '2026-03-03 00:00:00'"""
@@ -434,6 +448,7 @@ ORACLE_SQL = {
     "session_store_daily_summary": SESSION_STORE_DAILY_SQL,
     "backfill_sessions_upsert": BACKFILL_UPSERT_SQL,
     "backfill_sessions_range": BACKFILL_RANGE_SQL,
+    "backfill_changes": BACKFILL_CHANGES_SQL,
     "stream_session_kpis": CLOSED_SESSIONS_SQL,
     "stream_action_counts": CLOSED_ACTION_COUNTS_SQL,
     "stream_active_users": CLOSED_ACTIVE_USERS_SQL,
