@@ -84,3 +84,26 @@ def starting_offsets_json(topic: str, positions: DataFrame) -> str:
 
     rows = positions.select("msg_partition", "committed_offset").collect()
     return json.dumps({topic: {str(int(r[0])): int(r[1]) for r in rows}})
+
+
+def kafka_resume_options(servers: str, topic: str, commits: DataFrame, group: str) -> dict[str, str]:
+    """Kafka batch options that read exactly the records ``group`` has not consumed.
+
+    Only partitions the group has committed are assigned (the others would
+    start at their end and yield nothing), each from its current position to
+    the latest offset, so the source reads no record that the offset filter
+    of ``unread_records`` would drop.
+    """
+    import json
+
+    positions = current_positions(commits.where(F.col("group_id") == group)).select(
+        "msg_partition", "committed_offset"
+    )
+    rows = positions.collect()
+    parts = sorted(int(r[0]) for r in rows)
+    return {
+        "kafka.bootstrap.servers": servers,
+        "assign": json.dumps({topic: parts}),
+        "startingOffsets": json.dumps({topic: {str(int(r[0])): int(r[1]) for r in rows}}),
+        "endingOffsets": "latest",
+    }

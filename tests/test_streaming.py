@@ -120,3 +120,19 @@ def test_kafka_start_positions_from_commits(spark):
     positions = offsets.current_positions(commits.where("group_id = 'sessionizer'"))
     doc = json.loads(offsets.starting_offsets_json("app_events", positions))
     assert set(doc) == {"app_events"} and len(doc["app_events"]) == positions.count()
+
+
+def test_kafka_resume_options_assign_committed_partitions(spark):
+    import json
+
+    from sessionkit.operators import offsets
+
+    from .conftest import data_dir
+
+    commits = spark.read.parquet(f"{data_dir('sf0.01')}/offset_commits.parquet")
+    opts = offsets.kafka_resume_options("broker:9092", "app_events", commits, "sessionizer")
+    current = {r["msg_partition"]: r["committed_offset"]
+               for r in offsets.current_positions(commits.where("group_id = 'sessionizer'")).collect()}
+    assert json.loads(opts["assign"]) == {"app_events": sorted(current)}
+    assert json.loads(opts["startingOffsets"]) == {"app_events": {str(k): v for k, v in current.items()}}
+    assert opts["endingOffsets"] == "latest"
