@@ -26,7 +26,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="sessionkit.plans.rollup_job", description=__doc__.splitlines()[0])
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--sessions", help="session table as Parquet")
-    src.add_argument("--table-root", help="folder of Parquet session table snapshots (latest is read)")
+    src.add_argument("--table-root", help="folder of the Parquet session table log (merged on read)")
     src.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
     p.add_argument("--jdbc-table", default="sessions", help="session table name in the database")
     p.add_argument("--jdbc-user", default=None)

@@ -33,7 +33,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--topic", default="app_events", help="Kafka topic")
     p.add_argument("--starting-offsets", default="latest", help="earliest, latest or per-partition JSON")
     dst = p.add_mutually_exclusive_group(required=True)
-    dst.add_argument("--table-root", help="folder of Parquet session table snapshots")
+    dst.add_argument("--table-root", help="folder of the Parquet session table log")
     dst.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
     p.add_argument("--jdbc-table", default="sessions")
     p.add_argument("--jdbc-user", default=None)

@@ -8,33 +8,34 @@ staging table in parallel; one set-based statement then merges staging into
 the target, so no row passes through Spark's driver. The merge replaces
 values and never adds them, so a replayed batch leaves the table unchanged.
 
-``FileSessionTable`` keeps the table as Parquet snapshots, one per batch id,
-for runs without a database. Each upsert writes the merge of the previous
-snapshot and the batch as the snapshot of that batch id; a replayed batch
-rewrites the same snapshot from the same inputs. It rewrites the table per
-batch, so it suits modest tables; large tables belong in the database.
+``FileSessionTable`` keeps the table as Parquet for runs without a database:
+a base table plus a log of upserted batches, one folder per batch id,
+merged by key when read. A write costs its batch, a replay rewrites its own
+folder, and a read costs one shuffle on the key; a periodic job can write
+the read result as the next base.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config
 from ..operators.stores import merge_sessions
 from ..schemas import SESSION_COLUMNS, SESSIONS
 from ..sources.tables import read_session_table
 
-_VERSION = re.compile(r"/v=(\d+)/[^/]+$")
-
-
 class FileSessionTable:
-    """Session table as Parquet snapshots under ``root``, starting from ``base``.
+    """Session table as a base table plus a log of upserted batches, merged on read.
 
     ``base`` is the table before the first upsert (any Parquet path, may be
-    read-only) or None for an empty table.
+    read-only) or None for an empty table. Each upsert writes only its own
+    rows, to ``root/batch=<id>``, replacing any earlier attempt of that batch,
+    so a replayed batch changes nothing and a write costs the batch, not the
+    table. A read keeps, per session key, the row of the latest batch, plus
+    every base row whose key no batch wrote: one shuffle on the key.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -42,42 +43,41 @@ class FileSessionTable:
         self.root = root.rstrip("/")
         self.base = base
 
-    def _versions(self) -> list[int]:
-        """Snapshot ids with data files; a failed write leaves none behind."""
+    def _log(self) -> DataFrame | None:
         try:
-            listing = (
-                self.spark.read.format("binaryFile")
-                .load(f"{self.root}/v=*/*.parquet")
-                .select("path")
-                .collect()
-            )
+            log = self.spark.read.parquet(self.root)
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
             raise
-        found = (_VERSION.search(r["path"]) for r in listing)
-        return sorted(int(m.group(1)) for m in found if m)
+        return log.select(*SESSION_COLUMNS, F.col("batch").cast("long").alias("batch"))
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest snapshot (below ``before`` if given), else the base table."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if versions:
-            return read_session_table(self.spark, self._snapshot(versions[-1]))
+    def _base(self) -> DataFrame:
         if self.base:
             return read_session_table(self.spark, self.base)
         return self.spark.createDataFrame([], schema=SESSIONS)
 
+    def read(self) -> DataFrame:
+        """The table as of the latest upserted batch."""
+        log = self._log()
+        if log is None:
+            return self._base()
+        key = list(config.SESSION_KEY)
+        values = [c for c in SESSION_COLUMNS if c not in key]
+        latest = (
+            log.groupBy(*key)
+            .agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+            .select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+        )
+        return merge_sessions(self._base(), latest).select(*SESSION_COLUMNS)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the snapshot of ``batch_id``; a batch without rows writes none."""
+        """Log the rows of ``batch_id``; a batch without rows writes nothing."""
         rows = rows.persist()
         try:
             if rows.isEmpty():
                 return
-            merged = merge_sessions(self.read(before=batch_id), rows)
-            merged.write.mode("overwrite").parquet(self._snapshot(batch_id))
+            rows.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
         finally:
             rows.unpersist()
 
