@@ -71,6 +71,15 @@ class FileSessionTable:
         )
         return merge_sessions(self._base(), latest).select(*SESSION_COLUMNS)
 
+    def compact(self, base: str, root: str) -> FileSessionTable:
+        """Write the merged table as a new base and return a table with an empty log there.
+
+        Run between stream restarts (or point the stream at the returned
+        table's log), so reads stop paying for an ever longer log.
+        """
+        self.read().write.mode("overwrite").parquet(base)
+        return FileSessionTable(self.spark, root, base=base)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Log the rows of ``batch_id``; a batch without rows writes nothing."""
         rows = rows.persist()

@@ -99,6 +99,8 @@ def test_file_session_table_replays_a_batch_harmlessly(spark):
     table.upsert(second, 1)
     assert sorted(map(tuple, table.read().collect())) == after
     assert sorted((r[0], r[8]) for r in after) == [(1, 3), (2, 2)]
+    folded = table.compact(config.fresh_path(spark, "table-base"), config.fresh_path(spark, "table-log"))
+    assert sorted(map(tuple, folded.read().collect())) == after
 
 
 def test_merge_statements_name_the_key():
