@@ -17,7 +17,8 @@ from ..schemas import ROLLUP_COLUMNS
 
 # Flag rules: "any" says Yes when at least one session was flagged;
 # "exactly_one" says Yes only when the most-flagged device has exactly one
-# flagged session, as the original job computed it.
+# flagged session, the rule of the stored roll-up data set, kept so new
+# windows stay comparable with stored ones.
 FLAG_RULES = ("any", "exactly_one")
 
 

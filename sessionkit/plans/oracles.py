@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating independently what the jobs return.
+"""DuckDB statements of what the jobs return, written independently of them.
 
 Each statement runs over the tables registered as views under their names
 (``app_messages``, ``session_store``, ``rollup_store``, ``offset_commits``)
@@ -412,7 +412,7 @@ SELECT folded, device, events FROM (
 ) WHERE spellings >= 2
 """
 
-# Reference SQL per job name in ``jobs``.
+# Expected-result SQL per job name in ``jobs``.
 ORACLE_SQL = {
     "decode_messages": DECODED_EVENTS_SQL,
     "stream_ingest_events": DECODED_EVENTS_SQL,

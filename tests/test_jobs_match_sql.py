@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL returns."""
+"""Every job with an expected-result statement returns exactly the rows it states."""
 
 from __future__ import annotations
 
