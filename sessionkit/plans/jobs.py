@@ -276,6 +276,11 @@ def user_rollup(spark: SparkSession, d: str) -> DataFrame:
     return rollup.user_rollup(_store(spark, d), "any")
 
 
+def user_rollup_hourly(spark: SparkSession, d: str) -> DataFrame:
+    """The cross-device roll-up over whole UTC hours (any-session flag rule)."""
+    return rollup.user_rollup(_store(spark, d), "any", "60 minutes")
+
+
 def user_rollup_daily(spark: SparkSession, d: str) -> DataFrame:
     return rollup.user_rollup(_store(spark, d), "any", "1 day")
 

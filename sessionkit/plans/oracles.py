@@ -237,6 +237,7 @@ GROUP BY user_id, window_start, window_end
 DEVICE_ROLLUP_SQL = _device_rollup_of(STORED_SESSIONS_SQL)
 USER_ROLLUP_EXACTLY_ONE_SQL = _user_rollup_of(STORED_SESSIONS_SQL, "exactly_one")
 USER_ROLLUP_ANY_SQL = _user_rollup_of(STORED_SESSIONS_SQL, "any")
+USER_ROLLUP_HOURLY_SQL = _user_rollup_of(STORED_SESSIONS_SQL, "any", "INTERVAL 1 HOUR")
 USER_ROLLUP_DAILY_SQL = _user_rollup_of(STORED_SESSIONS_SQL, "any", "INTERVAL 1 DAY")
 
 ROLLUP_BALANCE_SQL = f"""
@@ -441,6 +442,7 @@ ORACLE_SQL = {
     "session_rollup_job": USER_ROLLUP_EXACTLY_ONE_SQL,
     "user_rollup": USER_ROLLUP_ANY_SQL,
     "user_rollup_daily": USER_ROLLUP_DAILY_SQL,
+    "user_rollup_hourly": USER_ROLLUP_HOURLY_SQL,
     "rollup_balance_check": ROLLUP_BALANCE_SQL,
     "session_id_collisions": SESSION_ID_COLLISIONS_SQL,
     "session_store_validation": SESSION_STORE_VALIDATION_SQL,
