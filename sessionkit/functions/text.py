@@ -8,13 +8,20 @@ not one per event.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The UDF runs in Python workers; ship its code with the task so the workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fold_text(text: str | None) -> str | None:
     """NFC, outer white space removed, inner runs to one space, then lower case."""
     if text is None:

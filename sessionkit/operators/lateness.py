@@ -22,13 +22,20 @@ upstream.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config
 
+# The range scan runs in Python workers; ship its code with the task so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARRIVAL_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
 _NONE = np.iinfo(np.int64).min
 

@@ -72,7 +72,9 @@ def _stream(spark: SparkSession, d: str) -> DataFrame:
 
 def _run_stream_to_files(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = config.fresh_path(spark, name)
-    query = streams.start_to_files(df, out, config.fresh_path(spark, f"{name}-checkpoint"))
+    query = streams.start_to_files(
+        df, out, config.fresh_path(spark, f"{name}-checkpoint"), state_partitions=config.default_parallelism(spark)
+    )
     query.awaitTermination()
     return spark.read.schema(df.schema).parquet(out)
 
@@ -401,7 +403,10 @@ def stream_ingest_events(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_sessions_into(spark: SparkSession, messages: DataFrame, table: FileSessionTable, checkpoint: str) -> None:
     """Run the streaming session job over what is available, upserting into ``table``."""
-    query = streams.start_upsert(streams.session_stream(messages), table.upsert, checkpoint, available_now=True)
+    query = streams.start_upsert(
+        streams.session_stream(messages), table.upsert, checkpoint, available_now=True,
+        state_partitions=config.default_parallelism(spark),
+    )
     query.awaitTermination()
 
 

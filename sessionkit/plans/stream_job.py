@@ -46,6 +46,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     p.add_argument("--watermark-seconds", type=int, default=config.WATERMARK_SECONDS)
     p.add_argument("--session-minutes", type=int, default=config.SESSION_MINUTES)
+    p.add_argument("--state-partitions", type=int, default=None,
+                   help="state partitions of a new query (default: the session's shuffle partitions)")
     return p.parse_args(argv)
 
 
@@ -70,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         table = FileSessionTable(spark, args.table_root, base=args.table_base)
     sessions = streams.session_stream(messages, args.watermark_seconds, args.session_minutes)
     query = streams.start_upsert(
-        sessions, table.upsert, args.checkpoint, available_now=args.available_now, trigger_interval=args.trigger
+        sessions, table.upsert, args.checkpoint, available_now=args.available_now, trigger_interval=args.trigger,
+        state_partitions=args.state_partitions,
     )
     query.awaitTermination()
     return 0

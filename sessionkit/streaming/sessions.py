@@ -110,6 +110,24 @@ def user_rollup_stream(
     return rollup_output(windowed, flag_rule)
 
 
+def _start(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a new query takes ``state_partitions`` as its state partitioning.
+
+    A streaming query copies the session's settings when it starts and its
+    checkpoint then fixes the shuffle partition count of its state for good,
+    so the setting is changed only around the start and restored after.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _writer(df: DataFrame, checkpoint: str, available_now: bool, trigger_interval: str):
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
@@ -123,9 +141,11 @@ def start_to_files(
     checkpoint: str,
     available_now: bool = True,
     trigger_interval: str = config.TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink commits each batch once."""
-    return _writer(df, checkpoint, available_now, trigger_interval).format("parquet").option("path", path).start()
+    writer = _writer(df, checkpoint, available_now, trigger_interval).format("parquet").option("path", path)
+    return _start(writer, df.sparkSession, state_partitions)
 
 
 def start_upsert(
@@ -134,9 +154,11 @@ def start_upsert(
     checkpoint: str,
     available_now: bool = False,
     trigger_interval: str = config.TRIGGER_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand every batch of closed sessions to ``upsert(rows, batch_id)``."""
-    return _writer(sessions, checkpoint, available_now, trigger_interval).foreachBatch(upsert).start()
+    writer = _writer(sessions, checkpoint, available_now, trigger_interval).foreachBatch(upsert)
+    return _start(writer, sessions.sparkSession, state_partitions)
 
 
 def ingest_batch_writer(events_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:

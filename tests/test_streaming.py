@@ -74,9 +74,10 @@ def test_command_line_jobs_run_end_to_end(spark):
     code = stream_job.main([
         "--topic-path", f"{d}/app_messages.parquet", "--table-root", root,
         "--table-base", f"{d}/session_store.parquet", "--checkpoint", config.fresh_path(spark, "cli-ck"),
-        "--available-now",
+        "--available-now", "--state-partitions", "3",
     ])
     assert code == 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     table = FileSessionTable(spark, root).read()
     assert table.count() > spark.read.parquet(f"{d}/session_store.parquet").count()
     out = config.fresh_path(spark, "cli-rollup")
