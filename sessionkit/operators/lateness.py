@@ -73,16 +73,6 @@ def _scan_range(batches):
         yield out
 
 
-def default_ranges(spark) -> int:
-    """Range count for the scan: the shuffle partition count, and at least four per core.
-
-    The prefix table holds one row per range, so it stays small however many
-    ranges a large cluster uses.
-    """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, 4 * config.default_parallelism(spark))
-
-
 def annotate_lateness(
     events_with_arrival: DataFrame,
     delay_seconds: int = config.WATERMARK_SECONDS,
@@ -91,15 +81,18 @@ def annotate_lateness(
 ) -> DataFrame:
     """Decoded events (with ``msg_timestamp``) plus ``watermark``, ``window_end`` and ``late``.
 
-    ``watermark`` is null for the first event in arrival order.
+    ``watermark`` is null for the first event in arrival order. ``ranges``
+    fixes the number of arrival ranges; by default the shuffle partition
+    setting and adaptive execution size them.
     """
-    spark = events_with_arrival.sparkSession
-    n = ranges or default_ranges(spark)
     base = events_with_arrival.select(
         "msg_partition", "msg_offset", "msg_timestamp", "user_id", "device", "event_time",
         F.unix_micros("event_time").alias("_et"),
     )
-    ordered = base.repartitionByRange(n, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    # Without a given count, adaptive execution sizes the ranges by bytes and
+    # merges only neighbouring ones, which keeps them in arrival order.
+    ranged = base.repartitionByRange(ranges, *ARRIVAL_ORDER) if ranges else base.repartitionByRange(*ARRIVAL_ORDER)
+    ordered = ranged.sortWithinPartitions(*ARRIVAL_ORDER)
     scanned = config.materialize(ordered.mapInPandas(_scan_range, _SCAN_SCHEMA), "lateness-scan")
 
     range_max = scanned.groupBy("_range").agg(F.max("_et").alias("_range_max"))
