@@ -26,6 +26,7 @@ DECLARED_FIELDS = ("user_id", "action", "event_time_raw", "device")
 _DIGITS = r"\A[0-9]+\z"
 _EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 _OBJECT_START = r"\A[ \t\r\n]*\{"
+_OBJECT_END = r"\}[ \t\r\n]*\z"
 
 
 def parsed(value: Column) -> Column:
@@ -34,8 +35,12 @@ def parsed(value: Column) -> Column:
 
 
 def is_object(value: Column, variant: Column) -> Column:
-    """The payload parsed and its top-level value is a JSON object."""
-    return variant.isNotNull() & value.rlike(_OBJECT_START)
+    """The payload parsed and its top-level value is a JSON object.
+
+    The parser stops after the first complete value, so the text must also
+    end with the object's closing brace: trailing text is not JSON.
+    """
+    return variant.isNotNull() & value.rlike(_OBJECT_START) & value.rlike(_OBJECT_END)
 
 
 def field_type(variant: Column, name: str) -> Column:

@@ -48,6 +48,8 @@ CASES = [
     ("", "malformed"),
     ("null", "malformed"),
     ("[1, 2]", "malformed"),
+    (VALID + " trailing", "malformed"),
+    ("  " + VALID + "\n", None),
     (None, "malformed"),
 ]
 
