@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions import payload
 from ..functions.time import is_aligned, plus_seconds, utc_date
 from ..schemas import ROLLUP_COLUMNS, SESSION_COLUMNS
 
@@ -46,9 +47,7 @@ def session_store_validation(store: DataFrame, minutes: int = config.SESSION_MIN
 def _device_counts(json_text: F.Column) -> F.Column:
     """The roll-up JSON as map<string, variant>; null unless it is a JSON object."""
     v = F.try_parse_json(json_text)
-    return F.when(
-        json_text.rlike(r"\A[ \t\r\n]*\{"), F.try_variant_get(v, "$", "map<string,variant>")
-    )
+    return F.when(payload.is_object(json_text, v), F.try_variant_get(v, "$", "map<string,variant>"))
 
 
 def rollup_store_validation(rollup: DataFrame, minutes: int = config.ROLLUP_MINUTES) -> DataFrame:
