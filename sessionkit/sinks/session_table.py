@@ -75,9 +75,19 @@ class FileSessionTable:
         """Write the merged table as a new base and return a table with an empty log there.
 
         Run between stream restarts (or point the stream at the returned
-        table's log), so reads stop paying for an ever longer log.
+        table's log), so reads stop paying for an ever longer log. The base is
+        range-partitioned on ``user_id`` and sorted by key, so its files hold
+        disjoint user ranges: later scans split into ranges of one column and
+        skip files by their statistics on user filters.
         """
-        self.read().write.mode("overwrite").parquet(base)
+        key = list(config.SESSION_KEY)
+        (
+            self.read()
+            .repartitionByRange("user_id")
+            .sortWithinPartitions(*key)
+            .write.mode("overwrite")
+            .parquet(base)
+        )
         return FileSessionTable(self.spark, root, base=base)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
