@@ -94,3 +94,18 @@ def test_rollup_preview_rows_belong_to_the_rollup(spark):
     assert len(preview) == min(20, len(full)) == len(set(preview))
     assert set(preview) <= full
     assert not any(isinstance(v, float) and math.isnan(v) for row in preview for v in row)
+
+
+def test_heavy_users_with_one_user_sending_a_third(spark):
+    from sessionkit.operators import activity
+    from sessionkit.schemas import EVENTS
+
+    # Made-up events: user 1 sends a third, users 2-20 about 3% each, 3000 others once.
+    rows = [(0, i, 1, "search", None, None, "phone") for i in range(3000)]
+    rows += [(0, 3000 + i, 2 + i % 19, "search", None, None, "phone") for i in range(3000)]
+    rows += [(0, 6000 + i, 100 + i, "search", None, None, "phone") for i in range(3000)]
+    events = spark.createDataFrame(rows, EVENTS).repartition(7)
+    got = {r["user_id"]: r["events_estimate"] for r in activity.approx_heavy_users(events).collect()}
+    n = len(rows)
+    assert set(got) == {1, *range(2, 21)}
+    assert abs(got[1] - 3000) <= 0.001 * n

@@ -54,3 +54,12 @@ def test_lateness_broadcasts_one_row_per_range(spark):
     )
     plan = _plan(lateness.annotate_lateness(events, ranges=4))
     assert "BroadcastExchange" in plan
+
+
+def test_spread_adds_no_shuffle_when_splits_suffice(spark):
+    from sessionkit.sources.topic import spread
+
+    messages = spark.read.parquet(jobs.table_path(data_dir("sf0.01"), "app_messages"))
+    many = messages.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert _plan(spread(many)).count("Exchange") == _plan(many).count("Exchange")
+    assert "REPARTITION_BY_NUM" in _plan(spread(messages.coalesce(1)))
