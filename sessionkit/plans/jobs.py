@@ -32,6 +32,7 @@ RANGE_READ_TO = "2026-03-02 00:00:00"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table (``<name>.parquet``) in the tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
@@ -83,6 +84,7 @@ def _run_stream_to_files(spark: SparkSession, df: DataFrame, name: str) -> DataF
 
 
 def decode_messages(spark: SparkSession, d: str) -> DataFrame:
+    """Typed events from every record with a usable user, device and event time."""
     return _events(spark, d)
 
 
@@ -94,34 +96,42 @@ def quarantine_messages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected records per topic partition and reason, to watch producer health."""
     return decode.reject_reason_counts(_messages(spark, d))
 
 
 def duplicate_payloads(spark: SparkSession, d: str) -> DataFrame:
+    """Payload texts sent more than once, with copies and first and last broker time."""
     return topic_health.duplicate_payloads(_messages(spark, d))
 
 
 def payload_extra_fields(spark: SparkSession, d: str) -> DataFrame:
+    """Top-level payload fields outside the event schema, to catch producer drift early."""
     return topic_health.payload_extra_fields(_messages(spark, d))
 
 
 def device_name_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Device texts that differ only in case, spacing or Unicode form."""
     return topic_health.device_name_variants(_events(spark, d))
 
 
 def partition_throughput(spark: SparkSession, d: str) -> DataFrame:
+    """Records, null values, payload bytes and offsets per partition and arrival hour."""
     return topic_health.partition_throughput(_messages(spark, d))
 
 
 def ingest_delay_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate percentiles of broker time minus event time per partition and hour."""
     return topic_health.ingest_delay_quantiles(_events(spark, d, keep_arrival=True))
 
 
 def late_arrival_report(spark: SparkSession, d: str) -> DataFrame:
+    """Events a 5-second watermark would drop, taking records in arrival order."""
     return lateness.late_arrival_report(_events(spark, d, keep_arrival=True))
 
 
 def late_share_per_window(spark: SparkSession, d: str) -> DataFrame:
+    """Per 5-minute window, events and how many of them arrived after it closed."""
     return lateness.late_share_per_window(_events(spark, d, keep_arrival=True))
 
 
@@ -129,34 +139,42 @@ def late_share_per_window(spark: SparkSession, d: str) -> DataFrame:
 
 
 def action_counts_per_window(spark: SparkSession, d: str) -> DataFrame:
+    """Events per exact action text and 5-minute window."""
     return activity.action_counts_per_window(_events(spark, d))
 
 
 def device_action_mix(spark: SparkSession, d: str) -> DataFrame:
+    """Events and distinct users per exact (device, action) pair."""
     return activity.device_action_mix(_events(spark, d))
 
 
 def hourly_active_users(spark: SparkSession, d: str) -> DataFrame:
+    """Exact distinct users and events per UTC hour."""
     return activity.hourly_active_users(_events(spark, d))
 
 
 def approx_hourly_active_users(spark: SparkSession, d: str) -> DataFrame:
+    """Events and a sketch estimate of distinct users per UTC hour."""
     return activity.approx_hourly_active_users(_events(spark, d))
 
 
 def top_users_per_day(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most active users of each UTC day."""
     return activity.top_users_per_day(_events(spark, d))
 
 
 def approx_heavy_users(spark: SparkSession, d: str) -> DataFrame:
+    """Users sending at least 1% of all events, with approximate counts, in one pass."""
     return activity.approx_heavy_users(_events(spark, d))
 
 
 def device_share_per_window(spark: SparkSession, d: str) -> DataFrame:
+    """Each device text's share of all events per 30-minute window."""
     return activity.device_share_per_window(_events(spark, d))
 
 
 def user_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
+    """Per user: first and last event, events, devices and active days."""
     return activity.user_first_last_seen(_events(spark, d))
 
 
@@ -164,30 +182,37 @@ def user_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
 
 
 def session_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """Session KPIs per user, device and 5-minute window over all events."""
     return _computed_sessions(spark, d)
 
 
 def session_action_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per session, events of each exact action text."""
     return sessions.session_action_counts(_events(spark, d))
 
 
 def user_daily_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Per user and UTC day: sessions, login and purchase sessions, actions."""
     return activity.user_daily_sessions(_computed_sessions(spark, d))
 
 
 def multi_device_users(spark: SparkSession, d: str) -> DataFrame:
+    """Users with sessions on two or more device texts in one 30-minute window."""
     return activity.multi_device_users(_computed_sessions(spark, d))
 
 
 def purchase_session_share(spark: SparkSession, d: str) -> DataFrame:
+    """Share of sessions with a purchase per 30-minute window."""
     return activity.purchase_session_share(_computed_sessions(spark, d))
 
 
 def session_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate percentiles of actions per session for each device."""
     return activity.session_size_quantiles(_computed_sessions(spark, d))
 
 
 def rollup_balance_check(spark: SparkSession, d: str) -> DataFrame:
+    """Events, session actions and roll-up actions agree per 30-minute window."""
     events = _events(spark, d)
     return balance.rollup_balance_check(events, sessions.sessionize(events))
 
@@ -202,10 +227,12 @@ def resume_from_commits(spark: SparkSession, d: str, group: str = "sessionizer")
 
 
 def commit_regressions(spark: SparkSession, d: str) -> DataFrame:
+    """Commits that moved a consumer group's position backwards."""
     return offsets.commit_regressions(_commits(spark, d))
 
 
 def partition_lag_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per group and partition: current commit, topic end and lag."""
     return offsets.partition_lag_report(_commits(spark, d), _messages(spark, d))
 
 
@@ -213,22 +240,27 @@ def partition_lag_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def session_store_scan(spark: SparkSession, d: str) -> DataFrame:
+    """The whole session table, unchanged, in table column order."""
     return _store(spark, d)
 
 
 def session_store_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Stored session rows and each of the table's rules they break."""
     return stores.session_store_validation(_store(spark, d))
 
 
 def session_id_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Stored session ids that name more than one session."""
     return stores.session_id_collisions(_store(spark, d))
 
 
 def store_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Stored sessions whose values differ from sessions recomputed from the topic."""
     return stores.store_reconciliation(_store(spark, d), _computed_sessions(spark, d))
 
 
 def session_store_daily_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Daily totals per device from the session table."""
     return stores.session_store_daily_summary(_store(spark, d))
 
 
@@ -267,14 +299,17 @@ def backfill_sessions_range(
 
 
 def device_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """Per user, 30-minute window and device: actions and flagged sessions."""
     return rollup.device_rollup(_store(spark, d))
 
 
 def user_rollup_exactly_one(spark: SparkSession, d: str) -> DataFrame:
+    """The cross-device roll-up with the stored data set's exactly-one flag rule."""
     return rollup.user_rollup(_store(spark, d), "exactly_one")
 
 
 def user_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """The cross-device roll-up; a flag says Yes when any session was flagged."""
     return rollup.user_rollup(_store(spark, d), "any")
 
 
@@ -284,6 +319,7 @@ def user_rollup_hourly(spark: SparkSession, d: str) -> DataFrame:
 
 
 def user_rollup_daily(spark: SparkSession, d: str) -> DataFrame:
+    """The cross-device roll-up over whole UTC days (any-session flag rule)."""
     return rollup.user_rollup(_store(spark, d), "any", "1 day")
 
 
@@ -307,6 +343,7 @@ def run_rollup_job(spark: SparkSession, sessions_df: DataFrame, output: str, pre
 
 
 def session_rollup_job(spark: SparkSession, d: str) -> DataFrame:
+    """The batch roll-up job: session table to a replaced, window-partitioned data set."""
     return run_rollup_job(spark, _store(spark, d), config.fresh_path(spark, "rollup"))
 
 
@@ -318,6 +355,7 @@ def rollup_store_compaction(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rollup_store_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Stored roll-up rows breaking the roll-up's rules, per user, window and rule."""
     return stores.rollup_store_validation(_rollup_store(spark, d))
 
 
@@ -374,14 +412,17 @@ def export_actions_csv(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_session_kpis(spark: SparkSession, d: str) -> DataFrame:
+    """Session KPIs as an append-only stream; each window once, after it closes."""
     return _run_stream_to_files(spark, streams.session_stream(_stream(spark, d)), "stream-sessions")
 
 
 def stream_action_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Events per action and 5-minute window as an append-only stream."""
     return _run_stream_to_files(spark, streams.action_count_stream(_stream(spark, d)), "stream-actions")
 
 
 def stream_active_users(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct users and events per 5-minute window as an append-only stream."""
     return _run_stream_to_files(spark, streams.active_user_stream(_stream(spark, d)), "stream-users")
 
 
