@@ -31,4 +31,5 @@ def fold_text(text: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def fold_device(texts: pd.Series) -> pd.Series:
+    """``fold_text`` over an Arrow batch of device texts."""
     return texts.map(fold_text, na_action="ignore")

@@ -38,6 +38,7 @@ def is_aligned(ts, seconds: int) -> Column:
 
 
 def plus_seconds(ts, seconds: int) -> Column:
+    """``ts`` moved ``seconds`` later."""
     return F.timestamp_micros(F.unix_micros(_col(ts)) + int(seconds) * 1_000_000)
 
 

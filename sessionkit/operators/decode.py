@@ -57,6 +57,7 @@ def rows_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
 
 
 def valid_events(classified: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The valid records of ``classify_messages`` as events."""
     return rows_where(classified, F.col("reason").isNull(), columns or list(EVENT_COLUMNS))
 
 
@@ -71,6 +72,7 @@ def decode_messages(messages: DataFrame, *, keep_arrival: bool = False) -> DataF
 
 
 def rejected_messages(classified: DataFrame) -> DataFrame:
+    """The rejected records of ``classify_messages``, value unchanged, with their reason."""
     return rows_where(classified, F.col("reason").isNotNull(), list(QUARANTINE_COLUMNS))
 
 

@@ -23,6 +23,7 @@ from . import jobs
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
+    """Command-line options of the job."""
     p = argparse.ArgumentParser(prog="sessionkit.plans.rollup_job", description=__doc__.splitlines()[0])
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--sessions", help="session table as Parquet")
@@ -38,6 +39,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job; any failure raises, so the process exits non-zero."""
     args = parse_args(argv)
     spark = SparkSession.builder.appName("session-rollup").getOrCreate()
     config.use_utc(spark)

@@ -26,6 +26,7 @@ from ..streaming import sessions as streams
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
+    """Command-line options of the job."""
     p = argparse.ArgumentParser(prog="sessionkit.plans.stream_job", description=__doc__.splitlines()[0])
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka-servers", help="Kafka bootstrap servers")
@@ -52,6 +53,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job; any failure raises, so the process exits non-zero."""
     args = parse_args(argv)
     spark = SparkSession.builder.appName("session-stream").getOrCreate()
     config.use_utc(spark)

@@ -163,6 +163,7 @@ class JdbcSessionTable:
         self.dialect = dialect
 
     def statement(self) -> str:
+        """The merge of staging into the target, in this database's dialect."""
         if self.dialect == "postgres":
             return postgres_upsert_statement(self.table, self.staging)
         return merge_statement(self.table, self.staging)
@@ -183,6 +184,7 @@ class JdbcSessionTable:
             rows.unpersist()
 
     def read(self, spark: SparkSession, num_partitions: int = 64) -> DataFrame:
+        """The table, read as ``num_partitions`` ranges of ``user_id``."""
         from ..sources.tables import read_session_table_jdbc
 
         return read_session_table_jdbc(spark, self.url, self.table, self.properties, num_partitions=num_partitions)

@@ -72,4 +72,5 @@ def read_rollup_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_offset_commits(spark: SparkSession, path: str) -> DataFrame:
+    """Consumer-group commits from Parquet, columns in table order."""
     return spark.read.parquet(path).select(*[f.name for f in OFFSET_COMMITS.fields])
