@@ -181,3 +181,31 @@ def test_rollup_store_validation_matches_plain_rules(spark, scale):
     got = Counter({(r["user_id"], r["window_start"], r["rule"]): r["rows"] for r in jobs.rollup_store_validation(spark, d).collect()})
     assert got == expected
     assert any(rule == "unsorted_keys" for _, _, rule in got)
+
+
+def test_golden_sink_steps(spark):
+    from pyspark.sql import functions as F
+
+    from .test_decode_and_sessions import _golden_sessions
+
+    sessions = _golden_sessions(spark)
+    table = FileSessionTable(spark, config.fresh_path(spark, "golden-table"))
+    table.upsert(sessions, 0)
+    table.upsert(sessions, 1)
+    rows = table.read().collect()
+    assert len(rows) == 11 and sum(r["user_id"] == 2 for r in rows) == 2
+    table.upsert(sessions.where("user_id = 123").withColumn("total_actions", F.lit(6).cast("long")), 2)
+    rows = table.read().collect()
+    assert len(rows) == 11 and [r["total_actions"] for r in rows if r["user_id"] == 123] == [6]
+
+    path = config.fresh_path(spark, "golden-rollup")
+    roll = rollup.user_rollup(sessions, "exactly_one")
+    files.write_rollup_dataset(roll, path)
+    assert tables.read_rollup_dataset(spark, path).count() == 7
+    late = roll.where("window_start = '2025-07-24 12:30:00'")
+    files.write_rollup_dataset(late, path, replace="windows")
+    back = tables.read_rollup_dataset(spark, path)
+    assert back.count() == 7 and back.select("window_start").distinct().count() == 2
+    files.write_rollup_dataset(late, path, replace="all")
+    back = tables.read_rollup_dataset(spark, path)
+    assert back.count() == 1 and back.select("window_start").distinct().count() == 1
