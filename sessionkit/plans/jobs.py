@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from .. import config
 from ..operators import activity, balance, decode, lateness, offsets, rollup, sessions, stores, topic_health
 from ..operators.publish import encode_events
-from ..schemas import EVENT_COLUMNS, QUARANTINE
+from ..schemas import EVENT_COLUMNS, EVENTS, QUARANTINE
 from ..sinks import files
 from ..sinks.session_table import FileSessionTable
 from ..sources import tables, topic
@@ -439,7 +439,7 @@ def stream_ingest_events(spark: SparkSession, d: str) -> DataFrame:
         _stream(spark, d), events_out, quarantine_out, config.fresh_path(spark, "ingest-checkpoint")
     )
     query.awaitTermination()
-    return spark.read.parquet(events_out).select(*EVENT_COLUMNS)
+    return spark.read.schema(EVENTS).parquet(events_out).select(*EVENT_COLUMNS)
 
 
 def stream_sessions_into(spark: SparkSession, messages: DataFrame, table: FileSessionTable, checkpoint: str) -> None:
