@@ -9,7 +9,9 @@ skipped), puts a 5-second watermark on event time, aggregates 5-minute
 sessions per user and device in append mode, and upserts each closed window
 on its four-column key. Triggers every 10 seconds by default, each trigger
 committing a checkpoint; restarting on the same checkpoint resumes where the
-last run stopped, and a replayed batch leaves the table unchanged.
+last run stopped, and a replayed batch leaves the table unchanged. A new
+query starts at the latest offsets, at given offsets, or (with
+``--resume-commits``) where a consumer group's commits left off.
 """
 
 from __future__ import annotations
@@ -18,10 +20,12 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from .. import config
+from ..operators import offsets
 from ..sinks.session_table import FileSessionTable, JdbcSessionTable, driver_statement_runner, session_table_ddl
-from ..sources import topic
+from ..sources import tables, topic
 from ..streaming import sessions as streams
 
 
@@ -33,6 +37,9 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     src.add_argument("--topic-path", help="folder (or file) of Parquet topic records")
     p.add_argument("--topic", default="app_events", help="Kafka topic")
     p.add_argument("--starting-offsets", default="latest", help="earliest, latest or per-partition JSON")
+    p.add_argument("--resume-commits", default=None,
+                   help="Parquet offset commits; a new query starts at --resume-group's committed positions")
+    p.add_argument("--resume-group", default="sessionizer", help="consumer group to resume")
     dst = p.add_mutually_exclusive_group(required=True)
     dst.add_argument("--table-root", help="folder of the Parquet session table log")
     dst.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
@@ -52,6 +59,15 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def starting_offsets(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Where a new query starts: the given offsets, or a group's committed positions."""
+    if not args.resume_commits:
+        return args.starting_offsets
+    commits = tables.read_offset_commits(spark, args.resume_commits)
+    group = offsets.current_positions(commits.where(F.col("group_id") == args.resume_group))
+    return offsets.starting_offsets_json(args.topic, group)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run the job; any failure raises, so the process exits non-zero."""
     args = parse_args(argv)
@@ -59,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     config.use_utc(spark)
     if args.kafka_servers:
         messages = topic.read_kafka_stream(
-            spark, topic.kafka_options(args.kafka_servers, args.topic, args.starting_offsets, args.min_partitions)
+            spark,
+            topic.kafka_options(args.kafka_servers, args.topic, starting_offsets(spark, args), args.min_partitions),
         )
     else:
         messages = topic.read_message_stream(spark, args.topic_path)

@@ -137,3 +137,21 @@ def test_kafka_resume_options_assign_committed_partitions(spark):
     assert json.loads(opts["assign"]) == {"app_events": sorted(current)}
     assert json.loads(opts["startingOffsets"]) == {"app_events": {str(k): v for k, v in current.items()}}
     assert opts["endingOffsets"] == "latest"
+
+
+def test_stream_job_resumes_from_committed_positions(spark):
+    import json
+
+    from sessionkit.plans import stream_job
+
+    from .conftest import data_dir
+
+    commits = f"{data_dir('sf0.01')}/offset_commits.parquet"
+    args = stream_job.parse_args([
+        "--kafka-servers", "broker:9092", "--table-root", "t", "--checkpoint", "c",
+        "--resume-commits", commits, "--resume-group", "sessionizer",
+    ])
+    doc = json.loads(stream_job.starting_offsets(spark, args))
+    assert set(doc) == {"app_events"} and doc["app_events"]
+    plain = stream_job.parse_args(["--kafka-servers", "b", "--table-root", "t", "--checkpoint", "c"])
+    assert stream_job.starting_offsets(spark, plain) == "latest"
