@@ -18,8 +18,8 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Non-null payload texts seen in two or more messages, byte for byte.
 
     Most payloads are unique, so grouping by the full text would shuffle
-    nearly the whole topic. Instead a 128-bit fingerprint (two independent
-    64-bit hashes) is counted first; only messages whose fingerprint repeats
+    nearly the whole topic. Instead a 128-bit fingerprint (two 64-bit hashes
+    with different seeds) is counted first; only messages whose fingerprint repeats
     are then grouped by their real text, which keeps the result exact even
     if two texts ever shared a fingerprint.
     """
@@ -27,7 +27,7 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         "value",
         "msg_timestamp",
         F.xxhash64("value").alias("_h1"),
-        F.hash(F.concat(F.lit("#"), F.col("value"))).alias("_h2"),
+        F.xxhash64(F.lit("fingerprint"), F.col("value")).alias("_h2"),
     )
     repeated = (
         with_fp.groupBy("_h1", "_h2").agg(_count().alias("_n")).where(F.col("_n") >= 2).select("_h1", "_h2")
