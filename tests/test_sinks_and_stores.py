@@ -209,3 +209,24 @@ def test_golden_sink_steps(spark):
     files.write_rollup_dataset(late, path, replace="all")
     back = tables.read_rollup_dataset(spark, path)
     assert back.count() == 1 and back.select("window_start").distinct().count() == 1
+
+
+def test_jdbc_upsert_stages_then_merges_once(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from sessionkit.sinks.session_table import JdbcSessionTable
+
+    staged, statements = [], []
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        # stands in for the database write; no database runs in the tests
+        staged.append((url, table, mode, dict(properties or {})))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    sink = JdbcSessionTable("jdbc:postgresql://db/app", "sessions", {"user": "app"}, statements.append)
+    rows = sessions_df(spark, [_session(1, "2025-07-24 12:00:00", "phone", 2)])
+    sink.upsert(rows, 0)
+    sink.upsert(rows.limit(0), 1)
+    assert [(t, m) for _, t, m, _ in staged] == [("sessions_staging", "overwrite")]
+    assert "VARCHAR" in staged[0][3]["createTableColumnTypes"]
+    assert statements == [postgres_upsert_statement("sessions", "sessions_staging")]
