@@ -230,3 +230,25 @@ def test_jdbc_upsert_stages_then_merges_once(spark, monkeypatch):
     assert [(t, m) for _, t, m, _ in staged] == [("sessions_staging", "overwrite")]
     assert "VARCHAR" in staged[0][3]["createTableColumnTypes"]
     assert statements == [postgres_upsert_statement("sessions", "sessions_staging")]
+
+
+def test_jdbc_scan_splits_user_id_into_ranges(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from sessionkit.sources.tables import read_session_table_jdbc
+
+    calls = []
+    stored = sessions_df(spark, [_session(5, "2025-07-24 12:00:00", "phone", 1), _session(900, "2025-07-24 12:00:00", "phone", 1)])
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        # stands in for the database read; no database runs in the tests
+        calls.append((table, column, lowerBound, upperBound, numPartitions))
+        if "MIN(user_id)" in table:
+            return spark.createDataFrame([(5, 900)], "lo int, hi int")
+        return stored
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    df = read_session_table_jdbc(spark, "jdbc:postgresql://db/app", "sessions", {}, num_partitions=16)
+    assert calls[-1] == ("sessions", "user_id", 5, 901, 16)
+    assert df.count() == 2
