@@ -155,3 +155,19 @@ def test_stream_job_resumes_from_committed_positions(spark):
     assert set(doc) == {"app_events"} and doc["app_events"]
     plain = stream_job.parse_args(["--kafka-servers", "b", "--table-root", "t", "--checkpoint", "c"])
     assert stream_job.starting_offsets(spark, plain) == "latest"
+
+
+def test_kafka_records_map_to_the_message_schema(spark):
+    from sessionkit.operators import decode
+    from sessionkit.schemas import MESSAGES
+
+    # Rows shaped like Spark's Kafka source output, made up for the test.
+    value = event_json(7, "login", "2026-03-02T00:00:01.000", "phone").encode("utf-8")
+    kafka_rows = spark.createDataFrame(
+        [(None, bytearray(value), "app_events", 2, 41, dt.datetime(2026, 3, 2, 0, 0, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    records = topic._kafka_records(kafka_rows)
+    assert records.schema.simpleString() == MESSAGES.simpleString()
+    events = decode.decode_messages(records).collect()
+    assert [(e["msg_partition"], e["msg_offset"], e["user_id"], e["device"]) for e in events] == [(2, 41, 7, "phone")]
