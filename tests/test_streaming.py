@@ -171,3 +171,16 @@ def test_kafka_records_map_to_the_message_schema(spark):
     assert records.schema.simpleString() == MESSAGES.simpleString()
     events = decode.decode_messages(records).collect()
     assert [(e["msg_partition"], e["msg_offset"], e["user_id"], e["device"]) for e in events] == [(2, 41, 7, "phone")]
+
+
+def test_runner_runs_a_job_by_name(spark, capsys):
+    from sessionkit.plans import run
+
+    from .conftest import data_dir
+
+    assert {"session_kpis", "user_rollup", "stream_session_kpis"} <= set(run.runnable_jobs())
+    assert "rollup_range_read" not in run.runnable_jobs()
+    out = config.fresh_path(spark, "run-out")
+    assert run.main(["device_rollup", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == run.runnable_jobs()["device_rollup"](spark, data_dir("sf0.001")).count()
+    assert run.main(["--list"]) == 0 and "session_kpis" in capsys.readouterr().out
