@@ -223,6 +223,19 @@ def resume_from_commits(spark: SparkSession, d: str, group: str = "sessionizer")
     return sessions.sessionize(decode.decode_messages(unread))
 
 
+def resume_from_kafka(spark: SparkSession, servers: str, topic_name: str, commits_path: str,
+                      group: str = "sessionizer") -> DataFrame:
+    """Sessions over the Kafka records ``group`` has not consumed, read from its positions on.
+
+    The source itself starts at the committed offsets, so no consumed record
+    is read at all.
+    """
+    config.use_utc(spark)
+    commits = tables.read_offset_commits(spark, commits_path)
+    records = topic.read_kafka(spark, offsets.kafka_resume_options(servers, topic_name, commits, group))
+    return sessions.sessionize(decode.decode_messages(records))
+
+
 # Offsets
 
 
