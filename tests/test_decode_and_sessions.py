@@ -154,3 +154,18 @@ def test_golden_rollup_under_both_flag_rules(spark):
             for r in rows
         }
         assert got == {k: (v[0], v[1], v[pick]) for k, v in expected.items()}
+
+
+def test_extra_fields_count_each_message_once(spark):
+    from sessionkit.operators import topic_health
+
+    # Made-up payloads: a repeated name, a nested name, trailing text, an array.
+    values = [
+        '{"user_id": 1, "app_ver": "1", "app_ver": "2"}',
+        '{"user_id": 1, "ctx": {"inner": 1}}',
+        '{"user_id": 1, "late": 1} trailing',
+        '[{"listed": 1}]',
+        '{"user_id": 1, "app_ver": "3"}',
+    ]
+    got = {r["field"]: r["messages"] for r in topic_health.payload_extra_fields(messages_df(spark, values)).collect()}
+    assert got == {"app_ver": 2, "ctx": 1}
