@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -16,7 +17,7 @@ END_ID = 1
 #: Marks that end a word and never join its token, so "word," is "word" then ",".
 ENDINGS = b".,!?*$%&#:;)"
 #: Distinct words whose ids a worker remembers at a time; only speed depends on it.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -26,39 +27,54 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which a byte-level vocabulary writes each byte: itself if printable, else one from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit words.
 
     The vocabulary never joins tokens across white space, so each word is
-    encoded once and remembered.
+    encoded once and remembered. Lower-case words of letters alone go straight
+    to the merge rules; the steps before those would leave them as they are.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
+    merge, letters = tokenizer.model.tokenize, _byte_letters()
     known: dict[bytes, bytes] = {}
 
-    def learn(words: set[bytes]) -> None:
-        batch = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        for word, encoding in zip(words, batch, strict=True):
-            known[word] = array("I", encoding.ids).tobytes()
+    def ids_of(word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha() and text.islower() and unicodedata.is_normalized("NFC", text):
+            found = [t.id for t in merge(text if text.isascii() else word.decode("latin-1").translate(letters))]
+        else:
+            found = tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", found).tobytes()
+
+    def learn(word: bytes, special: bool) -> None:
+        stem = word.rstrip(ENDINGS)
+        if special or stem == word or not stem[-1:].isalnum():
+            known[word] = ids_of(word)
+            return
+        end = word[len(stem) :]
+        for part in (stem, end):
+            if part not in known:
+                known[part] = ids_of(part)
+        known[word] = known[stem] + known[end]
 
     def encode(text: str) -> bytes:
         data = text.encode("utf-8", "replace")
         # Special tokens such as <|endoftext|> are matched before lower-casing.
         special = b"<|" in data
         words = data.split() if special else data.lower().split()
-        missing = {w for w in words if w not in known}
-        if missing:
-            if len(known) > REMEMBERED:
-                known.clear()
-                missing = set(words)
-            parts = {}
-            for word in missing:
-                stem = word.rstrip(ENDINGS)
-                if not special and len(stem) < len(word) and stem[-1:].isalnum():
-                    parts[word] = (stem, word[len(stem) :])
-            learn({w for pair in parts.values() for w in pair if w not in known} | (missing - parts.keys()))
-            known.update({word: known[stem] + known[end] for word, (stem, end) in parts.items()})
-        return b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in set(words).difference(known):
+            learn(word, special)
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 
