@@ -104,7 +104,9 @@ def ring(rows: DataFrame) -> DataFrame:
 def with_edits(docs: DataFrame, order: DataFrame) -> DataFrame:
     """Each text with its edit: the last quarter replaced by as much of the next document's beginning.
 
-    Returns doc_id, id, text_hash, text and edited, partitioned by the two keys.
+    ``docs`` has id, text_hash and text and no more, so that one shuffle of the
+    texts serves both joins. Returns these with kept (what stays of the text)
+    and edited, partitioned by the two keys.
     """
     heads = (
         docs.join(order, (F.col("id") == F.col("next_id")) & (F.col("text_hash") == F.col("next_hash")))
@@ -114,7 +116,7 @@ def with_edits(docs: DataFrame, order: DataFrame) -> DataFrame:
     )
     kept = F.expr("left(text, int(char_length(text) - char_length(text) div 4))")
     return docs.join(heads, (F.col("id") == F.col("before_id")) & (F.col("text_hash") == F.col("before_hash"))).select(
-        "doc_id", "id", "text_hash", "text", kept.alias("kept"), F.concat(kept, "head").alias("edited")
+        "id", "text_hash", "text", kept.alias("kept"), F.concat(kept, "head").alias("edited")
     )
 
 
@@ -130,7 +132,6 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = common.read_table(spark, tables_dir, "documents").select(
-        "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
@@ -159,7 +160,7 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprint_text(both[0]).alias("fingerprint"), fingerprint_text(both[1]).alias("edited_fingerprint")
     )
     facts = edits.select(
-        "doc_id", *keys, F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
+        *keys, F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
     )
     blank = F.lit("0" * DIGITS * SAMPLES)
     told = config.materialize(
@@ -177,7 +178,7 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return told.join(
         following, (F.col("id") == F.col("before_id")) & (F.col("text_hash") == F.col("before_hash"))
     ).select(
-        "doc_id",
+        F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"),
         "n_chars",
         "edited_sha256",
         "fingerprint",
