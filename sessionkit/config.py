@@ -45,11 +45,27 @@ def duration_label(n: int) -> str:
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Run in UTC: session ids, hours and days are UTC wall time."""
+    """Run in UTC: session ids, hours and days are UTC wall time.
+
+    Also lets payload objects repeat a field name, which is valid JSON; the
+    last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
+def writer_id(spark: SparkSession) -> str:
+    """The streaming query that runs the current batch, or ``direct`` outside of one.
+
+    A query keeps its id for as long as it keeps its checkpoint.
+    """
+    try:
+        return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    except Exception:
+        return "direct"
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Cores the cluster offers, from the context or, without one, the settings."""
     try:

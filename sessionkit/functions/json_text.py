@@ -32,7 +32,7 @@ def _escape_char(c: Column) -> Column:
     low = F.lit(0xDC00) + (cp - 0x10000).bitwiseAND(F.lit(0x3FF))
     return (
         expr.when(cp < 0x20, F.concat(F.lit("\\u"), _hex4(cp)))
-        .when(cp <= 0x7F, c)
+        .when(cp < 0x7F, c)
         .when(cp <= 0xFFFF, F.concat(F.lit("\\u"), _hex4(cp)))
         .otherwise(F.concat(F.lit("\\u"), _hex4(high), F.lit("\\u"), _hex4(low)))
     )

@@ -26,21 +26,25 @@ DECLARED_FIELDS = ("user_id", "action", "event_time_raw", "device")
 _DIGITS = r"\A[0-9]+\z"
 _EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 _OBJECT_START = r"\A[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*\z"
 
 
 def parsed(value: Column) -> Column:
-    """The payload as a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """The payload as a VARIANT; null when the text is not one valid JSON value.
 
+    The parser stops after the first complete value. The text is therefore
+    parsed as the first item of an array whose second item is its own hash:
+    whatever follows a complete value in the text breaks the array or moves
+    the hash from its place.
+    """
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-def is_object(value: Column, variant: Column) -> Column:
-    """The payload parsed and its top-level value is a JSON object.
 
-    The parser stops after the first complete value, so the text must also
-    end with the object's closing brace: trailing text is not JSON.
-    """
-    return variant.isNotNull() & value.rlike(_OBJECT_START) & value.rlike(_OBJECT_END)
+def is_object(value: Column, variant: Column) -> Column:
+    """The payload parsed and its top-level value is a JSON object."""
+    return variant.isNotNull() & value.rlike(_OBJECT_START)
 
 
 def field_type(variant: Column, name: str) -> Column:

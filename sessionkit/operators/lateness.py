@@ -36,17 +36,17 @@ from .. import config
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ARRIVAL_ORDER = ("msg_timestamp", "msg_partition", "msg_offset")
+# Times travel as microseconds: pandas holds only the years 1677 to 2262.
+ARRIVAL_ORDER = ("_at", "msg_partition", "msg_offset")
 _NONE = np.iinfo(np.int64).min
 
 _SCAN_SCHEMA = T.StructType(
     [
         T.StructField("msg_partition", T.IntegerType()),
         T.StructField("msg_offset", T.LongType()),
-        T.StructField("msg_timestamp", T.TimestampType()),
+        T.StructField("_at", T.LongType()),
         T.StructField("user_id", T.IntegerType()),
         T.StructField("device", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
         T.StructField("_et", T.LongType()),
         T.StructField("_range", T.IntegerType()),
         T.StructField("_before_in_range", T.LongType()),
@@ -86,7 +86,7 @@ def annotate_lateness(
     setting and adaptive execution size them.
     """
     base = events_with_arrival.select(
-        "msg_partition", "msg_offset", "msg_timestamp", "user_id", "device", "event_time",
+        "msg_partition", "msg_offset", F.unix_micros("msg_timestamp").alias("_at"), "user_id", "device",
         F.unix_micros("event_time").alias("_et"),
     )
     # Without a given count, adaptive execution sizes the ranges by bytes and
@@ -107,7 +107,9 @@ def annotate_lateness(
     return (
         scanned.join(F.broadcast(prefix), "_range", "left")
         .select(
-            "msg_partition", "msg_offset", "user_id", "device", "event_time", "msg_timestamp",
+            "msg_partition", "msg_offset", "user_id", "device",
+            F.timestamp_micros("_et").alias("event_time"),
+            F.timestamp_micros("_at").alias("msg_timestamp"),
             F.timestamp_micros(watermark).alias("watermark"),
             F.timestamp_micros(window_end).alias("window_end"),
             (watermark.isNotNull() & (window_end <= watermark)).alias("late"),

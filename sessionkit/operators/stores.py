@@ -46,7 +46,7 @@ def session_store_validation(store: DataFrame, minutes: int = config.SESSION_MIN
 
 def _device_counts(json_text: F.Column) -> F.Column:
     """The roll-up JSON as map<string, variant>; null unless it is a JSON object."""
-    v = F.try_parse_json(json_text)
+    v = payload.parsed(json_text)
     return F.when(payload.is_object(json_text, v), F.try_variant_get(v, "$", "map<string,variant>"))
 
 

@@ -51,11 +51,9 @@ def payload_extra_fields(messages: DataFrame) -> DataFrame:
     counts once) and the first broker time it was seen. Only payloads that
     parse as JSON objects are looked at; nested names do not count.
     """
-    # Key listing accepts an object that repeats a name, which this report
-    # counts once; the brace checks reject trailing text after the object.
-    listed = messages.select("msg_timestamp", "value", F.json_object_keys("value").alias("_keys"))
-    objects = listed.where(payload.is_object(F.col("value"), F.col("_keys")))
-    names = objects.select(F.explode(F.array_distinct("_keys")).alias("field"), "msg_timestamp")
+    parsed = payload.parsed(F.col("value"))
+    fields = F.when(payload.is_object(F.col("value"), parsed), F.try_variant_get(parsed, "$", "map<string,variant>"))
+    names = messages.select(F.explode(F.map_keys(fields)).alias("field"), "msg_timestamp")
     return (
         names.where(~F.col("field").isin(*payload.DECLARED_FIELDS))
         .groupBy("field")

@@ -32,6 +32,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--jdbc-table", default="sessions", help="session table name in the database")
     p.add_argument("--jdbc-user", default=None)
     p.add_argument("--jdbc-password", default=None)
+    p.add_argument("--jdbc-driver", default="org.postgresql.Driver", help="class name of the JDBC driver")
     p.add_argument("--jdbc-partitions", type=int, default=64, help="parallel ranges of the JDBC scan")
     p.add_argument("--output", required=True, help="roll-up data set folder, replaced whole")
     p.add_argument("--preview-rows", type=int, default=20)
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.table_root:
         sessions = FileSessionTable(spark, args.table_root).read()
     else:
-        props = {k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password}.items() if v}
+        given = {"user": args.jdbc_user, "password": args.jdbc_password, "driver": args.jdbc_driver}
+        props = {k: v for k, v in given.items() if v}
         sessions = tables.read_session_table_jdbc(
             spark, args.jdbc_url, args.jdbc_table, props, num_partitions=args.jdbc_partitions
         )

@@ -17,6 +17,7 @@ the read result as the next base.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,12 @@ class FileSessionTable:
 
     ``base`` is the table before the first upsert (any Parquet path, may be
     read-only) or None for an empty table. Each upsert writes only its own
-    rows, to ``root/batch=<id>``, replacing any earlier attempt of that batch,
-    so a replayed batch changes nothing and a write costs the batch, not the
-    table. A read keeps, per session key, the row of the latest batch, plus
-    every base row whose key no batch wrote: one shuffle on the key.
+    rows, to ``root/writer=<query>/batch=<id>``, replacing any earlier attempt
+    of that batch, so a replayed batch changes nothing and a write costs the
+    batch, not the table. A query on a new checkpoint counts its batches from 0
+    again but is another writer. A read keeps, per session key, the row of the
+    latest batch of the writer that began last, plus every base row whose key
+    no batch wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -50,7 +53,9 @@ class FileSessionTable:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        return log.select(*SESSION_COLUMNS, F.col("batch").cast("long").alias("batch"))
+        began = log.groupBy(F.col("writer").alias("began_writer")).agg(F.min("written_at").alias("began"))
+        turn = F.struct("began", "writer", F.col("batch").cast("long").alias("batch"))
+        return log.join(began, F.col("writer") == F.col("began_writer")).select(*SESSION_COLUMNS, turn.alias("turn"))
 
     def _base(self) -> DataFrame:
         if self.base:
@@ -66,7 +71,7 @@ class FileSessionTable:
         values = [c for c in SESSION_COLUMNS if c not in key]
         latest = (
             log.groupBy(*key)
-            .agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+            .agg(F.max_by(F.struct(*values), "turn").alias("_row"))
             .select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
         )
         return merge_sessions(self._base(), latest).select(*SESSION_COLUMNS)
@@ -96,7 +101,9 @@ class FileSessionTable:
         try:
             if rows.isEmpty():
                 return
-            rows.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
+            path = f"{self.root}/writer={config.writer_id(rows.sparkSession)}/batch={int(batch_id)}"
+            stamped = rows.select(*SESSION_COLUMNS, F.lit(time.time_ns()).alias("written_at"))
+            stamped.write.mode("overwrite").parquet(path)
         finally:
             rows.unpersist()
 
@@ -131,7 +138,7 @@ def session_table_ddl(target: str) -> str:
     key = ", ".join(f'"{k}"' for k in config.SESSION_KEY)
     return (
         f'CREATE TABLE IF NOT EXISTS {target} ("user_id" INTEGER NOT NULL, "session_id" VARCHAR(64), '
-        f'"session_start" TIMESTAMP NOT NULL, "session_end" TIMESTAMP NOT NULL, '
+        f'"session_start" TIMESTAMP WITH TIME ZONE NOT NULL, "session_end" TIMESTAMP WITH TIME ZONE NOT NULL, '
         f'"device" VARCHAR(256) NOT NULL, "session_duration" VARCHAR(32), "did_login" BOOLEAN, '
         f'"did_purchase" BOOLEAN, "total_actions" BIGINT, PRIMARY KEY ({key}))'
     )

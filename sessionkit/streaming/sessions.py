@@ -161,18 +161,20 @@ def start_upsert(
     return _start(writer, sessions.sparkSession, state_partitions)
 
 
-def ingest_batch_writer(events_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
+def ingest_batch_writer(events_path: str, quarantine_path: str, writer: str | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch function landing valid events and rejected records.
 
-    Each batch is decoded once and written to folders named by its batch id,
-    replacing any earlier attempt of the same batch, so a replay after a
-    failure leaves exactly one copy of every record.
+    Each batch is decoded once and written to folders named by the query and
+    its batch id, replacing any earlier attempt of the same batch, so a replay
+    after a failure leaves exactly one copy of every record. A query on a new
+    checkpoint is another writer and leaves what is there alone. ``writer``
+    names the query when a batch is replayed outside of it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_messages(batch).persist()
         try:
-            name = f"batch={batch_id:012d}"
+            name = f"writer={writer or config.writer_id(batch.sparkSession)}/batch={batch_id:012d}"
             valid_events(classified).write.mode(
                 "overwrite"
             ).parquet(f"{events_path}/{name}")

@@ -169,3 +169,14 @@ def test_extra_fields_count_each_message_once(spark):
     ]
     got = {r["field"]: r["messages"] for r in topic_health.payload_extra_fields(messages_df(spark, values)).collect()}
     assert got == {"app_ver": 2, "ctx": 1}
+
+
+def test_only_whole_json_objects_are_events(spark):
+    from sessionkit.operators.decode import decode_messages
+
+    # Made-up payloads: text after a complete object, and names that repeat.
+    event = '{"user_id": 1, "action": "login", "event_time_raw": "2026-03-02T00:00:00.000", "device": "d"}'
+    broken = [event + "}", event + event, event + " x}", event + "," + event, event + "]", "[" + event]
+    repeated = event.replace("}", ', "ctx": {"a": 1, "a": 2}, "action": "search"}')
+    assert decode_messages(messages_df(spark, broken)).count() == 0
+    assert [r["action"] for r in decode_messages(messages_df(spark, [event, repeated])).collect()] == ["login", "search"]

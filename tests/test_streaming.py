@@ -63,6 +63,21 @@ def test_upserted_stream_resumes_without_double_counting(spark):
     assert got == {"10:00": 3, "10:05": 1}
 
 
+def test_a_new_checkpoint_keeps_what_earlier_queries_stored(spark):
+    table = FileSessionTable(spark, config.fresh_path(spark, "stream-table"))
+    for user, device in ((7, "phone"), (8, "phone")):
+        source = config.fresh_path(spark, "stream-source")
+        rows = [
+            (0, n, dt.datetime(2025, 7, 24, 11, 0), None, event_json(u, "login", f"2025-07-24T{clock}.000", device))
+            for n, (u, clock) in enumerate([(user, "10:01:00"), (1, "10:01:00"), (user, "10:30:00")] + [(1, "10:02:00")] * (user - 7))
+        ]
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(source)
+        sessions = streams.session_stream(topic.read_message_stream(spark, source))
+        checkpoint = config.fresh_path(spark, "stream-checkpoint")
+        streams.start_upsert(sessions, table.upsert, checkpoint, available_now=True).awaitTermination()
+    assert {r["user_id"]: r["total_actions"] for r in table.read().collect()} == {7: 1, 8: 1, 1: 2}
+
+
 def test_command_line_jobs_run_end_to_end(spark):
     from sessionkit.plans import rollup_job, stream_job
     from sessionkit.sources import tables
@@ -101,12 +116,13 @@ def test_ingest_restart_lands_every_record_once(spark):
     checkpoint = config.fresh_path(spark, "ingest-ck")
     for part in (messages.where("msg_partition = 0"), messages.where("msg_partition <> 0")):
         part.coalesce(1).write.mode("append").parquet(source)
-        streams.start_ingest(topic.read_message_stream(spark, source), events_out, quarantine_out, checkpoint).awaitTermination()
+        query = streams.start_ingest(topic.read_message_stream(spark, source), events_out, quarantine_out, checkpoint)
+        query.awaitTermination()
     # a replay of an already written batch replaces its own folder
-    streams.ingest_batch_writer(events_out, quarantine_out)(messages.where("msg_partition = 0"), 0)
-    landed = Counter(map(tuple, spark.read.parquet(events_out).drop("batch").collect()))
+    streams.ingest_batch_writer(events_out, quarantine_out, query.id)(messages.where("msg_partition = 0"), 0)
+    landed = Counter(map(tuple, spark.read.parquet(events_out).drop("batch", "writer").collect()))
     assert landed == Counter(map(tuple, decode.decode_messages(messages).collect()))
-    rejected = Counter(map(tuple, spark.read.parquet(quarantine_out).drop("batch").collect()))
+    rejected = Counter(map(tuple, spark.read.parquet(quarantine_out).drop("batch", "writer").collect()))
     assert rejected == Counter(map(tuple, decode.quarantine_messages(messages).collect()))
 
 
