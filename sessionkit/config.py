@@ -23,13 +23,15 @@ TRIGGER_INTERVAL = "10 seconds"
 
 # Event time text as the producer writes it: UTC wall time, milliseconds, no zone.
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-# Session id suffix: the window start as compact UTC wall time.
-SESSION_ID_PATTERN = "yyyyMMddHHmmss"
-
 # Actions behind the two session flags; matched exactly (case and spaces matter).
 LOGIN_ACTION = "login"
 PURCHASE_ACTION = "purchase"
 
+# Session setting for topic archives of a few large files that do not split:
+# their records are spread over so many partitions before decoding. Unset, a
+# scan decodes where it reads.
+TOPIC_PARTITIONS = "spark.sessionkit.topicPartitions"
+
 # The keyed session table's primary key.
 SESSION_KEY = ("user_id", "device", "session_start", "session_end")
 
@@ -66,13 +68,10 @@ def writer_id(spark: SparkSession) -> str:
         return "direct"
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Cores the cluster offers, from the context or, without one, the settings."""
-    try:
-        return int(spark.sparkContext.defaultParallelism)
-    except Exception:
-        conf = spark.conf.get("spark.default.parallelism", None)
-        return int(conf or spark.conf.get("spark.sql.shuffle.partitions"))
+def topic_partitions(spark: SparkSession) -> int | None:
+    """Partitions that topic records are shuffled into before decoding, if the session asks for it."""
+    value = spark.conf.get(TOPIC_PARTITIONS, None)
+    return int(value) if value else None
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -34,12 +34,13 @@ def parsed(value: Column) -> Column:
     The parser stops after the first complete value. The text is therefore
     parsed as the first item of an array whose second item is its own hash:
     whatever follows a complete value in the text breaks the array or moves
-    the hash from its place.
+    the hash from its place. The test is a filter over that one pair, so that
+    the plan names, and runs, the parse once.
     """
     mark = F.xxhash64(value)
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(pair, "$[1]", "bigint") == mark
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    whole = F.filter(F.array(pair), lambda p: F.try_variant_get(p, "$[1]", "bigint") == mark)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def is_object(value: Column, variant: Column) -> Column:

@@ -32,6 +32,12 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_text(ts) -> Column:
+    """``ts`` as UTC wall time to the second, ``yyyy-MM-dd HH:mm:ss``."""
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(_col(ts)))
+    return wall.cast("string")
+
+
 def is_aligned(ts, seconds: int) -> Column:
     """True when ``ts`` is a whole multiple of ``seconds`` from the epoch."""
     return (F.unix_micros(_col(ts)) % (int(seconds) * 1_000_000)) == 0

@@ -82,22 +82,27 @@ def approx_heavy_users(
     events: DataFrame,
     share: float = 0.01,
     max_items_tracked: int = 10000,
+    merge_groups: int = 64,
 ) -> DataFrame:
     """Users sending at least ``share`` of all events, with approximate counts.
 
-    One pass: a frequent-items sketch per task, merged into one. With 10,000
-    tracked items the sketch's error is far below 0.1% of the events. A user
-    is reported when the estimate reaches three quarters of the threshold, so
-    every user at ``share`` is kept and none below half of it.
+    One pass: a frequent-items sketch per task, merged in ``merge_groups``
+    groups of tasks and then into one. With 10,000 tracked items the sketch's
+    error is far below 0.1% of the events. A user is reported when the estimate
+    reaches three quarters of the threshold, so every user at ``share`` is kept
+    and none below half of it.
     """
     k = int(2.0 / share) + 1
-    top = events.agg(
-        _count().alias("n"),
-        F.expr(f"approx_top_k(user_id, {k}, {int(max_items_tracked)})").alias("top"),
+    tracked = int(max_items_tracked)
+    top = (
+        events.select("user_id", (F.spark_partition_id() % merge_groups).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(_count().alias("n"), F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"))
+        .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("item"))
     )
     return (
-        top.select("n", F.explode("top").alias("item"))
-        .select(
+        top.select(
             F.col("item.item").cast("int").alias("user_id"),
             F.col("item.count").cast("long").alias("events_estimate"),
             "n",
@@ -169,17 +174,26 @@ def purchase_session_share(sessions: DataFrame, minutes: int = config.ROLLUP_MIN
     )
 
 
-def session_size_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per device text: sessions and approximate p50/p90/p99 of actions per session."""
-    q = F.percentile_approx("total_actions", [0.5, 0.9, 0.99], accuracy)
-    return (
-        sessions.groupBy("device")
-        .agg(_count().alias("sessions"), q.alias("q"))
-        .select(
-            "device",
-            "sessions",
-            F.col("q")[0].cast("long").alias("p50"),
-            F.col("q")[1].cast("long").alias("p90"),
-            F.col("q")[2].cast("long").alias("p99"),
-        )
+def session_size_quantiles(sessions: DataFrame) -> DataFrame:
+    """Per device text: sessions and the exact p50, p90 and p99 of actions per session.
+
+    A percentile is the least size that this share of the device's sessions does
+    not exceed. Sessions are counted per size first, so a busy device brings one
+    row for each size that occurs, not one for each session.
+    """
+    sizes = sessions.groupBy("device", "total_actions").agg(_count().alias("n"))
+    device = Window.partitionBy("device")
+    ranked = sizes.withColumns({
+        "up_to": F.sum("n").over(device.orderBy("total_actions")),
+        "sessions": F.sum("n").over(device),
+    })
+
+    def percentile(percent: int):
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("sessions") * percent, F.col("total_actions")))
+
+    return ranked.groupBy("device").agg(
+        F.first("sessions").alias("sessions"),
+        percentile(50).alias("p50"),
+        percentile(90).alias("p90"),
+        percentile(99).alias("p99"),
     )

@@ -74,16 +74,19 @@ def unread_records(messages: DataFrame, commits: DataFrame, group: str) -> DataF
     )
 
 
-def starting_offsets_json(topic: str, positions: DataFrame) -> str:
+def starting_offsets_json(topic: str, positions: DataFrame, partitions: int) -> str:
     """Kafka ``startingOffsets`` JSON for one topic from (msg_partition, committed_offset) rows.
 
-    The positions table has one row per topic partition, so collecting it to
-    the driver moves a bounded handful of numbers, not data.
+    The source wants a start for each of the topic's ``partitions``; those
+    without a commit start at their end (-1). The positions table has one row
+    per topic partition, so collecting it to the driver moves a bounded handful
+    of numbers, not data.
     """
     import json
 
     rows = positions.select("msg_partition", "committed_offset").collect()
-    return json.dumps({topic: {str(int(r[0])): int(r[1]) for r in rows}})
+    starts = {str(p): -1 for p in range(int(partitions))} | {str(int(r[0])): int(r[1]) for r in rows}
+    return json.dumps({topic: starts})
 
 
 def kafka_resume_options(servers: str, topic: str, commits: DataFrame, group: str) -> dict[str, str]:

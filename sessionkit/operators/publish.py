@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import config
 from ..functions.json_text import ascii_json_string, producer_object
+from ..functions.time import utc_text
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -16,11 +16,13 @@ def encode_events(events: DataFrame) -> DataFrame:
     with the event time re-rendered from ``event_time`` in UTC, so decoding a
     message gives back the event it came from.
     """
+    millis = F.lpad((F.pmod(F.unix_millis("event_time"), F.lit(1000))).cast("string"), 3, "0")
+    event_time = F.concat(F.translate(utc_text("event_time"), " ", "T"), F.lit("."), millis)
     value = producer_object(
         [
             ("user_id", F.col("user_id").cast("string")),
             ("action", ascii_json_string(F.col("action"))),
-            ("event_time_raw", ascii_json_string(F.date_format("event_time", config.EVENT_TIME_PATTERN))),
+            ("event_time_raw", ascii_json_string(event_time)),
             ("device", ascii_json_string(F.col("device"))),
         ]
     )

@@ -11,13 +11,19 @@ rows map-side before the single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.time import utc_text
 from ..schemas import SESSION_COLUMNS
 
 
+def session_id(user_id, start) -> Column:
+    """The user id, ``_`` and the window start as compact UTC wall time."""
+    return F.concat(F.col(user_id).cast("string"), F.lit("_"), F.translate(utc_text(start), "- :", ""))
+
+
 def sessionize(
     events: DataFrame,
     minutes: int = config.SESSION_MINUTES,
@@ -43,11 +49,7 @@ def sessionize(
     start = F.col("w.start")
     return grouped.select(
         "user_id",
-        F.concat(
-            F.col("user_id").cast("string"),
-            F.lit("_"),
-            F.date_format(start, config.SESSION_ID_PATTERN),
-        ).alias("session_id"),
+        session_id("user_id", start).alias("session_id"),
         start.alias("session_start"),
         F.col("w.end").alias("session_end"),
         "device",

@@ -9,6 +9,7 @@ from .. import config
 from ..functions import payload
 from ..functions.time import is_aligned, plus_seconds, utc_date
 from ..schemas import ROLLUP_COLUMNS, SESSION_COLUMNS
+from .sessions import session_id
 
 
 def _count():
@@ -26,12 +27,9 @@ def session_store_validation(store: DataFrame, minutes: int = config.SESSION_MIN
     """One row per stored session row and each of its own rules it breaks."""
     seconds = int(minutes) * 60
     start, end = F.col("session_start"), F.col("session_end")
-    expected_id = F.concat(
-        F.col("user_id").cast("string"), F.lit("_"), F.date_format(start, config.SESSION_ID_PATTERN)
-    )
     checks = [
         ("bad_window", ~((end == plus_seconds(start, seconds)) & is_aligned(start, seconds))),
-        ("bad_id", F.col("session_id").isNull() | ~F.col("session_id").eqNullSafe(expected_id)),
+        ("bad_id", F.col("session_id").isNull() | ~F.col("session_id").eqNullSafe(session_id("user_id", start))),
         ("bad_label", ~F.col("session_duration").eqNullSafe(F.lit(config.duration_label(minutes)))),
         (
             "null_value",

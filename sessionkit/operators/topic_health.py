@@ -17,24 +17,12 @@ def _count():
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Non-null payload texts seen in two or more messages, byte for byte.
 
-    Most payloads are unique, so grouping by the full text would shuffle
-    nearly the whole topic. Instead a 128-bit fingerprint (two 64-bit hashes
-    with different seeds) is counted first; only messages whose fingerprint repeats
-    are then grouped by their real text, which keeps the result exact even
-    if two texts ever shared a fingerprint.
+    One scan and one shuffle; copies are combined before the shuffle, so a text
+    sent very often costs no more than any other.
     """
-    with_fp = messages.where(F.col("value").isNotNull()).select(
-        "value",
-        "msg_timestamp",
-        F.xxhash64("value").alias("_h1"),
-        F.xxhash64(F.lit("fingerprint"), F.col("value")).alias("_h2"),
-    )
-    repeated = (
-        with_fp.groupBy("_h1", "_h2").agg(_count().alias("_n")).where(F.col("_n") >= 2).select("_h1", "_h2")
-    )
-    candidates = with_fp.join(repeated, ["_h1", "_h2"], "left_semi")
     return (
-        candidates.groupBy("value")
+        messages.where(F.col("value").isNotNull())
+        .groupBy("value")
         .agg(
             _count().alias("copies"),
             F.min("msg_timestamp").alias("first_seen"),

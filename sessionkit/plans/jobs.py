@@ -38,7 +38,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def _messages(spark: SparkSession, d: str) -> DataFrame:
     config.use_utc(spark)
-    return topic.read_messages(spark, table_path(d, "app_messages"))
+    return topic.read_messages(spark, table_path(d, "app_messages"), config.topic_partitions(spark))
 
 
 def _events(spark: SparkSession, d: str, keep_arrival: bool = False) -> DataFrame:
@@ -65,17 +65,15 @@ def _commits(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, d: str) -> DataFrame:
-    """The topic file as a stream; one file per table, so each batch is spread over the cores."""
     config.use_utc(spark)
-    cores = config.default_parallelism(spark)
-    return topic.read_message_stream(spark, table_path(d, "app_messages"), spread_to=cores)
+    return topic.read_message_stream(
+        spark, table_path(d, "app_messages"), spread_to=config.topic_partitions(spark)
+    )
 
 
 def _run_stream_to_files(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = config.fresh_path(spark, name)
-    query = streams.start_to_files(
-        df, out, config.fresh_path(spark, f"{name}-checkpoint"), state_partitions=config.default_parallelism(spark)
-    )
+    query = streams.start_to_files(df, out, config.fresh_path(spark, f"{name}-checkpoint"))
     query.awaitTermination()
     return spark.read.schema(df.schema).parquet(out)
 
@@ -207,13 +205,14 @@ def purchase_session_share(spark: SparkSession, d: str) -> DataFrame:
 
 
 def session_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
-    """Approximate percentiles of actions per session for each device."""
+    """Percentiles of actions per session for each device."""
     return activity.session_size_quantiles(_computed_sessions(spark, d))
 
 
 def rollup_balance_check(spark: SparkSession, d: str) -> DataFrame:
     """Events, session actions and roll-up actions agree per 30-minute window."""
-    events = _events(spark, d)
+    needed = _events(spark, d).select("user_id", "device", "event_time", "action")
+    events = config.materialize(needed, "balance-events")  # decoded once for all three counts
     return balance.rollup_balance_check(events, sessions.sessionize(events))
 
 
@@ -413,6 +412,13 @@ def publish_events(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.text(out).select(F.lit(None).cast("string").alias("msg_key"), "value")
 
 
+def publish_to_topic(
+    spark: SparkSession, d: str, servers: str, topic_name: str, options: dict[str, str] | None = None
+) -> None:
+    """Encode every event as a producer message and publish them to a Kafka topic."""
+    files.write_kafka(encode_events(_events(spark, d)), servers, topic_name, options)
+
+
 def export_actions_csv(spark: SparkSession, d: str) -> DataFrame:
     """Export (user_id, action) of every event as CSV with a header; read it back."""
     out = config.fresh_path(spark, "actions-csv")
@@ -458,8 +464,7 @@ def stream_ingest_events(spark: SparkSession, d: str) -> DataFrame:
 def stream_sessions_into(spark: SparkSession, messages: DataFrame, table: FileSessionTable, checkpoint: str) -> None:
     """Run the streaming session job over what is available, upserting into ``table``."""
     query = streams.start_upsert(
-        streams.session_stream(messages), table.upsert, checkpoint, available_now=True,
-        state_partitions=config.default_parallelism(spark),
+        streams.session_stream(messages), table.upsert, checkpoint, available_now=True
     )
     query.awaitTermination()
 

@@ -39,7 +39,11 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--starting-offsets", default="latest", help="earliest, latest or per-partition JSON")
     p.add_argument("--resume-commits", default=None,
                    help="Parquet offset commits; a new query starts at --resume-group's committed positions")
+    p.add_argument("--topic-partitions", type=int, default=None,
+                   help="partitions of the topic; --resume-commits needs it")
     p.add_argument("--resume-group", default="sessionizer", help="consumer group to resume")
+    p.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE",
+                   help="any other option of the Kafka source, e.g. kafka.group.id=sessions; may be repeated")
     dst = p.add_mutually_exclusive_group(required=True)
     dst.add_argument("--table-root", help="folder of the Parquet session table log")
     dst.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
@@ -56,7 +60,12 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--session-minutes", type=int, default=config.SESSION_MINUTES)
     p.add_argument("--state-partitions", type=int, default=None,
                    help="state partitions of a new query (default: the session's shuffle partitions)")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    if args.resume_commits and not args.topic_partitions:
+        p.error("--resume-commits needs --topic-partitions")
+    if any("=" not in option for option in args.kafka_option):
+        p.error("--kafka-option takes NAME=VALUE")
+    return args
 
 
 def starting_offsets(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -65,7 +74,7 @@ def starting_offsets(spark: SparkSession, args: argparse.Namespace) -> str:
         return args.starting_offsets
     commits = tables.read_offset_commits(spark, args.resume_commits)
     group = offsets.current_positions(commits.where(F.col("group_id") == args.resume_group))
-    return offsets.starting_offsets_json(args.topic, group)
+    return offsets.starting_offsets_json(args.topic, group, args.topic_partitions)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -76,7 +85,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.kafka_servers:
         messages = topic.read_kafka_stream(
             spark,
-            topic.kafka_options(args.kafka_servers, args.topic, starting_offsets(spark, args), args.min_partitions),
+            topic.kafka_options(
+                args.kafka_servers, args.topic, starting_offsets(spark, args), args.min_partitions,
+                dict(option.split("=", 1) for option in args.kafka_option),
+            ),
         )
     else:
         messages = topic.read_message_stream(spark, args.topic_path)

@@ -76,13 +76,11 @@ def write_text_messages(messages: DataFrame, path: str) -> None:
     messages.select("value").write.mode("overwrite").text(path)
 
 
-def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
-    """Publish ``value`` (and ``key`` when present) to a Kafka topic."""
-    cols = [c for c in ("key", "value") if c in messages.columns]
+def write_kafka(messages: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
+    """Publish ``(msg_key, value)`` messages to a Kafka topic; ``options`` are passed to the connector."""
     (
-        messages.select(*[F.col(c).cast("string") for c in cols])
+        messages.select(F.col("msg_key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
         .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
+        .options(**{**(options or {}), "kafka.bootstrap.servers": servers, "topic": topic})
         .save()
     )

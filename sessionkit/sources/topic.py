@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import config
 from ..schemas import MESSAGES
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGES.fields]
@@ -27,28 +26,19 @@ def _split(path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread records over every core when the source yields fewer splits.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Hash-partition records on their position, or leave them where they are read if None.
 
-    Decoding JSON is CPU-bound and the scan gives one task per file split, so
-    a topic archive of a few large unsplittable files would decode on a few
-    cores. Such inputs are hash-partitioned on their record position first;
-    a source with enough splits, the normal case at scale, is left alone and
-    costs no shuffle.
+    Decoding JSON is CPU-bound and a scan gives one task per file split, so an
+    archive of a few files that do not split would decode on a few cores. Any
+    other archive needs no shuffle here.
     """
-    cores = config.default_parallelism(df.sparkSession)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, "msg_partition", "msg_offset")
+    return df.repartition(int(partitions), "msg_partition", "msg_offset") if partitions else df
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Topic records from Parquet, as a batch."""
-    return spread(spark.read.parquet(path).select(*MESSAGE_COLUMNS))
+def read_messages(spark: SparkSession, path: str, spread_to: int | None = None) -> DataFrame:
+    """Topic records from Parquet, as a batch; see ``spread`` for ``spread_to``."""
+    return spread(spark.read.parquet(path).select(*MESSAGE_COLUMNS), spread_to)
 
 
 def read_message_stream(
@@ -60,9 +50,8 @@ def read_message_stream(
     """Topic records from Parquet files, as a stream that picks up new files.
 
     A path naming one ``.parquet`` file streams its folder filtered to that
-    name, since a file source watches folders. ``spread_to`` hash-partitions
-    each micro-batch on record position, for archives whose few large files
-    would otherwise decode on a few cores.
+    name, since a file source watches folders. ``spread_to`` applies to each
+    micro-batch; see ``spread``.
     """
     folder, name = _split(path)
     reader = spark.readStream.schema(MESSAGES)
@@ -70,10 +59,7 @@ def read_message_stream(
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(folder).select(*MESSAGE_COLUMNS)
-    if spread_to:
-        stream = stream.repartition(int(spread_to), "msg_partition", "msg_offset")
-    return stream
+    return spread(reader.parquet(folder).select(*MESSAGE_COLUMNS), spread_to)
 
 
 def kafka_options(
@@ -81,7 +67,7 @@ def kafka_options(
     topic: str,
     starting_offsets: str = "latest",
     min_partitions: int | None = None,
-    **extra: str,
+    extra: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source; the default start skips the backlog.
 
@@ -89,7 +75,8 @@ def kafka_options(
     (see ``offsets.starting_offsets_json``). A restarted query ignores it and
     resumes from its checkpoint. ``min_partitions`` splits topic partitions
     into more tasks, so a topic with few partitions still decodes on every
-    core without a shuffle.
+    core without a shuffle. ``extra`` holds any other option of the source, such
+    as ``kafka.security.protocol`` or ``kafka.group.id``.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -99,7 +86,7 @@ def kafka_options(
     }
     if min_partitions:
         opts["minPartitions"] = str(int(min_partitions))
-    opts.update(extra)
+    opts.update(extra or {})
     return opts
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sessionkit import config
 from sessionkit.operators import activity, decode, lateness
 from sessionkit.plans import jobs
 
@@ -43,7 +44,8 @@ def test_range_filter_reaches_the_session_scan(spark):
 
 def test_heavy_users_shuffle_only_sketches(spark):
     plan = _plan(jobs.approx_heavy_users(spark, data_dir("sf0.01")))
-    assert "approx_top_k" in plan and "SinglePartition" in plan
+    assert "approx_top_k_combine" in plan and "SinglePartition" in plan
+    assert "hashpartitioning(merge_group" in plan
     events = decode.decode_messages(spark.read.parquet(jobs.table_path(data_dir("sf0.01"), "app_messages")))
     assert "partial_count" not in _plan(activity.approx_heavy_users(events)).split("Exchange")[0]
 
@@ -56,10 +58,25 @@ def test_lateness_broadcasts_one_row_per_range(spark):
     assert "BroadcastExchange" in plan
 
 
-def test_spread_adds_no_shuffle_when_splits_suffice(spark):
-    from sessionkit.sources.topic import spread
-
-    messages = spark.read.parquet(jobs.table_path(data_dir("sf0.01"), "app_messages"))
-    many = messages.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert _plan(spread(many)).count("Exchange") == _plan(many).count("Exchange")
-    assert "REPARTITION_BY_NUM" in _plan(spread(messages.coalesce(1)))
+def test_topic_is_shuffled_before_decoding_only_on_request(spark):
+    d = data_dir("sf0.01")
+    assert "Exchange" not in _plan(jobs.decode_messages(spark, d))
+    spark.conf.set(config.TOPIC_PARTITIONS, "3")
+    try:
+        assert "REPARTITION_BY_NUM" in _plan(jobs.decode_messages(spark, d))
+    finally:
+        spark.conf.unset(config.TOPIC_PARTITIONS)
+
+
+def test_repeated_payloads_take_one_scan_and_one_shuffle(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.duplicate_payloads(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_balance_check_decodes_the_topic_once(spark):
+    assert "parseJson(" not in _plan(jobs.rollup_balance_check(spark, data_dir("sf0.01")))

@@ -252,3 +252,20 @@ def test_jdbc_scan_splits_user_id_into_ranges(spark, monkeypatch):
     df = read_session_table_jdbc(spark, "jdbc:postgresql://db/app", "sessions", {}, num_partitions=16)
     assert calls[-1] == ("sessions", "user_id", 5, 901, 16)
     assert df.count() == 2
+
+
+def test_events_are_published_to_a_topic(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    sent = []
+
+    def fake_save(self, *args, **kwargs):
+        # stands in for the Kafka connector; no broker runs in the tests
+        sent.append(self._df)
+
+    monkeypatch.setattr(DataFrameWriter, "save", fake_save)
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, source: self)
+    d = data_dir("sf0.001")
+    jobs.publish_to_topic(spark, d, "broker:9092", "app_events", {"kafka.security.protocol": "SSL"})
+    assert sent[0].columns == ["key", "value"]
+    assert sent[0].count() == jobs.decode_messages(spark, d).count()

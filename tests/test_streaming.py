@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from sessionkit import config
 from sessionkit.schemas import MESSAGES
 from sessionkit.sinks.session_table import FileSessionTable
@@ -135,8 +137,10 @@ def test_kafka_start_positions_from_commits(spark):
 
     commits = spark.read.parquet(f"{data_dir('sf0.01')}/offset_commits.parquet")
     positions = offsets.current_positions(commits.where("group_id = 'sessionizer'"))
-    doc = json.loads(offsets.starting_offsets_json("app_events", positions))
-    assert set(doc) == {"app_events"} and len(doc["app_events"]) == positions.count()
+    known = {str(r["msg_partition"]): r["committed_offset"] for r in positions.collect()}
+    total = max(map(int, known)) + 3  # two partitions more than the group knows
+    doc = json.loads(offsets.starting_offsets_json("app_events", positions, total))
+    assert doc == {"app_events": {str(p): known.get(str(p), -1) for p in range(total)}}
 
 
 def test_kafka_resume_options_assign_committed_partitions(spark):
@@ -165,14 +169,26 @@ def test_stream_job_resumes_from_committed_positions(spark):
     commits = f"{data_dir('sf0.01')}/offset_commits.parquet"
     args = stream_job.parse_args([
         "--kafka-servers", "broker:9092", "--table-root", "t", "--checkpoint", "c",
-        "--resume-commits", commits, "--resume-group", "sessionizer",
+        "--resume-commits", commits, "--resume-group", "sessionizer", "--topic-partitions", "40",
     ])
     doc = json.loads(stream_job.starting_offsets(spark, args))
-    assert set(doc) == {"app_events"} and doc["app_events"]
+    assert set(doc) == {"app_events"} and len(doc["app_events"]) == 40
     plain = stream_job.parse_args(["--kafka-servers", "b", "--table-root", "t", "--checkpoint", "c"])
     assert stream_job.starting_offsets(spark, plain) == "latest"
 
 
+def test_stream_job_passes_source_options_on():
+    from sessionkit.plans import stream_job
+
+    given = ["--kafka-servers", "b", "--table-root", "t", "--checkpoint", "c"]
+    args = stream_job.parse_args([*given, "--kafka-option", "kafka.group.id=sessions"])
+    extra = dict(option.split("=", 1) for option in args.kafka_option)
+    assert topic.kafka_options("b", "app_events", extra=extra)["kafka.group.id"] == "sessions"
+    for wrong in (["--kafka-option", "novalue"], ["--resume-commits", "commits"]):
+        with pytest.raises(SystemExit):
+            stream_job.parse_args([*given, *wrong])
+
+
 def test_kafka_records_map_to_the_message_schema(spark):
     from sessionkit.operators import decode
     from sessionkit.schemas import MESSAGES

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from sessionkit.functions import payload
 from sessionkit.functions.time import bucket_start, hour_of, is_aligned, utc_date
+from sessionkit.operators import decode
+from sessionkit.operators.publish import encode_events
+from sessionkit.operators.sessions import sessionize
+
+from .helpers import event_json, messages_df
 
 
 def test_buckets_are_utc_whatever_the_session_zone(spark):
@@ -31,3 +36,14 @@ def test_buckets_are_utc_whatever_the_session_zone(spark):
     assert row["h"] == int(t.replace(minute=0, second=0, microsecond=0).timestamp() * 1_000_000)
     assert row["b"] == int(t.replace(minute=55, second=0, microsecond=0).timestamp() * 1_000_000)
     assert row["d"] == dt.date(2026, 3, 8) and row["a"]
+
+
+def test_session_ids_and_published_times_are_utc_in_any_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        events = decode.decode_messages(messages_df(spark, [event_json(7, "login", "2026-03-08T02:30:00.070", "phone")]))
+        assert [r["session_id"] for r in sessionize(events).collect()] == ["7_20260308023000"]
+        assert '"event_time_raw": "2026-03-08T02:30:00.070"' in encode_events(events).first()["value"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
