@@ -52,15 +52,17 @@ def fingerprint(data: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a long with the same bits) of every whole text."""
+    """doc_id, text_hash and fingerprint (a long with the same bits) of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             found = np.array([fingerprint(t.as_py() or b"", words) for t in texts], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), batch.column(1), pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, "doc_id long, fingerprint long")
+    read = docs.select(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]).alias("text_hash"), docs["text"])
+    return read.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def near_anchors(prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
@@ -153,9 +155,10 @@ def linked_fingerprints(distinct: DataFrame, bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
     """Every document's fingerprint and the smallest doc_id it is linked to, over any number of links.
 
-    Returns doc_id, fingerprint (long) and component_id. Texts without words
-    have fingerprint 0 and link like any other. A null doc_id never names a
-    component unless it has no other; rows that repeat stay apart as rows.
+    Returns doc_id, text_hash, fingerprint (long), root (one number for each
+    group) and component_id. Texts without words have fingerprint 0 and link like
+    any other. A null doc_id never names a component unless it has no other;
+    rows that repeat stay apart as rows.
     """
     printed = config.materialize(fingerprints(docs, words), "fingerprints")
     distinct = config.materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
@@ -166,8 +169,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
     )
     rooted = config.materialize(rooted, "rooted")
     least = rooted.groupBy(F.col("root").alias("least_root")).agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(least, F.col("root") == F.col("least_root")).select("member", "component_id")
-    return printed.join(named, F.col("fingerprint") == F.col("member")).select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(least, F.col("root") == F.col("least_root")).select("member", "root", "component_id")
+    return printed.join(named, F.col("fingerprint") == F.col("member")).select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id"
+    )
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,11 +182,21 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``near_duplicates``. An empty table gives no rows.
     """
     found = near_duplicates(common.read_table(spark, tables_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of each group, one with the smallest doc_id stays."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The documents without near-duplicates: of each group, one with the smallest doc_id stays.
+
+    Different texts under one doc_id, or under none, are documents of their own.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = near_duplicates(docs).groupBy("root").agg(F.min(row).alias("kept_row")).select("kept_row")
+    doc_id = docs["doc_id"].cast("long")
+    this = F.struct(
+        doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash")
+    )
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), this.alias("kept_row"))
+    return keyed.join(kept, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select("doc.*")

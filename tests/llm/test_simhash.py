@@ -85,3 +85,15 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 3, 5, 6, None]
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_or_none_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    given = [(None, 0), (None, 1), (None, 1), (5, 2), (5, 3), (4, 3)]
+    rows = [(doc_id, texts[n], "s") for doc_id, n in given]
+    docs = helpers.documents(spark, rows, extra=("root", "text_hash", "kept_row"))
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(None, texts[0]), (None, texts[1]), (5, texts[2]), (4, texts[3])], key=str
+    )
