@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config
-from ..operators import activity, balance, decode, lateness, offsets, rollup, sessions, stores, topic_health
+from ..operators import activity, balance, decode, lateness, offsets, rollup, sessions, stores, topic_health, visits
 from ..operators.publish import encode_events
 from ..schemas import EVENT_COLUMNS, EVENTS, QUARANTINE
 from ..sinks import files
@@ -176,6 +176,35 @@ def user_first_last_seen(spark: SparkSession, d: str) -> DataFrame:
     return activity.user_first_last_seen(_events(spark, d))
 
 
+# Visits and what users do in them
+
+
+def inactivity_sessions(spark: SparkSession, d: str) -> DataFrame:
+    """Visits per user over all devices, ended by half an hour without activity."""
+    return visits.inactivity_sessions(_events(spark, d))
+
+
+def action_transitions(spark: SparkSession, d: str) -> DataFrame:
+    """What users do next after each action within a visit, as counts and shares."""
+    return visits.action_transitions(_events(spark, d))
+
+
+def ad_click_attribution(spark: SparkSession, d: str) -> DataFrame:
+    """Each purchase with the user's latest ad click in the 24 hours before it."""
+    needed = _events(spark, d).where(F.col("action").isin(visits.CLICK_ACTION, config.PURCHASE_ACTION))
+    return visits.ad_click_attribution(config.materialize(needed, "clicks-and-purchases"))
+
+
+def purchase_funnel(spark: SparkSession, d: str) -> DataFrame:
+    """Per UTC day, users who viewed a product, then filled a cart, then bought."""
+    return visits.purchase_funnel(_events(spark, d))
+
+
+def user_retention(spark: SparkSession, d: str) -> DataFrame:
+    """Of the users first seen on a day, how many come back on each later day."""
+    return visits.user_retention(_events(spark, d))
+
+
 # Sessions computed from the topic
 
 

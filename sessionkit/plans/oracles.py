@@ -413,6 +413,68 @@ SELECT folded, device, events FROM (
 ) WHERE spellings >= 2
 """
 
+EVENTS_WITH_VISIT_SQL = f"""
+SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_time, msg_partition, msg_offset
+                            ROWS UNBOUNDED PRECEDING) AS visit
+FROM (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM ({VALID_EVENTS_SQL}) WINDOW w AS (PARTITION BY user_id ORDER BY event_time, msg_partition, msg_offset)
+)
+"""
+
+INACTIVITY_SESSIONS_SQL = f"""
+SELECT user_id, MIN(event_time) AS visit_start, MAX(event_time) AS visit_end, COUNT(*)::BIGINT AS events,
+       COUNT(DISTINCT device)::BIGINT AS devices, COALESCE(bool_or(action = 'login'), false) AS did_login,
+       COALESCE(bool_or(action = 'purchase'), false) AS did_purchase
+FROM ({EVENTS_WITH_VISIT_SQL}) GROUP BY user_id, visit
+"""
+
+ACTION_TRANSITIONS_SQL = f"""
+SELECT action, next_action, transitions, transitions / SUM(transitions) OVER (PARTITION BY action) AS share
+FROM (
+  SELECT action, next_action, COUNT(*)::BIGINT AS transitions FROM (
+    SELECT action, lead(action) OVER w AS next_action, lead(event_time) OVER w AS next_time
+    FROM ({EVENTS_WITH_VISIT_SQL})
+    WINDOW w AS (PARTITION BY user_id, visit ORDER BY event_time, msg_partition, msg_offset)
+  ) WHERE next_time IS NOT NULL GROUP BY ALL
+)
+"""
+
+AD_CLICK_ATTRIBUTION_SQL = f"""
+WITH e AS MATERIALIZED ({VALID_EVENTS_SQL}),
+purchases AS (SELECT row_number() OVER () AS n, * FROM e WHERE action = 'purchase')
+SELECT p.msg_partition, p.msg_offset, p.user_id, p.event_time AS purchase_time,
+       c.event_time AS click_time, c.device AS click_device
+FROM purchases p LEFT JOIN e c
+  ON c.user_id = p.user_id AND c.action = 'ad_click'
+ AND c.event_time BETWEEN p.event_time - INTERVAL 24 HOUR AND p.event_time
+QUALIFY row_number() OVER (PARTITION BY p.n ORDER BY c.event_time DESC, c.msg_partition DESC, c.msg_offset DESC) = 1
+"""
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH e AS MATERIALIZED (SELECT *, CAST(event_time AS DATE) AS day FROM ({VALID_EVENTS_SQL})),
+viewed AS (SELECT day, user_id, MIN(event_time) AS t FROM e WHERE action = 'view_product' GROUP BY ALL),
+carted AS (SELECT e.day, e.user_id, MIN(event_time) AS t FROM e JOIN viewed v
+           ON e.day = v.day AND e.user_id = v.user_id AND event_time >= t WHERE action = 'add_to_cart' GROUP BY ALL),
+bought AS (SELECT DISTINCT e.day, e.user_id FROM e JOIN carted c
+           ON e.day = c.day AND e.user_id = c.user_id AND event_time >= t WHERE action = 'purchase')
+SELECT day, viewers, carters, buyers, CASE WHEN viewers > 0 THEN buyers / viewers END AS conversion
+FROM (SELECT day, (SELECT COUNT(*) FROM viewed v WHERE v.day = d.day)::BIGINT AS viewers,
+             (SELECT COUNT(*) FROM carted c WHERE c.day = d.day)::BIGINT AS carters,
+             (SELECT COUNT(*) FROM bought b WHERE b.day = d.day)::BIGINT AS buyers
+      FROM (SELECT DISTINCT day FROM e) d)
+"""
+
+USER_RETENTION_SQL = f"""
+WITH e AS MATERIALIZED (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day FROM ({VALID_EVENTS_SQL})),
+cohorts AS (SELECT user_id, MIN(day) AS cohort_day FROM e GROUP BY ALL),
+sizes AS (SELECT cohort_day, COUNT(*)::BIGINT AS cohort_users FROM cohorts GROUP BY ALL)
+SELECT cohort_day, (day - cohort_day)::INTEGER AS day_offset, COUNT(*)::BIGINT AS users, cohort_users,
+       COUNT(*) / cohort_users AS share
+FROM e JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, cohort_users, day - cohort_day
+"""
+
 # Expected-result SQL per job name in ``jobs``.
 ORACLE_SQL = {
     "decode_messages": DECODED_EVENTS_SQL,
@@ -465,4 +527,9 @@ ORACLE_SQL = {
     "late_share_per_window": LATE_SHARE_PER_WINDOW_SQL,
     "export_actions_csv": EXPORTED_ACTIONS_SQL,
     "device_name_variants": DEVICE_NAME_VARIANTS_SQL,
+    "inactivity_sessions": INACTIVITY_SESSIONS_SQL,
+    "action_transitions": ACTION_TRANSITIONS_SQL,
+    "ad_click_attribution": AD_CLICK_ATTRIBUTION_SQL,
+    "purchase_funnel": PURCHASE_FUNNEL_SQL,
+    "user_retention": USER_RETENTION_SQL,
 }
