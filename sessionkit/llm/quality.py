@@ -2,9 +2,10 @@
 
 Lines are normalised and hashed, and the distinct documents that hold each are
 counted per host. A line in too many of them is boilerplate and is removed; a
-document with too few words left is rejected. Copies of one document count
-once, and a line that mostly comes from copies of one document isn't
-boilerplate: removing copies is the deduplicator's work.
+document with too few words left is rejected. Copies and near copies of one
+document count once: removing them is the deduplicator's work. Near copies meet
+where several min-hashes of their word shingles agree together, and are linked
+if a larger sample of the shingles confirms that most are the same.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from . import common
+from .components import components
 
 #: A line in this many distinct documents of one host is boilerplate.
 LINE_DOCUMENTS = 10
@@ -22,6 +24,12 @@ LEAST_WORDS = 20
 #: Words per window, and the percentage of words in repeated windows that a document may have.
 WINDOW = 8
 MOST_REPEATED = 30
+#: Shingles kept of each text (those with the least hashes), and the share that near copies have in common.
+SAMPLE = 64
+NEAR = 0.7
+#: Near copies meet in one of BANDS keys, each made of BAND_HASHES min-hashes.
+BANDS = 8
+BAND_HASHES = 4
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -47,8 +55,9 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row of numbers per document, from one pass over the whole texts.
 
     Columns: doc_id, text_hash, host, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, sketch (equal for copies and, mostly, near
-    copies) and lines (key and words of each line with a word).
+    n_dup_lines, n_repeat_words, sample (the least hashes of the text's
+    three-word shingles, ascending) and lines (key and words of each line with
+    a word).
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
@@ -76,9 +85,14 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
     starts = F.when(F.col("n_words") >= WINDOW, F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)))
+    # Past the last word there is null, which the hash skips, so short texts have shingles too.
+    shingles = F.transform(
+        "hashes",
+        lambda word, i: F.shiftright(F.xxhash64(word, F.get("hashes", i + 1), F.get("hashes", i + 2)), 32).cast("int"),
+    )
     windowed = hashed.withColumns(
         {
-            "sketch": F.array_min("hashes"),
+            "sample": F.slice(F.sort_array(F.array_distinct(shingles)), 1, SAMPLE),
             "windows": F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))),
         }
     )
@@ -103,15 +117,56 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
+def near_copies(measured: DataFrame) -> DataFrame:
+    """Texts with near copies: text_hash as ``node`` and one ``root`` for all that are linked.
+
+    Each text is compared with one other text of every band it shares, so the
+    work grows with the number of texts, however many are alike.
+    """
+    texts = measured.where("n_words > 0").groupBy("text_hash").agg(F.first("sample").alias("sample"))
+    texts = config.materialize(texts, "samples")
+
+    def least(number: int) -> Column:
+        return F.array_min(F.transform("sample", lambda shingle: F.xxhash64(shingle, F.lit(number))))
+
+    def band(number: int) -> Column:
+        return F.xxhash64(F.lit(number), *[least(number * BAND_HASHES + n) for n in range(BAND_HASHES)])
+
+    banded = config.materialize(
+        texts.select("text_hash", F.explode(F.array(*[band(n) for n in range(BANDS)])).alias("band")), "bands"
+    )
+    firsts = (
+        banded.groupBy(F.col("band").alias("first_band"))
+        .agg(F.min("text_hash").alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    met = (
+        banded.join(firsts, F.col("band") == F.col("first_band"))
+        .where("text_hash != first")
+        .select(F.col("text_hash").alias("a"), F.col("first").alias("b"))
+        .distinct()
+    )
+    one = texts.select(F.col("text_hash").alias("a"), F.col("sample").alias("sample_a"))
+    other = texts.select(F.col("text_hash").alias("b"), F.col("sample").alias("sample_b"))
+    # Of the least hashes of both texts together, the share that both have estimates their likeness.
+    union = F.slice(F.sort_array(F.array_union("sample_a", "sample_b")), 1, SAMPLE)
+    common_hashes = F.array_intersect(union, F.array_intersect("sample_a", "sample_b"))
+    alike = F.size(common_hashes) >= NEAR * F.size(union)
+    return components(met.join(one, "a").join(other, "b").where(alike).select("a", "b"))
+
+
 def boilerplate(measured: DataFrame, limit: int = LINE_DOCUMENTS) -> DataFrame:
     """Keys of the lines that ``limit`` distinct documents of a host share, one row each (frequent_key)."""
-    lines = measured.select("sketch", F.explode(F.array_distinct(F.col("lines.key"))).alias("key"))
-    copies = lines.groupBy("key", "sketch").agg(F.count("*").alias("copies"))
+    lines = measured.select("text_hash", F.explode("lines.key").alias("key")).distinct()
+    document = F.coalesce("root", "text_hash").alias("document")
     return (
-        copies.groupBy("key")
-        .agg(F.count("*").alias("documents"), F.max("copies").alias("most"), F.sum("copies").alias("all"))
-        .where((F.col("documents") >= limit) & (2 * F.col("most") < F.col("all")))
-        .select(F.col("key").alias("frequent_key"))
+        lines.join(near_copies(measured), F.col("text_hash") == F.col("node"), "left")
+        .select("key", document)
+        .distinct()
+        .groupBy(F.col("key").alias("frequent_key"))
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") >= limit)
+        .select("frequent_key")
     )
 
 

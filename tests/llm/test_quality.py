@@ -70,6 +70,37 @@ def test_boilerplate_goes_and_copies_stay(spark, tmp_path):
         assert r.text == expected and r.n_chars == len(expected)
 
 
+def test_documents_with_common_words_are_distinct(spark):
+    rng = random.Random(12)
+    vocabulary = [f"word{i}" for i in range(300)]
+
+    def prose(n):
+        return " ".join(rng.choices(vocabulary, k=n))
+
+    footer, seldom = prose(25), prose(25)
+    rows = [(i, f"{prose(600)}\n{footer}", "a") for i in range(12)]
+    rows += [(100 + i, f"{prose(600)}\n{seldom}", "a") for i in range(9)]
+    rows += [(200 + i, rows[0][1], "a") for i in range(40)]  # copies don't hide the footer
+    # Half of each short text is the same, which makes them no copies of each other.
+    notice = prose(30)
+    rows += [(300 + i, f"{prose(30)}\n{notice}", "a") for i in range(200)]
+    cleaned = {r.doc_id: r.text for r in quality.clean_documents(helpers.documents(spark, rows)).collect()}
+    for i, text, _ in rows:
+        assert cleaned[i] == (text if 100 <= i < 200 else text.split("\n")[0])
+
+
+def test_many_near_copies_count_once(spark):
+    rng = random.Random(13)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+    rows = []
+    for i in range(300):
+        edited = list(words)
+        edited[rng.randrange(60)] = f"new{i}"
+        rows.append((i, " ".join(edited[:60]) + "\n" + " ".join(edited[60:]), "a"))
+    cleaned = {r.doc_id: r.text for r in quality.clean_documents(helpers.documents(spark, rows)).collect()}
+    assert cleaned == {i: text for i, text, _ in rows}
+
+
 def test_empty_table(spark, tmp_path):
     folder = helpers.tables(spark, tmp_path, [])
     assert quality.rate_documents(spark, folder).count() == 0
