@@ -1,11 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is the set of its words, each weighing its length in characters, so
-that short function words count little. For each of the fingerprint's samples,
-every word draws from gamma distributions seeded by the word alone, and the
-word with the least value is the sample. Two texts agree in a sample with a
-probability equal to the generalised Jaccard similarity of their weighted
-words. Repeats of a word draw the same value, so they need no counting.
+Each word of a text weighs its count times its length in characters, so that
+short function words count little. For each of the fingerprint's samples, every
+word draws from gamma distributions seeded by the word alone, and the word with
+the least value is the sample. Two texts agree in a sample with a probability
+equal to the generalised Jaccard similarity of their weighted words.
 """
 
 from __future__ import annotations
@@ -41,14 +40,48 @@ def sample(word: Column, log_weight: Column, number: int) -> Column:
     return F.ln(c) - r * (F.floor(log_weight / r + b) - b + F.lit(1.0))
 
 
+def counted_words(texts: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Replaces each text column by its distinct words, each as its count, a space and the word.
+
+    Counts within the row, so words needn't move: equal words stand together
+    once sorted, and the next word's place tells how many there are.
+    """
+    words = texts.select(
+        *keys, *[F.sort_array(F.regexp_extract_all(name, F.lit(common.WORD), F.lit(0))).alias(name) for name in names]
+    )
+
+    def first_places(name: str) -> Column:
+        return F.array_compact(
+            F.transform(name, lambda word, i: F.when(~word.eqNullSafe(F.get(name, i - 1)), i))
+        )
+
+    def counts(name: str) -> Column:
+        places = F.col(f"{name}_places")
+        return F.zip_with(
+            places,
+            F.slice(places, 2, F.greatest(F.size(places), F.lit(1))),
+            lambda here, following: F.concat_ws(
+                " ", (F.coalesce(following, F.size(name)) - here).cast("string"), F.get(name, here)
+            ),
+        )
+
+    placed = words.withColumns({f"{name}_places": first_places(name) for name in names})
+    return placed.select(*keys, *[counts(name).alias(name) for name in names])
+
+
 def least_samples(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """Per text (column ``part``) the least value of each sample, as columns s0, s1 and so on.
+    """Per text (column ``part``, see ``counted_words``) the least value of each sample, as columns s0, s1 and so on.
 
     ``texts`` is partitioned by some of ``keys`` already if it is large, so that
     words needn't move. Texts without words give no row.
     """
-    words = texts.select(*keys, F.explode(F.array_distinct(F.regexp_extract_all("part", F.lit(common.WORD), F.lit(0)))).alias("word"))
-    drawn = words.select(*keys, F.xxhash64("word").alias("word"), F.ln(F.char_length("word")).alias("log_weight"))
+    words = texts.select(*keys, F.explode("part").alias("counted")).select(
+        *keys,
+        F.substring_index("counted", " ", 1).cast("double").alias("count"),
+        F.substring_index("counted", " ", -1).alias("word"),
+    )
+    weight = F.col("count") * F.char_length("word")
+    drawn = words.select(*keys, F.xxhash64("word").alias("word"), F.ln(weight).alias("log_weight"))
     values = [F.min(sample(F.col("word"), F.col("log_weight"), n)).alias(f"s{n}") for n in range(samples)]
     return drawn.groupBy(*keys).agg(*values)
 
@@ -105,8 +138,8 @@ def with_edits(docs: DataFrame, order: DataFrame) -> DataFrame:
     """Each text with its edit: the last quarter replaced by as much of the next document's beginning.
 
     ``docs`` has id, text_hash and text and no more, so that one shuffle of the
-    texts serves both joins. Returns these with kept (what stays of the text)
-    and edited, partitioned by the two keys.
+    texts serves both joins. Returns these with edited, partitioned by the two
+    keys.
     """
     heads = (
         docs.join(order, (F.col("id") == F.col("next_id")) & (F.col("text_hash") == F.col("next_hash")))
@@ -116,7 +149,7 @@ def with_edits(docs: DataFrame, order: DataFrame) -> DataFrame:
     )
     kept = F.expr("left(text, int(char_length(text) - char_length(text) div 4))")
     return docs.join(heads, (F.col("id") == F.col("before_id")) & (F.col("text_hash") == F.col("before_hash"))).select(
-        "id", "text_hash", "text", kept.alias("kept"), F.concat(kept, "head").alias("edited")
+        "id", "text_hash", "text", F.concat(kept, "head").alias("edited")
     )
 
 
@@ -139,16 +172,14 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["id", "text_hash"]
     order = config.materialize(ring(docs.select(*keys, F.char_length("text").alias("n_chars"))), "order")
     edits = with_edits(docs, order)
-    # What both texts begin with is sampled once, up to the last white space before the edit.
-    shared = F.regexp_extract("kept", r"(?s)\A(.*[\x20\x09-\x0D])", 1)
-    rest = F.char_length("shared") + 1
-    parts = edits.withColumn("shared", shared).select(
+    # Words that both texts have equally often are sampled once.
+    parts = counted_words(edits, keys, ["text", "edited"]).select(
         *keys,
         F.explode(
             F.array(
-                F.struct(F.lit(0).alias("which"), F.col("shared").alias("part")),
-                F.struct(F.lit(1).alias("which"), F.substring("text", rest, F.char_length("text")).alias("part")),
-                F.struct(F.lit(2).alias("which"), F.substring("edited", rest, F.char_length("edited")).alias("part")),
+                F.struct(F.lit(0).alias("which"), F.array_intersect("text", "edited").alias("part")),
+                F.struct(F.lit(1).alias("which"), F.array_except("text", "edited").alias("part")),
+                F.struct(F.lit(2).alias("which"), F.array_except("edited", "text").alias("part")),
             )
         ).alias("piece"),
     )

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 from sessionkit.llm import fingerprints
 
@@ -7,9 +8,10 @@ from . import helpers
 
 
 def weighted_jaccard(a, b):
-    """Of the sets of words, each weighing its length."""
-    a, b = ({w.decode() for w in t.encode().split()} for t in (a, b))
-    return sum(map(len, a & b)) / max(1, sum(map(len, a | b))) if a | b else 1.0
+    """Of the words, each weighing its count times its length."""
+    a, b = (Counter(w.decode() for w in t.encode().split()) for t in (a, b))
+    weigh = lambda words: sum(len(w) * n for w, n in words.items())
+    return weigh(a & b) / weigh(a | b) if a | b else 1.0
 
 
 def test_edits_and_likeness(spark, tmp_path):
@@ -34,5 +36,13 @@ def test_edits_and_likeness(spark, tmp_path):
     assert got[3].fingerprint == got[4].fingerprint and got[3].near_next == 1.0
 
 
+def test_repeated_words_count_as_often_as_they_occur(spark, tmp_path):
+    texts = ["much " * 90 + "rare " * 10, "rare " * 90 + "much " * 10, "much " * 90 + "seldom " * 10]
+    folder = helpers.tables(spark, tmp_path, [(i, t, "s") for i, t in enumerate(texts)])
+    got = {r.doc_id: r.near_next for r in fingerprints.fingerprint_documents(spark, folder).collect()}
+    for i, text in enumerate(texts):
+        assert abs(got[i] - weighted_jaccard(text, texts[(i + 1) % 3])) < 0.25
+
+
 def test_empty_table(spark, tmp_path):
     assert fingerprints.fingerprint_documents(spark, helpers.tables(spark, tmp_path, [])).count() == 0
