@@ -3,14 +3,16 @@
 The patterns catch assignments, access keys and long hex strings. The field
 tags tokens as beginning, inside or outside a secret, from their shape, the
 words around them and the kind of file, and Viterbi decoding picks the best
-tags. Only a token of 8 or more characters with both a letter and a digit may
-be part of a secret; every other token is outside by definition. It therefore
-cuts the chain, and each run of eligible tokens can be decoded on its own with
-the same result.
+tags. It looks at every token that is long, of mixed case or has letters and
+digits, and at any token after a keyword such as "password", up to the end of
+the value if one is assigned. The others are plain words and numbers with
+nothing about secrets before them; they are outside and cut the chain, so each
+run of eligible tokens can be decoded on its own with the same result.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import re
@@ -31,8 +33,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 _PART = r"[A-Za-z0-9+/_=~.-]"
-ELIGIBLE = re.compile(rf"(?<!{_PART})(?=[A-Za-z+/_=~.-]*+[0-9])(?=[0-9+/_=~.-]*+[A-Za-z]){_PART}{{8,}}")
+TOKEN = re.compile(rf"{_PART}+")
+#: Tokens to look at wherever they stand: with a letter and a digit, with a capital after a small letter, or long.
+SHAPED = re.compile(
+    rf"(?<!{_PART})(?=[0-9+/_=~.-]*+[A-Za-z])"
+    rf"(?:(?=[A-Za-z+/_=~.-]*+[0-9]){_PART}{{8,}}|(?={_PART}*?[a-z][A-Z]){_PART}{{8,}}|{_PART}{{16,}})"
+)
 KEYWORD = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|private|signature", re.I)
+#: A keyword and what is assigned to it, up to the closing quote or the end of the line.
+VALUE = re.compile(rf"(?:{KEYWORD.pattern})\w*[\"']?\x20*[:=]\x20*(?:\"[^\"\n]*|'[^'\n]*|[^\"'\n]*)", re.I)
+#: How far before a token the field looks.
+CONTEXT = 24
 COUNTED = re.compile(r"version|release|order|invoice|item|page|isbn|build|ref|model|chapter|room", re.I)
 CODE = re.compile(r"[{};=<>]")
 PREFIX = re.compile(r"[A-Za-z]{2,6}[_-]")
@@ -54,13 +65,18 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def features(text: str, start: int, end: int, code: bool, follows: bool) -> list[float]:
+def features(text: str, start: int, end: int, code: bool, follows: bool, assigned: bool) -> list[float]:
     """What the field sees of one eligible token."""
-    token, before, after = text[start:end], text[max(0, start - 24) : start], text[end : end + 1]
+    token, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 1]
     letters = sum(c.isalpha() for c in token)
     digits = sum(c.isdigit() for c in token)
     turns = sum(a.isdigit() != b.isdigit() for a, b in pairwise(token))
     size = len(token)
+    cases = sum(a.islower() != b.islower() for a, b in pairwise(token) if a.isalpha() and b.isalpha())
+    plain = digits == 0 and cases <= 1
+    # Names made of words have a capital a word; random letters have far more.
+    jumbled = digits == 0 and cases >= 4 and 10 * sum(c.isupper() for c in token) >= 3 * size
+    keyword = bool(KEYWORD.search(before))
     return [
         1.0,
         size >= 12,
@@ -78,32 +94,70 @@ def features(text: str, start: int, end: int, code: bool, follows: bool) -> list
         token.count("-") >= 2,
         "/" in token,
         bool(PREFIX.match(token)),
-        bool(KEYWORD.search(before)),
+        keyword,
         bool(COUNTED.search(before)),
         before.rstrip(" \"'")[-1:] in ("=", ":"),
         "@" in (before[-1:], after),
         "://" in before or before.endswith(("/", ".")),
         code,
         follows,
+        digits == 0,
+        letters == 0,
+        plain,
+        plain and keyword,
+        plain and assigned,
+        assigned,
+        size < 8,
+        cases >= 4,
+        jumbled,
+        bool(KEYWORD.search(token)),
     ]
 
 
+def assigned_values(text: str) -> list[tuple[int, int]]:
+    """Where values assigned to keywords stand, with the keywords."""
+    return [m.span() for m in VALUE.finditer(text)] if "=" in text or ":" in text else []
+
+
+def eligible_tokens(text: str) -> list[tuple[int, int]]:
+    """Every token that the field looks at, in order."""
+    found = {m.span() for m in SHAPED.finditer(text)}
+    areas = [(m.end(), m.end() + CONTEXT) for m in KEYWORD.finditer(text)] + assigned_values(text)
+    done = 0
+    for start, end in sorted(areas):
+        at = max(start, done)
+        while (m := TOKEN.search(text, at)) and m.start() < end:
+            # The rest of a word that a keyword begins is no token of its own.
+            if m.start() == 0 or not TOKEN.match(text[m.start() - 1]):
+                if not KEYWORD.fullmatch(m[0]):
+                    found.add(m.span())
+            at = m.end()
+        done = max(done, at)
+    return sorted(found)
+
+
 def eligible_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of eligible tokens with nothing but white space between them."""
     run: list[tuple[int, int]] = []
-    for m in ELIGIBLE.finditer(text):
-        if run and text[run[-1][1] : m.start()].strip():
+    for start, end in eligible_tokens(text):
+        if run and text[run[-1][1] : start].strip():
             yield run
             run = []
-        run.append(m.span())
+        run.append((start, end))
     if run:
         yield run
 
 
-def run_features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
+def run_features(text: str, run: list[tuple[int, int]], values: list[tuple[int, int]]) -> np.ndarray:
+    """One row for each token of the run; ``values`` are the text's assigned values."""
     near = text[max(0, run[0][0] - 2000) : run[0][0] + 2000]
     code = 50 * len(CODE.findall(near)) > len(near)
-    return np.array([features(text, s, e, code, n > 0) for n, (s, e) in enumerate(run)], float)
+    rows = []
+    for n, (start, end) in enumerate(run):
+        before = bisect.bisect_right(values, (start, len(text))) - 1
+        assigned = before >= 0 and start < values[before][1]
+        rows.append(features(text, start, end, code, n > 0, assigned))
+    return np.array(rows, float)
 
 
 def viterbi(scores: np.ndarray, moves: np.ndarray) -> list[int]:
@@ -140,7 +194,15 @@ def made_up_line(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
         size += len(text)
 
     add(words())
-    if rng.random() < 0.5:
+    if rng.random() < 0.1:
+        # A passphrase of plain words ends with its quote or line.
+        mark = rng.choice(['"', "'", "\n"])
+        add(rng.choice(["password", "passphrase", "secret", "pwd"]) + rng.choice([": ", " = ", "="]) + mark.strip())
+        for n in range(rng.randint(1, 6)):
+            add(" " * (n > 0))
+            add(pick(lower, 3, 9), True)
+        add(mark)
+    elif rng.random() < 0.5:
         key = rng.choice(["password", "client_secret", "auth token", "api key", "Bearer", "private key", pick(lower, 3, 8)])
         add(key + rng.choice([" ", "=", ": ", ' = "', "='"]))
         kinds = [
@@ -149,12 +211,14 @@ def made_up_line(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
             lambda: pick(lower, 2, 4) + rng.choice("_-") + pick(mixed, 16, 40),
             lambda: pick(upper + digits, 16, 24),
             lambda: pick(mixed + "+/", 20, 60) + "=",
+            lambda: pick(lower + upper, 16, 40),
         ]
         make = rng.choice(kinds)
         for n in range(rng.choice([1, 1, 1, 2, 3])):
             add("\n" * (n > 0))
             add(make(), True)
     else:
+        add(rng.choice(["", "", "the key ", "a secret ", "reset the password ", "token ", "authors "]))
         add(rng.choice(["", "version ", "order ", "page ", "https://", "ref: ", "see "]))
         add(
             rng.choice(
@@ -165,6 +229,9 @@ def made_up_line(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
                     lambda: f"{pick(lower, 4, 9)}-{pick(digits, 1, 2)}.{pick(digits, 1, 2)}.{pick(digits, 1, 2)}",
                     lambda: f"{pick(lower, 3, 8)}.example.org/{pick(lower, 3, 9)}/{pick(digits, 1, 6)}",
                     lambda: pick(upper, 2, 3) + "-" + pick(digits, 5, 9),
+                    lambda: pick(lower, 3, 8) + "".join(pick(lower, 3, 8).title() for _ in range(rng.randint(1, 3))),
+                    lambda: "-".join(pick(lower, 3, 9) for _ in range(rng.randint(2, 4))),
+                    lambda: pick(lower, 12, 22),
                 ]
             )()
         )
@@ -182,10 +249,11 @@ def fit(lines: int = TRAINING_LINES, steps: int = STEPS, seed: int = 11) -> tupl
     runs = []
     for _ in range(lines):
         text, secrets = made_up_line(rng)
+        values = assigned_values(text)
         for run in eligible_runs(text):
             inside = [any(s < e2 and s2 < e for s2, e2 in secrets) for s, e in run]
             tags = [OUTSIDE if not now else INSIDE if n and inside[n - 1] else BEGIN for n, now in enumerate(inside)]
-            runs.append((run_features(text, run), tags))
+            runs.append((run_features(text, run, values), tags))
     longest, count = max(len(t) for _, t in runs), len(runs)
     x = np.zeros((count, longest, runs[0][0].shape[1]))
     gold, there = np.zeros((count, longest, 3)), np.zeros((count, longest), bool)
@@ -230,8 +298,9 @@ def fit(lines: int = TRAINING_LINES, steps: int = STEPS, seed: int = 11) -> tupl
 def field_spans(text: str, weights: np.ndarray, moves: np.ndarray) -> list[tuple[int, int]]:
     """Spans of the secrets that the field finds."""
     spans: list[tuple[int, int]] = []
+    values = assigned_values(text)
     for run in eligible_runs(text):
-        for (start, end), tag in zip(run, viterbi(run_features(text, run) @ weights, moves), strict=True):
+        for (start, end), tag in zip(run, viterbi(run_features(text, run, values) @ weights, moves), strict=True):
             if tag == BEGIN:
                 spans.append((start, end))
             elif tag == INSIDE:
