@@ -4,8 +4,9 @@ A streaming parser turns a page into lines, one per block element, leaving out
 elements that never hold the article. Each line's ratio of text to tags is
 smoothed with its neighbours' by a Gaussian, and two clusters of ratios are
 told apart by the threshold halfway between their means. The lines above it
-show which region of the page is the content; all of that region is returned,
-so that short paragraphs and headings in it are kept.
+show whether the page's article and main elements are its content; if so, all
+of them are returned whole, so that short paragraphs, headings and shorter
+articles are kept.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def _is_apart(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, region) per line; a region is an article or main element, 0 the rest."""
+    """Collects (text, tags, region) per line; a region is an outermost article or main element, 0 the rest."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -76,7 +77,7 @@ class PageLines(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.lines.append((text, self._tags, self._regions[-1][1] if self._regions else 0))
+            self.lines.append((text, self._tags, self._regions[0][1] if self._regions else 0))
             self._tags = 0
         self._text = []
 
@@ -150,7 +151,7 @@ def split_level(values: np.ndarray) -> float:
 
 
 def main_text(html: str) -> str:
-    """The article of a page: its blocks in page order, one per line; empty if there is none."""
+    """The articles of a page: their blocks in page order, one per line; empty if there is none."""
     page = PageLines()
     last = html.rfind("<")
     if last > html.rfind(">") and re.match(r"[A-Za-z/!?]", html[last + 1 :]):
@@ -164,13 +165,13 @@ def main_text(html: str) -> str:
     ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, _ in page.lines]))
     content = ratios >= split_level(ratios)
     regions = np.array([region for _, _, region in page.lines])
-    weight = np.bincount(regions, weights=sizes * content)
     # Text outside every article and main element counts only where no such element has content.
-    best = int(weight[1:].argmax()) + 1 if len(weight) > 1 and weight[1:].any() else 0
-    chosen = np.flatnonzero(regions == best)
-    if best == 0:
-        inside = np.flatnonzero(content & (regions == 0))
-        chosen = chosen[(chosen >= inside[0]) & (chosen <= inside[-1])]
+    if (content & (regions > 0)).any():
+        chosen = np.flatnonzero(regions > 0)
+    else:
+        inside = np.flatnonzero(content)
+        chosen = np.arange(inside[0], inside[-1] + 1)
+        chosen = chosen[regions[chosen] == 0]
     return "\n".join(page.lines[i][0] for i in chosen)
 
 

@@ -41,6 +41,15 @@ def test_comments_nested_in_an_article():
     assert html_text.main_text(page(body)) == "Story text.\nEnd."
 
 
+def test_heading_outside_the_article_and_several_articles():
+    long = ("A sentence of the story that goes on for a while, as stories do. " * 4).strip()
+    headed = f"<main><h1>Title</h1><p>Lead</p><article><p>{long}</p><p>End.</p></article></main>"
+    assert html_text.main_text(page(headed)) == f"Title\nLead\n{long}\nEnd."
+    parts = f"<article><h2>One</h2><p>{long}</p></article><article><h2>Two</h2><p>{long} {long}</p></article>"
+    for body in (parts, f"<main>{parts}</main>"):
+        assert html_text.main_text(page(body)) == f"One\n{long}\nTwo\n{long} {long}"
+
+
 def test_threshold_separates_two_clusters():
     assert 3 < html_text.split_level(np.array([1.0, 2, 3, 50, 60])) < 50
     assert html_text.smoothed(np.full(5, 7.0)).tolist() == [7.0] * 5
