@@ -29,12 +29,17 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What the generators propose: long groups of digits, spelt-out addresses, bank accounts.
+_NUMBER = r"(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{2,3}[\x20.-][0-9]{4}"
+#: What the generators propose: long groups of digits, spelt-out addresses, bank accounts, and each
+#: well-formed number by itself, also where others stand beside it.
 CANDIDATES = (
     r"[0-9(](?:[\x20().-]{0,2}[0-9]){6,}+",
     r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]++",
     r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+",
+    rf"(?<![0-9]){_NUMBER}(?![0-9])",
 )
+#: What the trees take each generator's candidates for.
+CANDIDATE_KINDS = (0, 1, 2, 0)
 CONTEXT = 24
 TRAINING_LINES = 2000
 ROUNDS = 25
@@ -97,7 +102,7 @@ def features(kind: int, match: Column, before: Column) -> list[Column]:
         n.cast("double"),
         F.char_length(match).cast("double"),
         F.char_length(F.regexp_replace(match, r"[^\x20().-]", "")).cast("double"),
-        F.rlike(match, F.lit(r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{2,3}[\x20.-][0-9]{4}$")).cast("double"),
+        F.rlike(match, F.lit(f"^{_NUMBER}$")).cast("double"),
         F.rlike(before, F.lit(_ABOUT_PEOPLE)).cast("double"),
         F.rlike(before, F.lit(_ABOUT_THINGS)).cast("double"),
         F.rlike(match, F.lit(r"\.[a-z]{2,6}$")).cast("double"),
@@ -118,7 +123,7 @@ def made_up_candidates(lines: int, seed: int) -> list[tuple[int, str, str, int]]
         personal = rng.random() < 0.5
         kind = rng.choice([0, 0, 0, 1, 2])
         if kind == 0:
-            shapes = ["999-999-9999", "(999) 999-9999", "999.999.9999", "999-99-9999"] if personal else [
+            shapes = ["999-999-9999", "(999) 999-9999", "999.999.9999", "999-99-9999", "+9 (999) 999-9999"] if personal else [
                 "99999999", "9999-99-99 99", "9999999999999", "9.99.999.99", "999 999 999 999 999"]
             match = number(rng.choice(shapes))
         elif kind == 1:
@@ -200,7 +205,9 @@ def find(docs: DataFrame) -> DataFrame:
     """Personal data in every whole text: doc_id, base and more, arrays of (start, kind, end).
 
     ``base`` holds the pattern matches, kinds numbered as in KINDS; ``more`` the
-    selected candidates that touch none of them, as kind 4. A null or empty
+    selected candidates that touch none of them, as kind 4; of those that
+    overlap, a well-formed number goes before a long group of digits, then the
+    best score counts. A null or empty
     text has neither.
     """
     trees, threshold = fit(docs.sparkSession)
@@ -214,18 +221,28 @@ def find(docs: DataFrame) -> DataFrame:
         kept = F.filter(f"found_{kind}", lambda s: is_valid(kind, s["match"]))
         return F.coalesce(F.transform(kept, lambda s: _span(s, number)), none)
 
-    def selected(number: int) -> Column:
-        def good(s: Column) -> Column:
+    def scored(number: int) -> Column:
+        def rated(s: Column) -> Column:
             start = F.greatest(s["start"] - CONTEXT, F.lit(0))
             before = F.substring(F.col("text"), start + 1, s["start"] - start)
-            free = ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-            return free & (score(trees, features(number, s["match"], before)) >= threshold)
+            value = score(trees, features(CANDIDATE_KINDS[number], s["match"], before))
+            return F.struct(F.lit(number == 0).alias("loose"), (-value).alias("rank"), s["start"].alias("start"), s["end"].alias("end"))
 
-        return F.coalesce(F.transform(F.filter(f"candidates_{number}", good), lambda s: _span(s, len(KINDS))), none)
+        free = F.filter(f"candidates_{number}", lambda s: ~F.exists("base", lambda b: _overlap(b, s)))
+        empty = F.array().cast("array<struct<loose:boolean,rank:double,start:int,end:int>>")
+        return F.coalesce(F.filter(F.transform(free, rated), lambda s: s["rank"] <= -threshold), empty)
+
+    def add_free(kept: Column, s: Column) -> Column:
+        taken = F.exists(kept, lambda k: _overlap(k, s))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(_span(s, len(KINDS)))))
 
     based = found.withColumn("base", F.array_sort(F.concat(*[valid(n, k) for n, k in enumerate(KINDS)])))
-    more = F.array_distinct(F.concat(*[selected(n) for n in range(len(CANDIDATES))]))
-    return based.select("doc_id", "base", more.alias("more"))
+    ranked = based.withColumn("ranked", F.sort_array(F.concat(*[scored(n) for n in range(len(CANDIDATES))])))
+    return ranked.select("doc_id", "base", F.aggregate("ranked", none, add_free).alias("more"))
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
 def _span(s: Column, kind: int) -> Column:

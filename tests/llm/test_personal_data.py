@@ -49,6 +49,13 @@ def test_patterns_equal_the_stated_rules(spark, tmp_path):
     assert got[1].spans == "" and got[len(texts) + 98].spans == "other:5:19" and got[len(texts) + 99].spans == ""
 
 
+def test_neighbouring_numbers_are_found_one_by_one(spark):
+    texts = ["call +1 (826) 555-4081 190.137.223.204", "phone 555-123-4567 555-987-6543"]
+    docs = helpers.documents(spark, [(i, t, "s") for i, t in enumerate(texts)])
+    found = {r.doc_id: sorted((s.start, s.end) for s in r.more) for r in personal_data.find(docs).collect()}
+    assert found == {0: [(5, 22)], 1: [(6, 18), (19, 31)]}
+
+
 def test_trees_on_held_out_candidates(spark):
     trees, threshold = personal_data.fit(spark)
     rows = spark.createDataFrame(personal_data.made_up_candidates(1000, 77), "kind int, match string, before string, personal int")
