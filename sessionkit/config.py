@@ -57,15 +57,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def writer_id(spark: SparkSession) -> str:
-    """The streaming query that runs the current batch, or ``direct`` outside of one.
+def query_id(spark: SparkSession) -> str | None:
+    """The streaming query that runs the current batch, or None outside of one.
 
     A query keeps its id for as long as it keeps its checkpoint.
     """
-    try:
-        return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    except Exception:
-        return "direct"
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def topic_partitions(spark: SparkSession) -> int | None:

@@ -1,86 +1,132 @@
 """Keyed upsert of sessions into the session table.
 
-Two stores take the same calls: ``upsert(rows, batch_id)`` and ``read()``.
+Two stores take the same calls: ``upsert(rows, batch_id)`` and ``read()``. In
+both, the last write of a session wins, whoever made it, and a streaming batch
+that is repeated after a failure keeps its place: if it was written before, it
+changes nothing.
 
 ``JdbcSessionTable`` is the production store, a database table keyed on
 (user_id, device, session_start, session_end). Executors write each batch to a
 staging table in parallel; one set-based statement then merges staging into
 the target, so no row passes through Spark's driver. The merge replaces
-values and never adds them, so a replayed batch leaves the table unchanged.
+values and never adds them.
 
 ``FileSessionTable`` keeps the table as Parquet for runs without a database:
-a base table plus a log of upserted batches, one folder per batch id,
-merged by key when read. A write costs its batch, a replay rewrites its own
-folder, and a read costs one shuffle on the key; a periodic job can write
-the read result as the next base.
+each write is a folder of its own, and a log says which writes are finished and
+in which order they count. Reads merge them by key.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config
-from ..operators.stores import merge_sessions
 from ..schemas import SESSION_COLUMNS, SESSIONS
 from ..sources.tables import read_session_table
+from .commit_log import CommitLog, new_name, read_if_there
+
+#: Rows as a write holds them: a session, or with ``deleted`` only its key.
+WRITTEN = T.StructType([*SESSIONS.fields, T.StructField("deleted", T.BooleanType())])
+STORED = T.StructType([*WRITTEN.fields, T.StructField("write", T.StringType())])
+#: What the log calls the rows that were there before the first write, and where erased rows went.
+BASE, NOWHERE = "base", ""
+
 
 class FileSessionTable:
-    """Session table as a base table plus a log of upserted batches, merged on read.
-
-    ``base`` is the table before the first upsert (any Parquet path, may be
-    read-only) or None for an empty table. Each upsert writes only its own
-    rows, to ``root/writer=<query>/batch=<id>``, replacing any earlier attempt
-    of that batch, so a replayed batch changes nothing and a write costs the
-    batch, not the table. A query on a new checkpoint counts its batches from 0
-    again but is another writer. A read keeps, per session key, the row of the
-    latest batch of the writer that began last, plus every base row whose key
-    no batch wrote.
+    """Session table as a base table plus the writes since, merged on read.
+
+    ``base`` is the table before the first write (any Parquet path, only read)
+    or None for an empty table. A write puts its rows under
+    ``root/rows/write=<name>`` and then records that name under ``root/log``.
+    Readers take recorded writes only, so they see all of a write or nothing. Per
+    session key the last recorded write counts, and a deleted session stays
+    away until a later write brings it back. A write costs its own rows; a read
+    costs one shuffle on the key, and lists every write since the last
+    ``compact``.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.log = CommitLog(spark, f"{self.root}/log")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.parquet(self.root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        began = log.groupBy(F.col("writer").alias("began_writer")).agg(F.min("written_at").alias("began"))
-        turn = F.struct("began", "writer", F.col("batch").cast("long").alias("batch"))
-        return log.join(began, F.col("writer") == F.col("began_writer")).select(*SESSION_COLUMNS, turn.alias("turn"))
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/rows/write={name}"
 
     def _base(self) -> DataFrame:
         if self.base:
             return read_session_table(self.spark, self.base)
         return self.spark.createDataFrame([], schema=SESSIONS)
 
+    def _current(self) -> tuple[dict[str, int], bool]:
+        """Folders that hold the table's rows, with their writes' places in the order; and whether the base counts."""
+        writes = self.log.writes()
+        moved = {old: new for w in writes for old, new in w.replaced.items()}
+        places = {}
+        for place, write in enumerate(writes):
+            name = write.name
+            while name in moved:
+                name = moved[name]
+            if name != NOWHERE:
+                places[name] = place
+        return places, BASE not in moved
+
     def read(self) -> DataFrame:
-        """The table as of the latest upserted batch."""
-        log = self._log()
-        if log is None:
-            return self._base()
+        """The table as of the last finished write."""
+        places, with_base = self._current()
+        base = self._base() if with_base else None
+        if not places:
+            return base if base is not None else self.spark.createDataFrame([], schema=SESSIONS)
         key = list(config.SESSION_KEY)
-        values = [c for c in SESSION_COLUMNS if c not in key]
+        values = [c for c in WRITTEN.names if c not in key]
+        rows = self.spark.read.schema(STORED).option("basePath", f"{self.root}/rows").parquet(
+            *[self._folder(name) for name in places]
+        )
+        order = self.spark.createDataFrame(list(places.items()), "write string, place int")
         latest = (
-            log.groupBy(*key)
-            .agg(F.max_by(F.struct(*values), "turn").alias("_row"))
-            .select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+            rows.join(order, "write")
+            .groupBy(*key)
+            .agg(F.max_by(F.struct(*values), "place").alias("row"))
+            .select(*key, *[F.col(f"row.{c}").alias(c) for c in values])
         )
-        return merge_sessions(self._base(), latest).select(*SESSION_COLUMNS)
+        there = latest.where(~F.col("deleted")).select(*SESSION_COLUMNS)
+        if base is None:
+            return there
+        return base.join(latest.select(*key), key, "left_anti").select(*SESSION_COLUMNS).unionByName(there)
+
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, writer: str | None = None, deleted: DataFrame | None = None
+    ) -> None:
+        """Insert or replace sessions and delete those whose keys ``deleted`` holds, as one write.
+
+        ``rows`` and ``deleted`` together must hold a key once. A streaming
+        query is known by its id, and any other caller that may repeat a write
+        gives its own ``writer`` name: a batch that this writer has finished
+        before is left as it is. Other calls are each a write of their own. A
+        write without rows leaves no trace.
+        """
+        writer = writer or config.query_id(self.spark)
+        if writer and any((w.writer, w.batch) == (writer, batch_id) for w in self.log.writes()):
+            return
+        written = rows.select(*SESSION_COLUMNS, F.lit(False).alias("deleted"))
+        if deleted is not None:
+            gone = deleted.select(*config.SESSION_KEY, F.lit(True).alias("deleted"))
+            written = written.unionByName(gone, allowMissingColumns=True)
+        name = new_name()
+        written.write.parquet(self._folder(name))
+        if not self.spark.read.schema(WRITTEN).parquet(self._folder(name)).isEmpty():
+            self.log.add(name, writer, batch_id)
 
     def compact(self, base: str, root: str) -> FileSessionTable:
-        """Write the merged table as a new base and return a table with an empty log there.
+        """Write the merged table as a new base and return a table without writes there.
 
         Run between stream restarts (or point the stream at the returned
-        table's log), so reads stop paying for an ever longer log. The base is
+        table's root), so reads stop paying for ever more writes. The base is
         range-partitioned on ``user_id`` and sorted by key, so its files hold
         disjoint user ranges: later scans split into ranges of one column and
         skip files by their statistics on user filters.
@@ -95,17 +141,50 @@ class FileSessionTable:
         )
         return FileSessionTable(self.spark, root, base=base)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Log the rows of ``batch_id``; a batch without rows writes nothing."""
-        rows = rows.persist()
-        try:
-            if rows.isEmpty():
-                return
-            path = f"{self.root}/writer={config.writer_id(rows.sparkSession)}/batch={int(batch_id)}"
-            stamped = rows.select(*SESSION_COLUMNS, F.lit(time.time_ns()).alias("written_at"))
-            stamped.write.mode("overwrite").parquet(path)
-        finally:
-            rows.unpersist()
+    def own_base(self) -> None:
+        """Copy the base into the table as its first write, and stop reading the original."""
+        if not self.base or not self._current()[1]:
+            return
+        name = new_name()
+        self._base().withColumn("deleted", F.lit(False)).write.parquet(self._folder(name))
+        self.log.add(name, replaced={BASE: name}, first=True)
+
+    def erase_users(self, users: Iterable[int]) -> int:
+        """Remove every trace of these users from the table's files; returns how many sessions it held.
+
+        Only writes that hold rows of theirs are rewritten, each keeping its
+        place in the order. The rewritten ones count together from one record
+        on; then their old files are replaced by a row of nulls that nothing
+        reads. Replaced sessions, delete marks and the remains of failed writes
+        go as well. A run that was stopped can be repeated. The base isn't the
+        table's own and can't be rewritten: call ``own_base`` first.
+        """
+        places, with_base = self._current()
+        if self.base and with_base:
+            raise ValueError("the table still reads its base; call own_base() first")
+        theirs = self.spark.createDataFrame([(int(u),) for u in set(users)], "user_id int")
+        written = read_if_there(self.spark, STORED, f"{self.root}/rows")
+        if written is None:
+            return 0
+        removed = self.read().join(theirs, "user_id", "left_semi").count()
+        marked = written.join(theirs.withColumn("theirs", F.lit(1)), "user_id", "left")
+        counts = marked.groupBy("write").agg(F.count("theirs").alias("theirs"), F.count(F.lit(1)).alias("rows"))
+        held = {r["write"]: r["rows"] > r["theirs"] for r in counts.where("theirs > 0").collect()}
+        if not held:
+            return removed
+        erasure = new_name()
+        moved = {name: f"{erasure}-{name}" if others else NOWHERE for name, others in held.items() if name in places}
+        if moved:
+            kept = written.where(F.col("write").isin(list(moved))).join(theirs, "user_id", "left_anti")
+            renamed = kept.withColumn("write", F.concat(F.lit(f"{erasure}-"), "write"))
+            renamed.hint("rebalance", "write").write.partitionBy("write").mode("append").parquet(f"{self.root}/rows")
+            self.log.add(erasure, replaced={**moved, erasure: NOWHERE})
+        empty = self.spark.createDataFrame([(name,) for name in held], "write string")
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in WRITTEN.fields]
+        empty.select(*columns, "write").write.partitionBy("write").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(f"{self.root}/rows")
+        return removed
 
 
 def merge_statement(target: str, staging: str) -> str:

@@ -174,7 +174,7 @@ def ingest_batch_writer(events_path: str, quarantine_path: str, writer: str | No
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_messages(batch).persist()
         try:
-            name = f"writer={writer or config.writer_id(batch.sparkSession)}/batch={batch_id:012d}"
+            name = f"writer={writer or config.query_id(batch.sparkSession) or 'direct'}/batch={batch_id:012d}"
             valid_events(classified).write.mode(
                 "overwrite"
             ).parquet(f"{events_path}/{name}")
