@@ -94,15 +94,25 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def labelled_passages(docs: DataFrame, passages: int = PASSAGES) -> DataFrame:
     """At most ``passages`` different passages (text, lang) of each language, drawn evenly from all documents.
 
-    Whole texts are cut into passages, and those with the least hashes are taken,
-    so reruns agree and a repeated passage counts once.
+    Whole texts are cut into passages. Of a language with many, only a share by
+    hash is looked at, four times what is needed, so that hardly any text is
+    shuffled; of those, the passages with the least hashes are taken. Reruns
+    agree, and a repeated passage counts once.
     """
+    labelled = docs.where(F.col("lang").isNotNull())
+    sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"))
+    share = F.lit(4.0 * passages * PASSAGE_CHARS) / F.greatest("chars", F.lit(1))
     # A passage ends with a word, unless the word is too long for one.
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)(\S.{{0,{PASSAGE_CHARS - 1}}}(?!\S)|\S{{{PASSAGE_CHARS}}})"), F.lit(1))
-    pieces = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(cut).alias("text"))
-    lettered = pieces.where(F.col("text").rlike(r"\p{L}")).distinct()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    return lettered.withColumn("place", F.row_number().over(order)).where(F.col("place") <= passages).drop("place")
+    pieces = labelled.select("lang", F.explode(cut).alias("text")).withColumn("hash", F.xxhash64("text"))
+    # One row per language, as many as the model has classes, so that passages are dropped before any shuffle.
+    shares = F.broadcast(sizes.select("lang", share.alias("share")))
+    looked_at = pieces.join(shares, "lang").where(
+        (F.col("hash") / F.lit(2.0**64) + F.lit(0.5) < F.col("share")) & F.col("text").rlike(r"\p{L}")
+    )
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    distinct = looked_at.select("lang", "text", "hash").distinct()
+    return distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= passages).select("text", "lang")
 
 
 def train(docs: DataFrame, passages: int = PASSAGES, seed: int = 5) -> LanguageModel | None:
