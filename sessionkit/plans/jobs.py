@@ -10,6 +10,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,20 @@ from ..operators import activity, balance, decode, lateness, offsets, rollup, se
 from ..operators.publish import encode_events
 from ..schemas import EVENT_COLUMNS, EVENTS, QUARANTINE
 from ..sinks import files
+from ..sinks.run_journal import RunJournal
 from ..sinks.session_table import FileSessionTable
 from ..sources import tables, topic
+from ..streaming import carts, clean_topic
 from ..streaming import sessions as streams
+from . import corrections
 
 # Default range of the range-limited jobs, in UTC.
 BACKFILL_FROM = "2026-03-02 00:00:00"
 BACKFILL_TO = "2026-03-03 00:00:00"
 RANGE_READ_FROM = "2026-03-01 00:00:00"
 RANGE_READ_TO = "2026-03-02 00:00:00"
+# Users that a privacy request names, unless the caller does.
+USERS_TO_ERASE = (4242,)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -305,10 +311,16 @@ def session_store_daily_summary(spark: SparkSession, d: str) -> DataFrame:
     return stores.session_store_daily_summary(_store(spark, d))
 
 
+def _session_table(spark: SparkSession, d: str, name: str) -> FileSessionTable:
+    """A session table of its own over the stored one."""
+    config.use_utc(spark)
+    return FileSessionTable(spark, config.fresh_path(spark, name), base=table_path(d, "session_store"))
+
+
 def _merged_store(spark: SparkSession, d: str, updates: DataFrame, name: str) -> DataFrame:
     """Merge ``updates`` into the stored table, write the result as the new table, read it back."""
-    table = FileSessionTable(spark, config.fresh_path(spark, name), base=table_path(d, "session_store"))
-    table.upsert(updates, 0)
+    table = _session_table(spark, d, name)
+    table.upsert(updates)
     return table.read()
 
 
@@ -336,6 +348,43 @@ def backfill_sessions_range(
     return _merged_store(spark, d, sessions.sessionize(in_range), "backfill-range")
 
 
+# Corrections of both stores
+
+
+def late_data_correction(spark: SparkSession, d: str, dataset: str) -> DataFrame:
+    """Bring the session table and the roll-up in ``dataset`` in line with the whole topic, rewriting only what changed."""
+    journal = RunJournal(spark, config.fresh_path(spark, "corrections"), corrections.WINDOWS)
+    table = _session_table(spark, d, "corrected-table")
+    corrections.correct_late_data(_computed_sessions(spark, d), table, dataset, journal)
+    return tables.read_rollup_dataset(spark, dataset)
+
+
+def erase_users(spark: SparkSession, d: str, dataset: str, users: Iterable[int] = USERS_TO_ERASE) -> DataFrame:
+    """Erase users from the session table and the roll-up in ``dataset``; print the rows removed, return the roll-up."""
+    table = _session_table(spark, d, "erased-table")
+    table.own_base()
+    for store, rows in corrections.erase_users(spark, table, dataset, users).items():
+        print(f"{store}: {rows} rows removed")
+    return tables.read_rollup_dataset(spark, dataset)
+
+
+def unify_devices(spark: SparkSession, d: str) -> DataFrame:
+    """The backfilled session table with one text per device, sessions merged accordingly."""
+    table = _session_table(spark, d, "unified-table")
+    table.upsert(_computed_sessions(spark, d))
+    corrections.unify_devices(table)
+    return table.read()
+
+
+def repair_rejected_events(spark: SparkSession, d: str) -> DataFrame:
+    """Publish rejected records with a repairable event time as text files; return them with their positions."""
+    out = config.fresh_path(spark, "repaired")
+    journal = RunJournal(spark, config.fresh_path(spark, "repairs"), corrections.REPAIRED)
+    return corrections.repair_rejected(
+        _messages(spark, d), journal, lambda messages, name: files.write_text_messages(messages, f"{out}/run={name}")
+    )
+
+
 # The roll-up
 
 
@@ -490,6 +539,24 @@ def stream_ingest_events(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema(EVENTS).parquet(events_out).select(*EVENT_COLUMNS)
 
 
+def stream_clean_topic(spark: SparkSession, d: str) -> DataFrame:
+    """Stream the topic into clean messages, each event once under its user's key, and a folder of rejects."""
+    clean, rejects = config.fresh_path(spark, "clean-topic"), config.fresh_path(spark, "dead-letters")
+    query = clean_topic.start_clean_topic(
+        _stream(spark, d),
+        lambda messages, name: messages.write.mode("overwrite").parquet(f"{clean}/batch={name}"),
+        lambda messages, name: messages.write.mode("overwrite").parquet(f"{rejects}/batch={name}"),
+        config.fresh_path(spark, "clean-checkpoint"),
+    )
+    query.awaitTermination()
+    return spark.read.schema("msg_key string, value string").parquet(clean)
+
+
+def stream_abandoned_carts(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts on users who filled a cart and bought nothing within the hour, as an append-only stream."""
+    return _run_stream_to_files(spark, carts.abandoned_carts(_stream(spark, d)), "abandoned-carts")
+
+
 def stream_sessions_into(spark: SparkSession, messages: DataFrame, table: FileSessionTable, checkpoint: str) -> None:
     """Run the streaming session job over what is available, upserting into ``table``."""
     query = streams.start_upsert(
@@ -500,14 +567,14 @@ def stream_sessions_into(spark: SparkSession, messages: DataFrame, table: FileSe
 
 def stream_sessions_to_store(spark: SparkSession, d: str) -> DataFrame:
     """Stream closed sessions from the topic into the session table; return the table."""
-    table = FileSessionTable(spark, config.fresh_path(spark, "session-table"), base=table_path(d, "session_store"))
+    table = _session_table(spark, d, "session-table")
     stream_sessions_into(spark, _stream(spark, d), table, config.fresh_path(spark, "sessions-checkpoint"))
     return table.read()
 
 
 def messages_to_rollup(spark: SparkSession, d: str) -> DataFrame:
     """Stream sessions into the table, then roll the whole table up into Parquet."""
-    table = FileSessionTable(spark, config.fresh_path(spark, "session-table"), base=table_path(d, "session_store"))
+    table = _session_table(spark, d, "session-table")
     stream_sessions_into(spark, _stream(spark, d), table, config.fresh_path(spark, "sessions-checkpoint"))
     return run_rollup_job(spark, table.read(), config.fresh_path(spark, "rollup"))
 

@@ -475,6 +475,68 @@ FROM e JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day)
 GROUP BY cohort_day, cohort_users, day - cohort_day
 """
 
+# What correcting late data does to the roll-up: windows of sessions that the
+# backfill would insert or update come from the merged table, others stay.
+LATE_DATA_CORRECTION_SQL = f"""
+WITH affected AS (
+  SELECT DISTINCT time_bucket(INTERVAL 30 MINUTE, session_start) AS window_start FROM ({BACKFILL_CHANGES_SQL})
+)
+SELECT * FROM ({STORED_ROLLUP_SQL}) WHERE window_start NOT IN (FROM affected)
+UNION ALL
+SELECT * FROM ({_user_rollup_of(BACKFILL_UPSERT_SQL, "exactly_one")}) WHERE window_start IN (FROM affected)
+"""
+
+ROLLUP_WITHOUT_ERASED_USERS_SQL = f"SELECT * FROM ({STORED_ROLLUP_SQL}) WHERE user_id <> 4242"
+
+UNIFIED_DEVICES_SQL = f"""
+WITH backfilled AS MATERIALIZED ({BACKFILL_UPSERT_SQL}),
+folded AS (
+  SELECT device, count(*) AS rows,
+         lower(regexp_replace(trim(regexp_replace(nfc_normalize(device), '\\s+', ' ', 'g')), '\\s+', ' ', 'g'))
+             AS folded
+  FROM backfilled GROUP BY device
+),
+named AS (
+  SELECT device, first_value(device) OVER (PARTITION BY folded ORDER BY rows DESC, encode(device)) AS common
+  FROM folded
+)
+SELECT user_id, min(session_id) AS session_id, session_start, session_end, common AS device,
+       min(session_duration) AS session_duration, bool_or(did_login) AS did_login,
+       bool_or(did_purchase) AS did_purchase, sum(total_actions)::BIGINT AS total_actions
+FROM backfilled JOIN named USING (device)
+GROUP BY user_id, common, session_start, session_end
+"""
+
+# Times that only their writing keeps from being accepted, cut to whole milliseconds.
+REPAIRED_EVENTS_SQL = rf"""
+SELECT msg_partition, msg_offset, user_id, action, event_time, device
+FROM (
+  SELECT * EXCLUDE (event_time), try_strptime(
+           replace(event_time_raw[1:19], ' ', 'T') || '.' || rpad(regexp_extract(event_time_raw, '\.([0-9]+)', 1), 3, '0')[1:3],
+           '%Y-%m-%dT%H:%M:%S.%g') AS event_time
+  FROM ({CLASSIFIED_MESSAGES_SQL})
+  WHERE reason = 'no_event_time' AND regexp_full_match(event_time_raw,
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,9}})?Z?')
+) WHERE event_time IS NOT NULL
+"""
+
+CLEAN_MESSAGE_EVENTS_SQL = f"""
+SELECT user_id::VARCHAR AS msg_key, user_id, action, event_time_raw, event_time, device
+FROM (SELECT DISTINCT ON (value) * FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NULL)
+"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, action, event_time FROM ({VALID_EVENTS_SQL})
+           WHERE action IN ('add_to_cart', 'purchase'))
+SELECT user_id, event_time AS cart_time, event_time + INTERVAL 60 MINUTE AS due_time
+FROM e AS cart
+WHERE action = 'add_to_cart'
+  AND event_time + INTERVAL 60 MINUTE <= (SELECT MAX(event_time) FROM ({VALID_EVENTS_SQL})) - INTERVAL 5 SECOND
+  AND NOT EXISTS (SELECT 1 FROM e WHERE e.user_id = cart.user_id
+                    AND e.event_time <= cart.event_time + INTERVAL 60 MINUTE
+                    AND (e.event_time > cart.event_time OR e.event_time = cart.event_time AND e.action = 'purchase'))
+"""
+
 # Expected-result SQL per job name in ``jobs``.
 ORACLE_SQL = {
     "decode_messages": DECODED_EVENTS_SQL,
@@ -532,4 +594,8 @@ ORACLE_SQL = {
     "ad_click_attribution": AD_CLICK_ATTRIBUTION_SQL,
     "purchase_funnel": PURCHASE_FUNNEL_SQL,
     "user_retention": USER_RETENTION_SQL,
+    "late_data_correction": LATE_DATA_CORRECTION_SQL,
+    "erase_users": ROLLUP_WITHOUT_ERASED_USERS_SQL,
+    "unify_devices": UNIFIED_DEVICES_SQL,
+    "stream_abandoned_carts": ABANDONED_CARTS_SQL,
 }

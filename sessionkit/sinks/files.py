@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import ROLLUP_COLUMNS
+from .. import config
+from ..schemas import ROLLUP, ROLLUP_COLUMNS
 
 # Replace modes for the partitioned roll-up: "all" replaces the whole data
 # set; "windows" replaces only the window_start partitions present in the
@@ -35,6 +39,34 @@ def write_rollup_dataset(rollup: DataFrame, path: str, replace: str = "all") ->
     )
 
 
+def erase_rollup_users(spark: SparkSession, path: str, users: Iterable[int]) -> int:
+    """Remove these users from a partitioned roll-up data set; returns how many rows it held.
+
+    Only windows that hold rows of theirs are rewritten, all other files stay.
+    A window that holds nobody else is left without rows. A stopped run can be repeated.
+    """
+    theirs = spark.createDataFrame([(int(u),) for u in set(users)], "user_id int")
+    rollup = spark.read.schema(ROLLUP).parquet(path)
+    marked = rollup.withColumn("folder", F.regexp_extract(F.input_file_name(), r"^(.*)/[^/]*$", 1)).join(
+        theirs.withColumn("theirs", F.lit(1)), "user_id", "left"
+    )
+    windows = (
+        marked.groupBy("window_start", "folder")
+        .agg(F.count("theirs").alias("theirs"), F.count(F.lit(1)).alias("rows"))
+        .where("theirs > 0")
+        .collect()
+    )
+    shared = [w["window_start"] for w in windows if w["rows"] > w["theirs"]]
+    if shared:
+        kept = rollup.where(F.col("window_start").isin(shared)).join(theirs, "user_id", "left_anti")
+        write_rollup_dataset(config.materialize(kept, "kept-rollup"), path, replace="windows")
+    nothing = spark.createDataFrame([], T.StructType([f for f in ROLLUP.fields if f.name != "window_start"]))
+    for window in windows:
+        if window["rows"] == window["theirs"]:
+            nothing.write.mode("overwrite").parquet(unquote(window["folder"]))
+    return sum(w["theirs"] for w in windows)
+
+
 # CSV options that keep every text exactly: no trimming, RFC 4180 quote
 # doubling, UTF-8, values spanning lines read back whole.
 CSV_OPTIONS = {
@@ -77,9 +109,17 @@ def write_text_messages(messages: DataFrame, path: str) -> None:
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
-    """Publish ``(msg_key, value)`` messages to a Kafka topic; ``options`` are passed to the connector."""
+    """Publish ``(msg_key, value)`` messages to a Kafka topic; ``options`` are passed to the connector.
+
+    Messages without a key column have none. A ``reason`` column travels as a header.
+    """
+    key = F.col("msg_key").cast("string") if "msg_key" in messages.columns else F.lit(None).cast("string")
+    columns = [key.alias("key"), F.col("value").cast("string").alias("value")]
+    if "reason" in messages.columns:
+        reason = F.struct(F.lit("reason").alias("key"), F.encode("reason", "UTF-8").alias("value"))
+        columns.append(F.array(reason).alias("headers"))
     (
-        messages.select(F.col("msg_key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+        messages.select(*columns)
         .write.format("kafka")
         .options(**{**(options or {}), "kafka.bootstrap.servers": servers, "topic": topic})
         .save()

@@ -13,7 +13,9 @@ from sessionkit.sources.tables import read_rollup_rows
 from .compare import assert_same_rows
 from .conftest import data_dir
 
-NEEDS_DATASET = {"rollup_overwrite_dynamic", "rollup_incremental_range", "rollup_range_read"}
+NEEDS_DATASET = {
+    "rollup_overwrite_dynamic", "rollup_incremental_range", "rollup_range_read", "late_data_correction", "erase_users",
+}
 
 
 def _partitioned_rollup(spark, d):
