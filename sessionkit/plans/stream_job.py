@@ -19,40 +19,67 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import offsets
-from ..sinks.session_table import FileSessionTable, JdbcSessionTable, driver_statement_runner, session_table_ddl
+from ..sinks.session_table import (
+    FileSessionTable,
+    JdbcSessionTable,
+    driver_statement_runner,
+    finished_writes_ddl,
+    session_table_ddl,
+)
 from ..sources import tables, topic
 from ..streaming import sessions as streams
 
 
-def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
-    """Command-line options of the job."""
-    p = argparse.ArgumentParser(prog="sessionkit.plans.stream_job", description=__doc__.splitlines()[0])
+def add_topic_arguments(p: argparse.ArgumentParser) -> None:
+    """Options that say where topic records come from."""
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--kafka-servers", help="Kafka bootstrap servers")
     src.add_argument("--topic-path", help="folder (or file) of Parquet topic records")
     p.add_argument("--topic", default="app_events", help="Kafka topic")
-    p.add_argument("--starting-offsets", default="latest", help="earliest, latest or per-partition JSON")
-    p.add_argument("--resume-commits", default=None,
-                   help="Parquet offset commits; a new query starts at --resume-group's committed positions")
-    p.add_argument("--topic-partitions", type=int, default=None,
-                   help="partitions of the topic; --resume-commits needs it")
-    p.add_argument("--resume-group", default="sessionizer", help="consumer group to resume")
-    p.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE",
+    p.add_argument("--min-partitions", type=int, default=None, help="Kafka minPartitions")
+    p.add_argument("--kafka-option", action="append", default=[], type=_option, metavar="NAME=VALUE",
                    help="any other option of the Kafka source, e.g. kafka.group.id=sessions; may be repeated")
+
+
+def _option(text: str) -> str:
+    if "=" not in text:
+        raise argparse.ArgumentTypeError("takes NAME=VALUE")
+    return text
+
+
+def kafka_extras(args: argparse.Namespace) -> dict[str, str]:
+    """The further Kafka options by name."""
+    return dict(option.split("=", 1) for option in args.kafka_option)
+
+
+def add_table_arguments(p: argparse.ArgumentParser) -> None:
+    """Options that say where the session table is."""
     dst = p.add_mutually_exclusive_group(required=True)
-    dst.add_argument("--table-root", help="folder of the Parquet session table log")
+    dst.add_argument("--table-root", help="folder of the Parquet session table")
     dst.add_argument("--jdbc-url", help="JDBC URL of the database holding the session table")
+    p.add_argument("--table-base", default=None, help="session table before the first run")
     p.add_argument("--jdbc-table", default="sessions")
     p.add_argument("--jdbc-user", default=None)
     p.add_argument("--jdbc-password", default=None)
-    p.add_argument("--jdbc-driver", default="org.postgresql.Driver")
-    p.add_argument("--min-partitions", type=int, default=None, help="Kafka minPartitions")
-    p.add_argument("--table-base", default=None, help="session table before the first run")
+    p.add_argument("--jdbc-driver", default="org.postgresql.Driver", help="class name of the JDBC driver")
+
+
+def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
+    """Command-line options of the job."""
+    p = argparse.ArgumentParser(prog="sessionkit.plans.stream_job", description=__doc__.splitlines()[0])
+    add_topic_arguments(p)
+    add_table_arguments(p)
+    p.add_argument("--starting-offsets", default="latest", help="earliest, latest or per-partition JSON")
+    p.add_argument("--resume-commits", default=None,
+                   help="Parquet offset commits; a new query starts at --resume-group's committed positions")
+    p.add_argument("--topic-partitions", type=int, default=None,
+                   help="partitions of the topic; --resume-commits needs it")
+    p.add_argument("--resume-group", default="sessionizer", help="consumer group to resume")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
     p.add_argument("--trigger", default=config.TRIGGER_INTERVAL, help="processing-time trigger interval")
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
@@ -63,11 +90,31 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     args = p.parse_args(argv)
     if args.resume_commits and not args.topic_partitions:
         p.error("--resume-commits needs --topic-partitions")
-    if any("=" not in option for option in args.kafka_option):
-        p.error("--kafka-option takes NAME=VALUE")
     return args
 
 
+def message_stream(spark: SparkSession, args: argparse.Namespace, starting: str) -> DataFrame:
+    """The records that the topic options name, as a stream."""
+    if args.kafka_servers:
+        options = topic.kafka_options(args.kafka_servers, args.topic, starting, args.min_partitions, kafka_extras(args))
+        return topic.read_kafka_stream(spark, options)
+    return topic.read_message_stream(spark, args.topic_path)
+
+
+def session_table(spark: SparkSession, args: argparse.Namespace, purpose: str) -> FileSessionTable | JdbcSessionTable:
+    """The session table that the table options name; ``purpose`` keeps staging tables of different jobs apart."""
+    if not args.jdbc_url:
+        return FileSessionTable(spark, args.table_root, base=args.table_base)
+    given = {"user": args.jdbc_user, "password": args.jdbc_password, "driver": args.jdbc_driver}
+    props = {name: value for name, value in given.items() if value}
+    runner = driver_statement_runner(spark, args.jdbc_url, props)
+    writes = f"{args.jdbc_table}_writes"
+    runner(session_table_ddl(args.jdbc_table))
+    runner(finished_writes_ddl(writes))
+    staging = f"{args.jdbc_table}_staging_{purpose}"
+    return JdbcSessionTable(args.jdbc_url, args.jdbc_table, props, runner, staging=staging, writes=writes)
+
+
 def starting_offsets(spark: SparkSession, args: argparse.Namespace) -> str:
     """Where a new query starts: the given offsets, or a group's committed positions."""
     if not args.resume_commits:
@@ -82,25 +129,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("session-stream").getOrCreate()
     config.use_utc(spark)
-    if args.kafka_servers:
-        messages = topic.read_kafka_stream(
-            spark,
-            topic.kafka_options(
-                args.kafka_servers, args.topic, starting_offsets(spark, args), args.min_partitions,
-                dict(option.split("=", 1) for option in args.kafka_option),
-            ),
-        )
-    else:
-        messages = topic.read_message_stream(spark, args.topic_path)
-    if args.jdbc_url:
-        props = {"driver": args.jdbc_driver}
-        props.update({k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password}.items() if v})
-        runner = driver_statement_runner(spark, args.jdbc_url, props)
-        runner(session_table_ddl(args.jdbc_table))
-        table = JdbcSessionTable(args.jdbc_url, args.jdbc_table, props, runner,
-                                 staging=f"{args.jdbc_table}_staging_stream")
-    else:
-        table = FileSessionTable(spark, args.table_root, base=args.table_base)
+    starting = starting_offsets(spark, args) if args.kafka_servers else ""
+    messages = message_stream(spark, args, starting)
+    table = session_table(spark, args, "stream")
     sessions = streams.session_stream(messages, args.watermark_seconds, args.session_minutes)
     query = streams.start_upsert(
         sessions, table.upsert, args.checkpoint, available_now=args.available_now, trigger_interval=args.trigger,

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from .. import config
 from ..schemas import SESSION_COLUMNS, SESSIONS
-from ..sources.tables import read_session_table
+from ..sources.tables import read_session_table, read_session_table_jdbc
 from .commit_log import CommitLog, new_name, read_if_there
 
 #: Rows as a write holds them: a session, or with ``deleted`` only its key.
@@ -201,17 +201,43 @@ def merge_statement(target: str, staging: str) -> str:
     )
 
 
-def postgres_upsert_statement(target: str, staging: str) -> str:
-    """PostgreSQL ``INSERT ... ON CONFLICT`` form of the same merge."""
+def postgres_upsert_statement(
+    target: str, staging: str, turn: tuple[str, str, int] | None = None, deletes: bool = False
+) -> str:
+    """PostgreSQL ``INSERT ... ON CONFLICT`` form of the same merge.
+
+    ``turn`` names a table of finished writes, a writer and its batch: the
+    statement then records the batch and does nothing if it was there already.
+    With ``deletes``, staged rows marked ``deleted`` are removed from the target.
+    """
     key = ", ".join(f'"{k}"' for k in config.SESSION_KEY)
     cols = ", ".join(f'"{c}"' for c in SESSION_COLUMNS)
     sets = ", ".join(f'"{c}" = EXCLUDED."{c}"' for c in SESSION_COLUMNS if c not in config.SESSION_KEY)
+    steps, tests = [], []
+    if turn:
+        writes, writer, batch = turn
+        steps.append(
+            f"turn AS (INSERT INTO {writes} (writer, batch) VALUES ('{writer}', {int(batch)}) "
+            "ON CONFLICT DO NOTHING RETURNING batch)"
+        )
+        tests.append("EXISTS (SELECT 1 FROM turn)")
+    if deletes:
+        same = " AND ".join(f't."{k}" = s."{k}"' for k in config.SESSION_KEY)
+        steps.append(f"gone AS (DELETE FROM {target} t USING {staging} s WHERE {' AND '.join([same, 's.deleted', *tests])})")
+        tests.append("NOT deleted")
     return (
-        f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {staging} "
-        f"ON CONFLICT ({key}) DO UPDATE SET {sets}"
+        (f"WITH {', '.join(steps)} " if steps else "")
+        + f"INSERT INTO {target} ({cols}) SELECT {cols} FROM {staging} "
+        + (f"WHERE {' AND '.join(tests)} " if tests else "")
+        + f"ON CONFLICT ({key}) DO UPDATE SET {sets}"
     )
 
 
+def finished_writes_ddl(writes: str) -> str:
+    """The table that tells which streaming batches a session table has taken."""
+    return f"CREATE TABLE IF NOT EXISTS {writes} (writer VARCHAR(64), batch BIGINT, PRIMARY KEY (writer, batch))"
+
+
 def session_table_ddl(target: str) -> str:
     """Target table with the session key as primary key."""
     key = ", ".join(f'"{k}"' for k in config.SESSION_KEY)
@@ -229,7 +255,10 @@ class JdbcSessionTable:
     ``run_statement`` executes one SQL statement in a transaction against the
     database (for example through the JDBC driver on Spark's driver, or a
     DB-API connection). ``staging`` must be private to one query, since
-    every batch replaces it.
+    every batch replaces it. ``writes`` names the table made by
+    ``finished_writes_ddl``; with it, a streaming batch that is repeated after a
+    failure doesn't undo what others have written since. Other dialects than
+    ``postgres`` take neither repeated batches nor deletions into account.
     """
 
     def __init__(
@@ -240,6 +269,7 @@ class JdbcSessionTable:
         run_statement: Callable[[str], None],
         staging: str | None = None,
         dialect: str = "postgres",
+        writes: str | None = None,
     ):
         self.url = url
         self.table = table
@@ -247,15 +277,29 @@ class JdbcSessionTable:
         self.run_statement = run_statement
         self.staging = staging or f"{table}_staging"
         self.dialect = dialect
+        self.writes = writes
 
-    def statement(self) -> str:
+    def statement(self, writer: str | None = None, batch_id: int | None = None, deletes: bool = False) -> str:
         """The merge of staging into the target, in this database's dialect."""
         if self.dialect == "postgres":
-            return postgres_upsert_statement(self.table, self.staging)
+            turn = (self.writes, writer, batch_id) if self.writes and writer else None
+            return postgres_upsert_statement(self.table, self.staging, turn, deletes)
+        if deletes:
+            raise ValueError(f"deletions are not supported on {self.dialect}")
         return merge_statement(self.table, self.staging)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Stage the batch in parallel, then merge it with one statement; empty batches do nothing."""
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, writer: str | None = None, deleted: DataFrame | None = None
+    ) -> None:
+        """Stage the rows in parallel, then merge them with one statement; empty batches do nothing.
+
+        The arguments are those of ``FileSessionTable.upsert``.
+        """
+        writer = writer or config.query_id(rows.sparkSession)
+        rows = rows.select(*SESSION_COLUMNS)
+        if deleted is not None:
+            gone = deleted.select(*config.SESSION_KEY, F.lit(True).alias("deleted"))
+            rows = rows.withColumn("deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True)
         rows = rows.persist()
         try:
             if rows.isEmpty():
@@ -264,19 +308,17 @@ class JdbcSessionTable:
             props.setdefault(
                 "createTableColumnTypes", "session_id VARCHAR(64), device VARCHAR(256), session_duration VARCHAR(32)"
             )
-            rows.select(*SESSION_COLUMNS).write.jdbc(self.url, self.staging, mode="overwrite", properties=props)
-            self.run_statement(self.statement())
+            rows.write.jdbc(self.url, self.staging, mode="overwrite", properties=props)
+            self.run_statement(self.statement(writer, batch_id, deleted is not None))
         finally:
             rows.unpersist()
 
-    def read(self, spark: SparkSession, num_partitions: int = 64) -> DataFrame:
+    def read(self, spark: SparkSession | None = None, num_partitions: int = 64) -> DataFrame:
         """The table, read as ``num_partitions`` ranges of ``user_id``."""
-        from ..sources.tables import read_session_table_jdbc
-
+        spark = spark or SparkSession.active()
         return read_session_table_jdbc(spark, self.url, self.table, self.properties, num_partitions=num_partitions)
 
 
-
 def driver_statement_runner(spark: SparkSession, url: str, properties: dict) -> Callable[[str], None]:
     """Run one statement in a transaction through the JDBC driver loaded in Spark's JVM.
 

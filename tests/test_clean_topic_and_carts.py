@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from sessionkit import config
-from sessionkit.plans import jobs, oracles
+from sessionkit.plans import clean_topic_job, jobs, oracles
 from sessionkit.schemas import MESSAGES
 from sessionkit.sources import topic
 from sessionkit.streaming import carts, clean_topic
@@ -130,3 +130,30 @@ def test_each_cart_alert_comes_once_after_its_wait(spark):
     assert alerts(at(9, "search", "13:00:05.000")) == [(1, "12:00"), (3, "12:00")]
     assert alerts(at(1, buy, "13:00:01.000")) == [(1, "12:00"), (3, "12:00")]
     assert alerts(at(9, "search", "20:00:00.000")) == [(1, "12:00"), (3, "12:00"), (5, "12:30")]
+
+
+def test_clean_topic_job_from_the_command_line(spark):
+    source = Topic(spark)
+    source.add([at(7, "search", "11:59:59.000"), "junk"], 0)
+    clean, rejects, checkpoint = (config.fresh_path(spark, name) for name in ("clean", "rejects", "checkpoint"))
+    given = ["--topic-path", source.path, "--clean-to", clean, "--rejects-to", rejects, "--checkpoint", checkpoint]
+    for _ in range(2):
+        assert clean_topic_job.main([*given, "--available-now"]) == 0
+        assert [r["msg_key"] for r in spark.read.parquet(clean).collect()] == ["7"]
+        assert [(r["value"], r["reason"]) for r in spark.read.parquet(rejects).collect()] == [("junk", "malformed")]
+
+
+def test_rejects_travel_to_a_topic_with_their_reason(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    sent = []
+    # Stands in for the Kafka connector; no broker runs in the tests.
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: sent.append(self._df))
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, source: self)
+    args = clean_topic_job.parse_args(
+        ["--kafka-servers", "b:9092", "--clean-to", "clean", "--rejects-to", "rejects", "--checkpoint", "c"]
+    )
+    publish = clean_topic_job.publisher(args, args.rejects_to)
+    publish(spark.createDataFrame([(0, 1, "junk", "malformed")], "msg_partition int, msg_offset long, value string, reason string"), "b")
+    row = sent[0].first()
+    assert (row["key"], row["value"], row["headers"]) == (None, "junk", [("reason", b"malformed")])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionkit import config
 from sessionkit.operators import decode, rollup
-from sessionkit.plans import corrections, jobs, oracles
+from sessionkit.plans import correction_job, corrections, jobs, oracles
 from sessionkit.sinks import files
 from sessionkit.sinks.run_journal import RunJournal
 from sessionkit.sinks.session_table import FileSessionTable
@@ -152,3 +152,20 @@ def test_repaired_messages_are_the_repairable_records(spark, scale):
     events = decode.decode_messages(again).select("msg_partition", "msg_offset", "user_id", "action", "event_time", "device")
     assert normalized(events.collect()) == normalized(duck_rows(d, oracles.REPAIRED_EVENTS_SQL)[1])
     assert repaired.join(events, ["msg_partition", "msg_offset", "event_time"]).count() == repaired.count() > 0
+
+
+def test_correction_job_from_the_command_line(spark):
+    d = data_dir("sf0.001")
+    dataset, root, journal = (config.fresh_path(spark, name) for name in ("rollup", "table", "journal"))
+    files.write_rollup_dataset(jobs._rollup_store(spark, d), dataset)
+    code = correction_job.main([
+        "--topic-path", jobs.table_path(d, "app_messages"), "--table-root", root,
+        "--table-base", jobs.table_path(d, "session_store"), "--output", dataset, "--journal", journal,
+    ])
+    assert code == 0
+    found = tables.read_rollup_dataset(spark, dataset).collect()
+    assert normalized(found) == normalized(duck_rows(d, oracles.LATE_DATA_CORRECTION_SQL)[1])
+    args = correction_job.parse_args(
+        ["--kafka-servers", "b", "--jdbc-url", "jdbc:x", "--jdbc-driver", "a.Driver", "--output", "o", "--journal", "j"]
+    )
+    assert (args.topic, args.jdbc_driver) == ("app_events", "a.Driver")

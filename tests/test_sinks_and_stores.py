@@ -232,6 +232,25 @@ def test_jdbc_upsert_stages_then_merges_once(spark, monkeypatch):
     assert statements == [postgres_upsert_statement("sessions", "sessions_staging")]
 
 
+def test_database_records_streaming_batches_with_their_merge(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from sessionkit.sinks.session_table import JdbcSessionTable
+
+    staged, statements = [], []
+    # Stands in for the database write; no database runs in the tests.
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *args, **kwargs: staged.append(self._df.collect()))
+    sink = JdbcSessionTable("jdbc:postgresql://db/app", "sessions", {}, statements.append, writes="sessions_writes")
+    rows = sessions_df(spark, [_session(1, "2025-07-24 12:00:00", "phone", 2)])
+    sink.upsert(rows, 5, writer="query")
+    sink.upsert(rows, deleted=sessions_df(spark, [_session(2, "2025-07-24 12:00:00", "phone", 2)]))
+    once, deleting = statements
+    assert "INSERT INTO sessions_writes (writer, batch) VALUES ('query', 5) ON CONFLICT DO NOTHING" in once
+    assert "FROM sessions_staging WHERE EXISTS (SELECT 1 FROM turn) ON CONFLICT" in once and "DELETE" not in once
+    assert "DELETE FROM sessions t USING sessions_staging s WHERE" in deleting and "WHERE NOT deleted ON CONFLICT" in deleting
+    assert "turn" not in deleting and sorted(r["deleted"] for r in staged[1]) == [False, True]
+
+
 def test_jdbc_scan_splits_user_id_into_ranges(spark, monkeypatch):
     from pyspark.sql.readwriter import DataFrameReader
 
