@@ -24,7 +24,7 @@ from ..sinks import files
 from ..sinks.run_journal import RunJournal
 from ..sinks.session_table import FileSessionTable
 from ..sources import tables, topic
-from ..streaming import carts, clean_topic
+from ..streaming import carts, clean_topic, corrected
 from ..streaming import sessions as streams
 from . import corrections
 
@@ -552,6 +552,22 @@ def stream_clean_topic(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema("msg_key string, value string").parquet(clean)
 
 
+def stream_corrected_sessions_into(
+    spark: SparkSession, messages: DataFrame, table: FileSessionTable, history: str, checkpoint: str
+) -> DataFrame:
+    """Run the correctable session stream over what is available; return each session's latest revision."""
+    sessions_given = corrected.corrected_sessions(messages)
+    corrected.start_corrected_sessions(sessions_given, table.upsert, history, checkpoint).awaitTermination()
+    return corrected.latest_revisions(spark.read.schema(sessions_given.schema).parquet(history))
+
+
+def stream_sessions_corrected(spark: SparkSession, d: str) -> DataFrame:
+    """Stream sessions that late events correct for an hour into the session table; return their latest revisions."""
+    table = _session_table(spark, d, "session-table")
+    history, checkpoint = config.fresh_path(spark, "revisions"), config.fresh_path(spark, "corrected-checkpoint")
+    return stream_corrected_sessions_into(spark, _stream(spark, d), table, history, checkpoint)
+
+
 def stream_abandoned_carts(spark: SparkSession, d: str) -> DataFrame:
     """Alerts on users who filled a cart and bought nothing within the hour, as an append-only stream."""
     return _run_stream_to_files(spark, carts.abandoned_carts(_stream(spark, d)), "abandoned-carts")

@@ -537,6 +537,14 @@ WHERE action = 'add_to_cart'
                     AND (e.event_time > cart.event_time OR e.event_time = cart.event_time AND e.action = 'purchase'))
 """
 
+# Events count until an hour after their session's end; the clock is the lesser of event and arrival time.
+CORRECTED_SESSIONS_SQL = f"""
+SELECT * FROM ({_sessions_of(f"""
+  SELECT * FROM ({VALID_EVENTS_SQL})
+  WHERE msg_timestamp < time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 65 MINUTE""")})
+WHERE session_end <= (SELECT max(least(event_time, msg_timestamp)) FROM ({VALID_EVENTS_SQL})) - INTERVAL 5 SECOND
+"""
+
 # Expected-result SQL per job name in ``jobs``.
 ORACLE_SQL = {
     "decode_messages": DECODED_EVENTS_SQL,
