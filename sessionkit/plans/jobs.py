@@ -9,8 +9,10 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,10 @@ from .. import config
 from ..operators import activity, balance, decode, lateness, offsets, rollup, sessions, stores, topic_health, visits
 from ..operators.publish import encode_events
 from ..schemas import EVENT_COLUMNS, EVENTS, QUARANTINE
-from ..sinks import files
+from ..sinks import archive, files
 from ..sinks.run_journal import RunJournal
 from ..sinks.session_table import FileSessionTable
+from ..sinks.user_sketches import UserSketches
 from ..sources import tables, topic
 from ..streaming import carts, clean_topic, corrected
 from ..streaming import sessions as streams
@@ -35,6 +38,9 @@ RANGE_READ_FROM = "2026-03-01 00:00:00"
 RANGE_READ_TO = "2026-03-02 00:00:00"
 # Users that a privacy request names, unless the caller does.
 USERS_TO_ERASE = (4242,)
+# Every range of whole days of a week, in UTC.
+WEEK = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in range(2, 10)]
+DAY_RANGES = list(combinations(WEEK, 2))
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -172,6 +178,15 @@ def approx_heavy_users(spark: SparkSession, d: str) -> DataFrame:
     return activity.approx_heavy_users(_events(spark, d))
 
 
+def active_users_any_range(
+    spark: SparkSession, d: str, ranges: Sequence[tuple[dt.datetime, dt.datetime]] = DAY_RANGES
+) -> DataFrame:
+    """Events and distinct users of any time ranges, answered from stored half-hour summaries."""
+    sketches = UserSketches(spark, config.fresh_path(spark, "user-sketches"))
+    sketches.load(_messages(spark, d))
+    return sketches.active_users(ranges)
+
+
 def device_share_per_window(spark: SparkSession, d: str) -> DataFrame:
     """Each device text's share of all events per 30-minute window."""
     return activity.device_share_per_window(_events(spark, d))
@@ -376,6 +391,15 @@ def unify_devices(spark: SparkSession, d: str) -> DataFrame:
     return table.read()
 
 
+def archive_sessions(spark: SparkSession, d: str, first: str = "2026-03-03", second: str = "2026-03-04") -> DataFrame:
+    """The archive after two runs, with a backfill between them that brought archived days back."""
+    table, path = _session_table(spark, d, "session-table"), config.fresh_path(spark, "session-archive")
+    archive.archive_sessions(spark, table, path, first)
+    table.upsert(_computed_sessions(spark, d))
+    archive.archive_sessions(spark, table, path, second)
+    return archive.read_archive(spark, path)
+
+
 def repair_rejected_events(spark: SparkSession, d: str) -> DataFrame:
     """Publish rejected records with a repairable event time as text files; return them with their positions."""
     out = config.fresh_path(spark, "repaired")

@@ -545,6 +545,18 @@ SELECT * FROM ({_sessions_of(f"""
 WHERE session_end <= (SELECT max(least(event_time, msg_timestamp)) FROM ({VALID_EVENTS_SQL})) - INTERVAL 5 SECOND
 """
 
+ARCHIVED_SESSIONS_SQL = f"""
+SELECT session_start::DATE AS day, * FROM ({BACKFILL_UPSERT_SQL}) WHERE session_start < TIMESTAMP '2026-03-04'
+"""
+
+ACTIVE_USERS_PER_RANGE_SQL = f"""
+WITH midnights AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-02', TIMESTAMP '2026-03-09', INTERVAL 1 DAY)) AS at)
+SELECT a.at AS range_start, b.at AS range_end, count(user_id) AS events, count(DISTINCT user_id) AS users
+FROM midnights a JOIN midnights b ON a.at < b.at
+LEFT JOIN ({VALID_EVENTS_SQL}) e ON e.event_time >= a.at AND e.event_time < b.at
+GROUP BY ALL
+"""
+
 # Expected-result SQL per job name in ``jobs``.
 ORACLE_SQL = {
     "decode_messages": DECODED_EVENTS_SQL,
@@ -605,5 +617,6 @@ ORACLE_SQL = {
     "late_data_correction": LATE_DATA_CORRECTION_SQL,
     "erase_users": ROLLUP_WITHOUT_ERASED_USERS_SQL,
     "unify_devices": UNIFIED_DEVICES_SQL,
+    "archive_sessions": ARCHIVED_SESSIONS_SQL,
     "stream_abandoned_carts": ABANDONED_CARTS_SQL,
 }
