@@ -42,6 +42,8 @@ SHAPED = re.compile(
 KEYWORD = re.compile(r"pass|pwd|secret|token|key|auth|bearer|credential|private|signature", re.I)
 #: A keyword and what is assigned to it, up to the closing quote or the end of the line.
 VALUE = re.compile(rf"(?:{KEYWORD.pattern})\w*[\"']?\x20*[:=]\x20*(?:\"[^\"\n]*|'[^'\n]*|[^\"'\n]*)", re.I)
+#: What tells the value of a keyword, just before it.
+TOLD = re.compile(rf"(?:{KEYWORD.pattern})\w*[\"']?\s*(?:\sis|\swas|:|=)\s*[\"']?$", re.I)
 #: How far before a token the field looks.
 CONTEXT = 24
 COUNTED = re.compile(r"version|release|order|invoice|item|page|isbn|build|ref|model|chapter|room", re.I)
@@ -65,7 +67,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def features(text: str, start: int, end: int, code: bool, follows: bool, assigned: bool) -> list[float]:
+def features(
+    text: str, start: int, end: int, code: bool, follows: bool, assigned: bool, quoted: bool
+) -> list[float]:
     """What the field sees of one eligible token."""
     token, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 1]
     letters = sum(c.isalpha() for c in token)
@@ -77,6 +81,7 @@ def features(text: str, start: int, end: int, code: bool, follows: bool, assigne
     # Names made of words have a capital a word; random letters have far more.
     jumbled = digits == 0 and cases >= 4 and 10 * sum(c.isupper() for c in token) >= 3 * size
     keyword = bool(KEYWORD.search(before))
+    told = keyword and bool(TOLD.search(before))
     return [
         1.0,
         size >= 12,
@@ -111,6 +116,10 @@ def features(text: str, start: int, end: int, code: bool, follows: bool, assigne
         cases >= 4,
         jumbled,
         bool(KEYWORD.search(token)),
+        told,
+        told and digits > 0 and letters > 0,
+        quoted,
+        quoted and plain,
     ]
 
 
@@ -156,7 +165,8 @@ def run_features(text: str, run: list[tuple[int, int]], values: list[tuple[int,
     for n, (start, end) in enumerate(run):
         before = bisect.bisect_right(values, (start, len(text))) - 1
         assigned = before >= 0 and start < values[before][1]
-        rows.append(features(text, start, end, code, n > 0, assigned))
+        quoted = assigned and text[values[before][1] : values[before][1] + 1] in ("'", '"')
+        rows.append(features(text, start, end, code, n > 0, assigned, quoted))
     return np.array(rows, float)
 
 
@@ -200,8 +210,18 @@ def made_up_line(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
         add(rng.choice(["password", "passphrase", "secret", "pwd"]) + rng.choice([": ", " = ", "="]) + mark.strip())
         for n in range(rng.randint(1, 6)):
             add(" " * (n > 0))
-            add(pick(lower, 3, 9), True)
+            add(pick(lower, 3, 9) if rng.random() < 0.8 else pick("0123456789abcdef", 8, 20), True)
         add(mark)
+    elif rng.random() < 0.2:
+        # People choose short passwords, and write about passwords without giving them away.
+        add(rng.choice(["my password", "the password", "password", "pwd", "secret", "passwd", "login token"]))
+        harmless = rng.random() < 0.5
+        add(rng.choice([" is ", " was "] if harmless else [" is ", " was ", ": ", " = ", "="]))
+        short = pick(lower, 3, 8) + pick(digits, 1, 4) + rng.choice(["", "", pick(lower, 1, 3)])
+        if not harmless:
+            add(rng.choice([short, short.title(), pick(mixed, 6, 12) + pick(digits, 1, 1)]), True)
+        else:
+            add(rng.choice([pick(lower, 2, 11), pick(lower, 2, 9) + ".", pick(digits, 1, 2), pick(lower, 3, 9).title()]))
     elif rng.random() < 0.5:
         key = rng.choice(["password", "client_secret", "auth token", "api key", "Bearer", "private key", pick(lower, 3, 8)])
         add(key + rng.choice([" ", "=", ": ", ' = "', "='"]))
@@ -311,14 +331,15 @@ def field_spans(text: str, weights: np.ndarray, moves: np.ndarray) -> list[tuple
 def scanner() -> Callable[[str], tuple[list[tuple[int, int, int]], list[tuple[int, int]]]]:
     """A function from a text to its pattern spans and the field's further spans.
 
-    A span of the field that touches a pattern's adds nothing and is left out.
+    A span of the field inside a pattern's adds nothing and is left out. One that
+    reaches further stays whole: the pattern then found only a part of the secret.
     """
     weights, moves = fit()
 
     def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
         base = base_spans(text)
         found = field_spans(text, weights, moves)
-        return base, [(s, e) for s, e in found if not any(s < e2 and s2 < e for s2, _, e2 in base)]
+        return base, [(s, e) for s, e in found if not any(s2 <= s and e <= e2 for s2, _, e2 in base)]
 
     return scan
 
