@@ -2,10 +2,12 @@
 
 Lines are normalised and hashed, and the distinct documents that hold each are
 counted per host. A line in too many of them is boilerplate and is removed; a
-document with too few words left is rejected. Copies and near copies of one
-document count once: removing them is the deduplicator's work. Near copies meet
-where several min-hashes of their word shingles agree together, and are linked
-if a larger sample of the shingles confirms that most are the same.
+document with too few words left is rejected.
+
+Copies must not make their own text boilerplate: removing them is the
+deduplicator's work. Exact copies count once. Near copies are told from pages
+that merely share a long notice by what stands beside the shared lines: in a near
+copy that, too, is mostly found in other texts, while a page has words of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 
 from .. import config
 from . import common
-from .components import components
 
 #: A line in this many distinct documents of one host is boilerplate.
 LINE_DOCUMENTS = 10
@@ -24,12 +25,11 @@ LEAST_WORDS = 20
 #: Words per window, and the percentage of words in repeated windows that a document may have.
 WINDOW = 8
 MOST_REPEATED = 30
-#: Shingles kept of each text (those with the least hashes), and the share that near copies have in common.
-SAMPLE = 64
-NEAR = 0.7
-#: Near copies meet in one of BANDS keys, each made of BAND_HASHES min-hashes.
-BANDS = 8
-BAND_HASHES = 4
+#: Words per shingle, and how many shingles are kept of each text (those with the least hashes).
+SHINGLE = 5
+SAMPLE = 128
+#: A shingle in so many texts is copied. A text is a copy if half of what isn't shared lines is copied.
+COPIED_TEXTS = 3
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -55,9 +55,9 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row of numbers per document, from one pass over the whole texts.
 
     Columns: doc_id, text_hash, host, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, sample (the least hashes of the text's
-    three-word shingles, ascending) and lines (key and words of each line with
-    a word).
+    n_dup_lines, n_repeat_words, sample (the least 32-bit hashes of the text's
+    shingles, each followed by 32 bits for the line where it begins) and lines
+    (key and words of each line with a word).
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
@@ -85,14 +85,16 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
     starts = F.when(F.col("n_words") >= WINDOW, F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)))
+    line_numbers = F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, line["words"])))
     # Past the last word there is null, which the hash skips, so short texts have shingles too.
     shingles = F.transform(
         "hashes",
-        lambda word, i: F.shiftright(F.xxhash64(word, F.get("hashes", i + 1), F.get("hashes", i + 2)), 32).cast("int"),
+        lambda word, i: F.shiftleft(F.shiftright(F.xxhash64(*[F.get("hashes", i + k) for k in range(SHINGLE)]), 32), 32)
+        + F.get("line_numbers", i),
     )
-    windowed = hashed.withColumns(
+    windowed = hashed.withColumn("line_numbers", line_numbers).withColumns(
         {
-            "sample": F.slice(F.sort_array(F.array_distinct(shingles)), 1, SAMPLE),
+            "sample": F.slice(F.sort_array(shingles), 1, SAMPLE),
             "windows": F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))),
         }
     )
@@ -113,58 +115,53 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     )
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda total, words: total + words)
     return repeats.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop(
-        "hashes", "windows", "placed", "repeats"
+        "hashes", "line_numbers", "windows", "placed", "repeats"
     )
 
 
-def near_copies(measured: DataFrame) -> DataFrame:
-    """Texts with near copies: text_hash as ``node`` and one ``root`` for all that are linked.
+def copies(measured: DataFrame, shared: DataFrame) -> DataFrame:
+    """Of the texts that hold ``shared`` lines (text_hash, key), the near copies (copy_hash).
 
-    Each text is compared with one other text of every band it shares, so the
-    work grows with the number of texts, however many are alike.
+    A text is one if at least half of the rest of its sample stands in
+    COPIED_TEXTS texts or more, or if it has no other lines.
     """
-    texts = measured.where("n_words > 0").groupBy("text_hash").agg(F.first("sample").alias("sample"))
-    texts = config.materialize(texts, "samples")
-
-    def least(number: int) -> Column:
-        return F.array_min(F.transform("sample", lambda shingle: F.xxhash64(shingle, F.lit(number))))
-
-    def band(number: int) -> Column:
-        return F.xxhash64(F.lit(number), *[least(number * BAND_HASHES + n) for n in range(BAND_HASHES)])
-
-    banded = config.materialize(
-        texts.select("text_hash", F.explode(F.array(*[band(n) for n in range(BANDS)])).alias("band")), "bands"
-    )
-    firsts = (
-        banded.groupBy(F.col("band").alias("first_band"))
-        .agg(F.min("text_hash").alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+    keys = shared.groupBy(F.col("text_hash").alias("holder")).agg(F.collect_set("key").alias("keys"))
+    texts = measured.groupBy("text_hash").agg(F.first("sample").alias("sample"), F.first("lines.key").alias("lines"))
+    # The line number is the lower half of a sampled value.
+    line = lambda shingle: F.get("lines", shingle.bitwiseAND(F.lit(2**32 - 1)).cast("int"))
+    rest = F.filter("sample", lambda shingle: ~F.array_contains("keys", line(shingle)))
+    hashes = F.array_distinct(F.transform(rest, lambda shingle: F.shiftright(shingle, 32).cast("int")))
+    own = texts.join(keys, F.col("text_hash") == F.col("holder")).select("text_hash", hashes.alias("hashes"))
+    own = config.materialize(own, "own-text")
+    shingles = own.select("text_hash", F.explode("hashes").alias("shingle"))
+    copied = shingles.groupBy(F.col("shingle").alias("found")).agg(F.count("*").alias("texts")).where(f"texts >= {COPIED_TEXTS}")
+    counted = (
+        shingles.join(copied, F.col("shingle") == F.col("found"))
+        .groupBy(F.col("text_hash").alias("copy_hash"))
+        .agg(F.count("*").alias("copied"))
     )
-    met = (
-        banded.join(firsts, F.col("band") == F.col("first_band"))
-        .where("text_hash != first")
-        .select(F.col("text_hash").alias("a"), F.col("first").alias("b"))
-        .distinct()
+    return (
+        own.join(counted, F.col("text_hash") == F.col("copy_hash"), "left")
+        .where(2 * F.coalesce("copied", F.lit(0)) >= F.size("hashes"))
+        .select(F.col("text_hash").alias("copy_hash"))
     )
-    one = texts.select(F.col("text_hash").alias("a"), F.col("sample").alias("sample_a"))
-    other = texts.select(F.col("text_hash").alias("b"), F.col("sample").alias("sample_b"))
-    # Of the least hashes of both texts together, the share that both have estimates their likeness.
-    union = F.slice(F.sort_array(F.array_union("sample_a", "sample_b")), 1, SAMPLE)
-    common_hashes = F.array_intersect(union, F.array_intersect("sample_a", "sample_b"))
-    alike = F.size(common_hashes) >= NEAR * F.size(union)
-    return components(met.join(one, "a").join(other, "b").where(alike).select("a", "b"))
 
 
 def boilerplate(measured: DataFrame, limit: int = LINE_DOCUMENTS) -> DataFrame:
-    """Keys of the lines that ``limit`` distinct documents of a host share, one row each (frequent_key)."""
+    """Keys of the lines that ``limit`` distinct documents of a host share, one row each (frequent_key).
+
+    All near copies that hold a line count as one document together.
+    """
     lines = measured.select("text_hash", F.explode("lines.key").alias("key")).distinct()
-    document = F.coalesce("root", "text_hash").alias("document")
+    often = lines.groupBy(F.col("key").alias("often_key")).agg(F.count("*").alias("texts")).where(F.col("texts") >= limit)
+    shared = config.materialize(
+        lines.join(often, F.col("key") == F.col("often_key")).select("text_hash", "key"), "shared-lines"
+    )
+    copied = F.col("copy_hash").isNotNull()
     return (
-        lines.join(near_copies(measured), F.col("text_hash") == F.col("node"), "left")
-        .select("key", document)
-        .distinct()
+        shared.join(copies(measured, shared), F.col("text_hash") == F.col("copy_hash"), "left")
         .groupBy(F.col("key").alias("frequent_key"))
-        .agg(F.count("*").alias("documents"))
+        .agg((F.count_if(~copied) + F.max(copied.cast("int"))).alias("documents"))
         .where(F.col("documents") >= limit)
         .select("frequent_key")
     )

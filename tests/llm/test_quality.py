@@ -101,6 +101,53 @@ def test_many_near_copies_count_once(spark):
     assert cleaned == {i: text for i, text, _ in rows}
 
 
+def test_pages_that_are_mostly_a_shared_notice_are_rejected(spark):
+    rng = random.Random(14)
+
+    def fresh(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    notice, article = fresh(120), fresh(200)
+    rows = [(i, f"{fresh(12)}\n{notice}", "a") for i in range(300)]
+    rows += [(300 + i, f"{fresh(50)}\n{notice}", "a") for i in range(5)]
+    rows += [(400, article, "a")]
+    cleaned = {r.doc_id: r.text for r in quality.clean_documents(helpers.documents(spark, rows)).collect()}
+    assert cleaned == {i: text.split("\n")[0] for i, text, _ in rows[300:]}
+
+
+def test_near_copies_with_edits_in_different_lines_stay(spark):
+    rng = random.Random(15)
+    lines = [[f"w{rng.randrange(10**6)}" for _ in range(15)] for _ in range(12)]
+    rows = []
+    for i in range(200):
+        edited = [list(line) for line in lines]
+        for _ in range(rng.randint(1, 8)):
+            edited[rng.randrange(12)][rng.randrange(15)] = f"new{rng.randrange(10**6)}"
+        del edited[rng.randrange(12) :][: rng.randint(0, 1)]
+        rows.append((i, "\n".join(" ".join(line) for line in edited), "a"))
+    cleaned = {r.doc_id: r.text for r in quality.clean_documents(helpers.documents(spark, rows)).collect()}
+    assert cleaned == {i: text for i, text, _ in rows}
+
+
+def test_verdicts_equal_a_plain_count(spark, tmp_path):
+    """Where no text is a copy, a line counts in as many documents as hold it."""
+    rng = random.Random(16)
+    pool = [" ".join(f"p{rng.randrange(10**6)}" for _ in range(rng.randint(1, 30))) for _ in range(60)]
+    rows = []
+    for i in range(400):
+        own = " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randint(6, 30)))
+        lines = [own, *rng.sample(pool, rng.randint(0, 3))]
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(lines), rng.choice("ab")))
+    holders = Counter((host, line) for _, text, host in rows for line in set(text.split("\n")))
+    folder = helpers.tables(spark, tmp_path, rows)
+    verdicts = {r.doc_id: r.kept for r in quality.rate_documents(spark, folder).collect()}
+    for i, text, host in rows:
+        left = sum(len(line.split()) for line in text.split("\n") if holders[host, line] < 10)
+        assert verdicts[i] == (left >= 20), (text, left)
+    assert 50 < sum(verdicts.values()) < 350
+
+
 def test_empty_table(spark, tmp_path):
     folder = helpers.tables(spark, tmp_path, [])
     assert quality.rate_documents(spark, folder).count() == 0
