@@ -4,9 +4,9 @@ A streaming parser turns a page into lines, one per block element, leaving out
 elements that never hold the article. Each line's ratio of text to tags is
 smoothed with its neighbours' by a Gaussian, and two clusters of ratios are
 told apart by the threshold halfway between their means. The lines above it
-show whether the page's article and main elements are its content; if so, all
-of them are returned whole, so that short paragraphs, headings and shorter
-articles are kept.
+decide which article and main elements are content: teasers of other stories,
+with short texts and many tags, have none. Those that are content are returned
+whole, so that short paragraphs and headings are kept.
 """
 
 from __future__ import annotations
@@ -34,6 +34,14 @@ APART_NAMES = frozenset(
     "alert popup modal overlay dialog newsletter subscribe signup login share sharing social related recommended "
     "comment comments reply replies disqus form search pagination pager".split()
 )
+# Words that say nothing of what an element holds. Inside an article only names made of these and
+# the words above mark such parts, so that "related-links" does and "related-work" does not.
+PLAIN_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container content extra fixed group holder inline inner item items "
+    "label left links list main module more outer panel posts region right section site slot small stories thread top "
+    "unit widget wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin and end a line of text.
 BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
@@ -42,11 +50,11 @@ BLOCKS = frozenset(
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are never left out for their class: they hold the page or a heading.
-WHOLE = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+WHOLE = HEADINGS | {"html", "body", "main", "article"}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_apart(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _is_apart(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
     if tag in APART:
         return True
     for name, value in attrs:
@@ -55,6 +63,8 @@ def _is_apart(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if name in ("class", "id", "role") and value:
             for given in value.split():
                 words = [w.lower() for w in NAME.findall(given)]
+                if in_article and not APART_NAMES.union(PLAIN_NAMES).issuperset(words):
+                    continue
                 # "with-sidebar" describes what surrounds a sidebar.
                 if APART_NAMES.intersection(words) and words[0] not in ("has", "with", "no"):
                     return tag not in WHOLE or bool({"comment", "comments", "reply"}.intersection(words))
@@ -70,6 +80,7 @@ class PageLines(HTMLParser):
         self._open: list[str] = []
         self._count: Counter[str] = Counter()
         self._apart = 0  # depth at which left-out content began, 0 if none
+        self._header = 0  # depth of an article's own header, 0 if none; only its headings count
         self._regions: list[tuple[int, int]] = []  # depth and number of the regions that are open
         self._last_region = 0
         self._text: list[str] = []
@@ -96,7 +107,9 @@ class PageLines(HTMLParser):
             return
         # An article inside an article is a reader's comment on it.
         nested = tag == "article" and self._count[tag] > 1
-        if nested or _is_apart(tag, attrs):
+        if tag == "header" and self._regions and not self._header:
+            self._header = len(self._open)
+        elif nested or _is_apart(tag, attrs, bool(self._count["article"])):
             self._apart = len(self._open)
         elif tag in ("article", "main"):
             self._last_region += 1
@@ -118,6 +131,8 @@ class PageLines(HTMLParser):
             self._count[closed] -= 1
             if self._apart > len(self._open):
                 self._apart = 0
+            if self._header > len(self._open):
+                self._header = 0
             while self._regions and self._regions[-1][0] > len(self._open):
                 self.end_line()
                 self._regions.pop()
@@ -125,7 +140,7 @@ class PageLines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._apart:
+        if not self._apart and (not self._header or any(self._count[h] for h in HEADINGS)):
             self._text.append(data)
 
 
@@ -150,29 +165,35 @@ def split_level(values: np.ndarray) -> float:
     return level
 
 
+def content_regions(lines: list[tuple[str, int, int]]) -> set[int]:
+    """The regions that hold the page's content; 0 alone if no article or main element does.
+
+    Ratios are smoothed within each region, so that a long last paragraph doesn't lift the teasers after it,
+    and compared by their logarithms, so that a few very long paragraphs don't make the others look like teasers.
+    """
+    ratios = np.log1p([len(text) / max(1, tags) for text, tags, _ in lines])
+    regions = np.array([region for _, _, region in lines])
+    for region in np.unique(regions):
+        ratios[regions == region] = smoothed(ratios[regions == region])
+    return set(regions[(ratios >= split_level(ratios)) & (regions > 0)].tolist()) or {0}
+
+
 def main_text(html: str) -> str:
     """The articles of a page: their blocks in page order, one per line; empty if there is none."""
     page = PageLines()
-    last = html.rfind("<")
-    if last > html.rfind(">") and re.match(r"[A-Za-z/!?]", html[last + 1 :]):
-        html = html[:last]  # a page cut off inside a tag
-    page.feed(html)
+    cut = re.compile(r"<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
+    page.feed(html[: cut.start()] if cut else html)  # without the tag in which a page was cut off
     page.close()
     page.end_line()
     if not page.lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in page.lines], float)
-    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, _ in page.lines]))
-    content = ratios >= split_level(ratios)
-    regions = np.array([region for _, _, region in page.lines])
-    # Text outside every article and main element counts only where no such element has content.
-    if (content & (regions > 0)).any():
-        chosen = np.flatnonzero(regions > 0)
-    else:
-        inside = np.flatnonzero(content)
-        chosen = np.arange(inside[0], inside[-1] + 1)
-        chosen = chosen[regions[chosen] == 0]
-    return "\n".join(page.lines[i][0] for i in chosen)
+    chosen = content_regions(page.lines)
+    lines = [text for text, _, region in page.lines if region in chosen]
+    if chosen == {0}:
+        ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, region in page.lines if not region]))
+        content = np.flatnonzero(ratios >= split_level(ratios))
+        lines = lines[content[0] : content[-1] + 1]
+    return "\n".join(lines)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -50,6 +50,37 @@ def test_heading_outside_the_article_and_several_articles():
         assert html_text.main_text(page(body)) == f"One\n{long}\nTwo\n{long} {long}"
 
 
+LONG = ("A sentence of the story that goes on for a while, as stories do. " * 4).strip()
+TEASER = '<article class="card"><a href="/x"><img src="x"><h3><b>Other</b> story</h3></a><p><a href="/x">More</a></p></article>'
+
+
+def test_the_ratio_leaves_out_teasers(monkeypatch):
+    body = f"<article><h1>Title</h1><p>{LONG}</p><p>End.</p></article>{TEASER * 3}"
+    assert html_text.main_text(page(body)) == f"Title\n{LONG}\nEnd."
+    assert html_text.main_text(page(f"{TEASER}<main><h1>Title</h1><p>{LONG}</p></main>{TEASER}")) == f"Title\n{LONG}"
+    monkeypatch.setattr(html_text, "split_level", lambda ratios: 0.0)
+    assert "Other story" in html_text.main_text(page(body))
+
+
+def test_names_inside_an_article():
+    kept = '<p id="related-work">Related.</p><div class="search-method">Method.</div><section id="social-policy">Policy.</section>'
+    dropped = '<div class="share-buttons">Share</div><ul class="related-links"><li>Link</li></ul><div id="comments">Remark</div>'
+    assert html_text.main_text(page(f"<article><p>{LONG}</p>{kept}{dropped}</article>")) == f"{LONG}\nRelated.\nMethod.\nPolicy."
+
+
+def test_headings_in_the_header_of_an_article():
+    body = f"<article><header><h1>Title</h1><p>By A. Writer</p></header><p>{LONG}</p></article>"
+    assert html_text.main_text(page(body)) == f"Title\n{LONG}"
+
+
+def test_markup_without_end_takes_no_time():
+    import time
+
+    start = time.monotonic()
+    assert html_text.main_text("<p>Text.</p>" + "<b" * 500_000) == "Text."
+    assert time.monotonic() - start < 5
+
+
 def test_threshold_separates_two_clusters():
     assert 3 < html_text.split_level(np.array([1.0, 2, 3, 50, 60])) < 50
     assert html_text.smoothed(np.full(5, 7.0)).tolist() == [7.0] * 5
