@@ -8,7 +8,7 @@ differ, only the branches that differ are followed down to the records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -17,9 +17,47 @@ from .. import config
 RANGE_BITS = (16, 24, 32)
 
 
+#: Every record of a WARC file starts with this, after the end of the one before it.
+RECORD_START, RECORD_END = "WARC/1.", "\r\n\r\n"
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all WARC files under ``path``: archive (file name), offset and digest.
+
+    Files may be compressed as ``.gz``, whole or per record; offsets count the
+    bytes without compression. Plain files are read in parallel blocks. What
+    can't be read of a damaged file is missing from the result.
+    """
+    records = (
+        spark.read.option("lineSep", RECORD_END + RECORD_START)
+        .option("ignoreCorruptFiles", "true")
+        .text(path)
+        .select(
+            F.col("_metadata.file_name").alias("archive"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+            F.octet_length("value").cast("long").alias("size"),
+            F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
+        )
+    )
+    records = config.materialize(records, "archive-records")
+    # A record's own bytes and the mark that was taken out after it.
+    size = F.col("size") + len(RECORD_END + RECORD_START)
+    blocks = records.groupBy("archive", "block").agg(F.sum(size).alias("bytes"))
+    earlier = Window.partitionBy("archive").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("archive", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("archive", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(size).over(inside), F.lit(0))
+    placed = records.withColumn("before", before).join(starts, ["archive", "block"])
+    # All but the first record begin with the mark that the reader took out.
+    place = F.col("start") + F.col("before")
+    offset = F.greatest(place - len(RECORD_START), F.lit(0)).cast("long")
+    return placed.select("archive", offset.alias("offset"), "digest")
+
+
 def record_digests(records: DataFrame) -> DataFrame:
-    """archive, offset and digest of each record; ``content`` is its bytes, null like none."""
-    digest = F.sha2(F.coalesce("content", F.lit(b"")), 256)
+    """archive, offset and digest of each record, from its digest if there is one or its ``content``, null like none."""
+    digest = F.col("digest") if "content" not in records.columns else F.sha2(F.coalesce("content", F.lit(b"")), 256)
     return records.select("archive", F.col("offset").alias("at"), digest.alias("digest"))
 
 
@@ -33,15 +71,16 @@ def merkle_tree(digests: DataFrame) -> list[DataFrame]:
     """The levels of the trees from the records up; each has archive, at and digest.
 
     ``at`` is the record's offset, then the number of the range; a root's is 0.
+    Each level is written once and read by the next one and by the audit.
     """
     levels, below = [digests], 0
     for bits in RANGE_BITS:
         node = F.shiftright("at", bits - below)
         level = levels[-1].groupBy("archive", node.alias("node")).agg(_combined().alias("digest"))
-        levels.append(level.withColumnRenamed("node", "at"))
+        levels.append(config.materialize(level.withColumnRenamed("node", "at"), "tree-level"))
         below = bits
-    levels.append(levels[-1].groupBy("archive").agg(_combined().alias("digest")).withColumn("at", F.lit(0).cast("long")))
-    return levels
+    roots = levels[-1].groupBy("archive").agg(_combined().alias("digest")).withColumn("at", F.lit(0).cast("long"))
+    return [*levels, config.materialize(roots, "tree-roots")]
 
 
 def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -54,7 +93,7 @@ def _differences(one: DataFrame, other: DataFrame) -> DataFrame:
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """The records in which two replicas differ.
 
-    Both have archive, offset and content. Returns archive, offset and status:
+    Both have archive, offset and content, or digest as from ``read_archives``. Returns archive, offset and status:
     ``changed``, ``missing`` (from the replica) or ``extra`` (only there). A
     record given twice at one offset is one fault if the other replica has it
     once. Null archives are one file of their own. Equal or empty replicas give
@@ -75,5 +114,7 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         branch = found.select(F.col("place").alias("branch"))
         below = [side[level].join(branch, parent == F.col("branch"), "left_semi") for side in sides]
         found = _differences(*below)
+        if level:
+            found = config.materialize(found, "differing-nodes")
     status = F.when(F.col("other_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("changed")
     return found.select("place.archive", F.col("place.at").alias("offset"), status.alias("status"))

@@ -1,3 +1,4 @@
+import gzip
 import random
 
 from sessionkit.llm import fixity
@@ -37,3 +38,38 @@ def test_roots_tell_replicas_apart(spark):
         for side in (rows, rows[::-1], rows[1:])
     ]
     assert roots[0] == roots[1] != roots[2]
+
+
+def warc_record(rng, size):
+    """A made-up record with a body of random bytes."""
+    body = rng.randbytes(size)
+    return b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (size, body)
+
+
+def test_archive_files_are_read_and_compared(spark, tmp_path):
+    rng = random.Random(2)
+    files = {f"crawl-{n}.warc": [warc_record(rng, rng.choice([0, 10, 3000])) for _ in range(200)] for n in range(3)}
+    places = {(name, sum(map(len, records[:i]))): i for name, records in files.items() for i in range(len(records))}
+    changed = ("crawl-1.warc", 57)
+    for side in ("original", "replica"):
+        (tmp_path / side).mkdir()
+        for name, records in files.items():
+            if side == "replica" and name == changed[0]:
+                at = records[57].index(b"Type")
+                records = [*records[:57], records[57][:at] + b"type" + records[57][at + 4 :], *records[58:-1]]
+            (tmp_path / side / name).write_bytes(b"".join(records))
+            (tmp_path / side / f"{name}.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        original, replica = (fixity.read_archives(spark, str(tmp_path / side)) for side in ("original", "replica"))
+        found = original.collect()
+        assert {(r.archive, r.offset) for r in found if r.archive.endswith(".warc")} == set(places)
+        assert {(r.archive.removesuffix(".gz"), r.offset) for r in found} == set(places) and len(found) == 2 * len(places)
+        faults = {tuple(r) for r in fixity.audit(original, replica).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    at = {i: place for place, i in places.items() if place[0] == changed[0]}
+    expected = {(*at[57], "changed"), (*at[199], "missing"), (*at[198], "changed")}
+    # The last record of a file keeps its end, which tells it from the same record before others.
+    assert {f for f in faults if f[0].endswith(".warc")} == expected
+    assert {(f[0].removesuffix(".gz"), *f[1:]) for f in faults} == expected
