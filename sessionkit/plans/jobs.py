@@ -19,7 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import config
-from ..operators import activity, balance, decode, lateness, offsets, rollup, sessions, stores, topic_health, visits
+from ..operators import (
+    activity,
+    balance,
+    decode,
+    lateness,
+    offsets,
+    paths,
+    returns,
+    rollup,
+    sessions,
+    stores,
+    topic_health,
+    visits,
+)
 from ..operators.publish import encode_events
 from ..schemas import EVENT_COLUMNS, EVENTS, QUARANTINE
 from ..sinks import archive, files
@@ -226,6 +239,21 @@ def user_retention(spark: SparkSession, d: str) -> DataFrame:
     return visits.user_retention(_events(spark, d))
 
 
+def frequent_action_paths(spark: SparkSession, d: str) -> DataFrame:
+    """Orders of two to five actions that at least one visit in twenty holds."""
+    return paths.frequent_action_paths(_events(spark, d))
+
+
+def user_return_scores(spark: SparkSession, d: str, day: str = "2026-03-08") -> DataFrame:
+    """Each user's chance of coming back on ``day``; prints how good the scores were if the topic has that day."""
+    of, events = dt.date.fromisoformat(day), _events(spark, d, keep_arrival=True)
+    scores = config.materialize(returns.return_scores(events, of), "return-scores")
+    quality = returns.score_quality(scores, events, of)
+    if quality["share_back"]:
+        print(", ".join(f"{name} {value:.3f}" for name, value in quality.items() if value is not None))
+    return scores
+
+
 # Sessions computed from the topic
 
 
