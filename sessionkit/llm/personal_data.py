@@ -34,7 +34,7 @@ _NUMBER = r"(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{2,3}[\x20
 #: well-formed number by itself, also where others stand beside it.
 CANDIDATES = (
     r"[0-9(](?:[\x20().-]{0,2}[0-9]){6,}+",
-    r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]++",
+    r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++(?:\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]++|\x20at\x20[A-Za-z0-9-]++(?:\x20dot\x20[A-Za-z0-9-]++)++)",
     r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+",
     rf"(?<![0-9]){_NUMBER}(?![0-9])",
 )
@@ -46,8 +46,8 @@ ROUNDS = 25
 #: The least precision on held-out lines that the threshold must reach.
 PRECISION = 0.98
 
-_ABOUT_PEOPLE = r"(?i)phone|tel|call|mobile|cell|fax|ssn|social|iban|account|passport|contact|card|mail|write"
-_ABOUT_THINGS = r"(?i)order|invoice|version|isbn|item|ref|page|build|part|serial|price|total|ticket"
+_ABOUT_PEOPLE = r"(?i)\b(?:tele)?phone|\btel\b|\bcall\b|\bring\b|\breach\b|mobile|\bcell|\bfax|ssn|social|iban|account|passport|contact|mail|write"
+_ABOUT_THINGS = r"(?i)order|invoice|version|isbn|item|\bref|page|build|part|serial|price|total|ticket|ratio|score|result|measure|row|table"
 
 
 def spans(text: Column, pattern: str) -> Column:
@@ -105,33 +105,42 @@ def features(kind: int, match: Column, before: Column) -> list[Column]:
         F.rlike(match, F.lit(f"^{_NUMBER}$")).cast("double"),
         F.rlike(before, F.lit(_ABOUT_PEOPLE)).cast("double"),
         F.rlike(before, F.lit(_ABOUT_THINGS)).cast("double"),
-        F.rlike(match, F.lit(r"\.[a-z]{2,6}$")).cast("double"),
+        F.rlike(match, F.lit(r"(\.|\x20dot\x20)[a-z]{2,6}$")).cast("double"),
     ]
 
 
 def made_up_candidates(lines: int, seed: int) -> list[tuple[int, str, str, int]]:
-    """Invented candidates: generator, match, words before it, and 1 if it is personal data."""
+    """Invented candidates: generator, match, words before it, and 1 if it is personal data.
+
+    Phone numbers of many countries and harmless numbers share their shapes, so
+    that the words before them decide.
+    """
     rng = random.Random(seed)
 
     def number(shape: str) -> str:
         return "".join(str(rng.randint(0, 9)) if c == "9" else c for c in shape)
 
-    people = ["phone ", "call me at ", "mobile: ", "SSN ", "fax ", "my account ", "contact ", "and then "]
-    things = ["order ", "invoice no. ", "version ", "ISBN ", "item ", "total of ", "ticket ", "and then ", "in "]
+    people = ["phone ", "call me at ", "call ", "mobile: ", "SSN ", "fax ", "my account ", "contact ", "reach me on ", "tel. ", "and then "]
+    things = ["order ", "invoice no. ", "version ", "ISBN ", "item ", "total of ", "ticket ", "the ratio ", "results: "]
+    neither = ["and then ", "in ", "the ", "with about ", "", "these are ", "of "]
+    shapes = [
+        "999-999-9999", "(999) 999-9999", "999.999.9999", "999-99-9999", "+9 (999) 999-9999", "999 9999 9999", "99999 999999",
+        "99 99 99 99 99", "9999 999999", "999 999 9999", "9999-999-999", "99999999999",
+    ]
+    others = ["99999999", "9999-99-99 99", "9999999999999", "9.99.999.99", "999 999 999 999 999"]
     rows = []
     for _ in range(lines):
         personal = rng.random() < 0.5
         kind = rng.choice([0, 0, 0, 1, 2])
         if kind == 0:
-            shapes = ["999-999-9999", "(999) 999-9999", "999.999.9999", "999-99-9999", "+9 (999) 999-9999"] if personal else [
-                "99999999", "9999-99-99 99", "9999999999999", "9.99.999.99", "999 999 999 999 999"]
-            match = number(rng.choice(shapes))
+            match = number(rng.choice(shapes if personal or rng.random() < 0.5 else others))
         elif kind == 1:
-            match = rng.choice(["jo.do", "a_b", "kim7"]) + rng.choice([" (at) ", "[at]"]) + (
-                "mail.example.org" if personal else rng.choice(["noon", "home", "the"]))
+            name, host = rng.choice(["jo.do", "a_b", "kim7", "jane"]), rng.choice(["mail", "example", "site-1"])
+            spelt = [f"{name} (at) {host}.example.org", f"{name}[at]{host}.net", f"{name} at {host} dot org"]
+            match = rng.choice(spelt) if personal else name + rng.choice([" (at) ", "[at]"]) + rng.choice(["noon", "home", "the"])
         else:
             match = number("DE99 9999 9999 9999 9999 99" if personal else "AB99CD99EF99GH99XY")
-        rows.append((kind, match, rng.choice(people if personal else things), int(personal)))
+        rows.append((kind, match, rng.choice(people if personal else things + neither), int(personal)))
     return rows
 
 

@@ -56,6 +56,34 @@ def test_neighbouring_numbers_are_found_one_by_one(spark):
     assert found == {0: [(5, 22)], 1: [(6, 18), (19, 31)]}
 
 
+def test_lines_that_no_generator_made(spark):
+    """Written by hand: what is found must be what is marked by brackets, on at least 9 lines of 10."""
+    lines = [
+        "You can call <020 7946 0958> until six.",
+        "Write to <jane at example dot org> for a copy.",
+        "My mobile is <07700 900123>, text me.",
+        "Phone: <(212) 555-0187> (home)",
+        "Reach the office on <01 42 68 53 00> in Paris.",
+        "Contact <bob (at) shop.example.net> about it",
+        "Please send it to my account <DE44 5001 0517 5407 3249 31> today.",
+        "Tel. <030 1234 5678>",
+        "The ratio 123 456 7890 units was measured twice.",
+        "Order 555-123-4567 was shipped on 2024-01-17.",
+        "In 2023 there were 100 200 300 400 grains of sand.",
+        "See ISBN 978-3-16-148410-0, page 12.",
+        "They met at noon dot and left.",
+        "version 10.22.333.4444 of the table 12 34 56 78 90",
+        "Results: 0.123 0.456 0.789 0.101",
+        "The total is 1234567890 points for item 99-88-77.",
+    ]
+    docs = helpers.documents(spark, [(i, re.sub("[<>]", "", line), "s") for i, line in enumerate(lines)])
+    found = {r.doc_id: [(s.start, s.end) for s in r.more] for r in personal_data.find(docs).collect()}
+    expected = [[(line.index("<"), line.index(">") - 1)] if "<" in line else [] for line in lines]
+    wrong = [(line, found[i]) for i, line in enumerate(lines) if found[i] != expected[i]]
+    assert 10 * len(wrong) <= len(lines), wrong
+    assert found[0] == expected[0] and found[1] == expected[1] and found[8] == []
+
+
 def test_trees_on_held_out_candidates(spark):
     trees, threshold = personal_data.fit(spark)
     rows = spark.createDataFrame(personal_data.made_up_candidates(1000, 77), "kind int, match string, before string, personal int")
