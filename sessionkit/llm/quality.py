@@ -85,16 +85,16 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
         F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
     )
     starts = F.when(F.col("n_words") >= WINDOW, F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)))
-    line_numbers = F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, line["words"])))
     # Past the last word there is null, which the hash skips, so short texts have shingles too.
-    shingles = F.transform(
-        "hashes",
-        lambda word, i: F.shiftleft(F.shiftright(F.xxhash64(*[F.get("hashes", i + k) for k in range(SHINGLE)]), 32), 32)
-        + F.get("line_numbers", i),
+    shingles = F.transform("hashes", lambda word, i: F.xxhash64(*[F.get("hashes", i + k) for k in range(SHINGLE)]))
+    # Zipped, not looked up by place: the optimizer would work out the line numbers anew for every word.
+    line_numbers = F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, line["words"])))
+    placed_shingles = F.zip_with(
+        shingles, line_numbers, lambda shingle, line: F.shiftleft(F.shiftright(shingle, 32), 32) + line
     )
-    windowed = hashed.withColumn("line_numbers", line_numbers).withColumns(
+    windowed = hashed.withColumns(
         {
-            "sample": F.slice(F.sort_array(shingles), 1, SAMPLE),
+            "sample": F.slice(F.sort_array(placed_shingles), 1, SAMPLE),
             "windows": F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))),
         }
     )
@@ -115,7 +115,7 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
     )
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda total, words: total + words)
     return repeats.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop(
-        "hashes", "line_numbers", "windows", "placed", "repeats"
+        "hashes", "windows", "placed", "repeats"
     )
 
 
