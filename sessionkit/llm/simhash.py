@@ -140,6 +140,8 @@ def linked_fingerprints(distinct: DataFrame, bits: int = MAX_BITS) -> DataFrame:
         .where("home and n > 1")
         .select(F.col("anchor").alias("shared_anchor"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
+    # Spark takes the copies to be as small as what they are made from and would send all of them to every machine.
+    copies = copies.hint("merge")
     own = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
     groups = (
         copies.join(shared, F.col("anchor") == F.col("shared_anchor"))

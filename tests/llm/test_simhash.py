@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
+from sessionkit import config
 from sessionkit.llm import simhash
 from sessionkit.llm.components import components
 
@@ -60,6 +62,14 @@ def test_every_close_pair_is_connected(spark):
     assert plain_components(links) == plain_components(edges)
 
 
+def test_copies_at_anchors_are_not_sent_to_every_machine(spark):
+    path = config.fresh_path(spark, "prints")
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    links = simhash.linked_fingerprints(spark.read.parquet(path))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_groups_equal_all_pairs(spark, tmp_path):
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(400)]
