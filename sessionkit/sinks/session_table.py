@@ -88,8 +88,11 @@ class FileSessionTable:
             *[self._folder(name) for name in places]
         )
         order = self.spark.createDataFrame(list(places.items()), "write string, place int")
+        # A fixed number keeps Spark from merging the parts into a few that take much memory to sort.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         latest = (
-            rows.join(order, "write")
+            rows.join(F.broadcast(order), "write")  # shuffled by write, a large one would be a single task's
+            .repartition(parts, *key)
             .groupBy(*key)
             .agg(F.max_by(F.struct(*values), "place").alias("row"))
             .select(*key, *[F.col(f"row.{c}").alias(c) for c in values])

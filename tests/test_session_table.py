@@ -41,6 +41,15 @@ def based(spark, rows):
     return FileSessionTable(spark, config.fresh_path(spark, "session-table"), base=base)
 
 
+def test_one_large_write_is_read_by_many_tasks(spark, table):
+    table.upsert(sessions_df(spark, [session(user, 1) for user in range(400)]))
+    read = table.read()
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(write" not in plan
+    sizes = [len(part) for part in read.rdd.glom().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_the_last_write_wins_whoever_made_it(spark, table):
     table.upsert(sessions_df(spark, [session(1, 1), session(2, 1)]), 0, writer="stream")
     table.upsert(sessions_df(spark, [session(1, 3)]))  # a backfill with a session that isn't over
