@@ -22,6 +22,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return (found if found is not None else spark.createDataFrame([], ARCHIVED)).select("day", *SESSION_COLUMNS)
 
 
+def same_days(archived: DataFrame, moved: DataFrame) -> DataFrame:
+    """The archived sessions of the days that ``moved`` holds; the days are broadcast, so no task gets a whole day."""
+    return archived.join(F.broadcast(moved.select("day").distinct()), "day", "left_semi")
+
+
 def archive_sessions(
     spark: SparkSession, table: FileSessionTable | JdbcSessionTable, path: str, cutoff: str
 ) -> None:
@@ -36,7 +41,7 @@ def archive_sessions(
     moved = config.materialize(old.withColumn("day", utc_date("session_start")), "moved-sessions")
     if moved.isEmpty():
         return
-    touched = read_archive(spark, path).join(moved.select("day").distinct(), "day", "left_semi")
+    touched = same_days(read_archive(spark, path), moved)
     merged = merge_sessions(touched, moved).withColumn("day", utc_date("session_start"))
     merged = config.materialize(merged, "archived-days")  # the days are replaced while they would be read
     merged.hint("rebalance", "day").write.partitionBy("day").mode("overwrite").option(

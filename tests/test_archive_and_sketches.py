@@ -26,6 +26,20 @@ def archived(spark, path):
     return {(r["user_id"], str(r["day"])): r["total_actions"] for r in archive.read_archive(spark, path).collect()}
 
 
+def test_a_day_of_the_archive_is_not_read_by_one_task(spark):
+    rows = sessions_df(spark, [session(1, 1, start=FIRST), session(2, 2, start=SECOND)])
+    stored = config.materialize(rows.withColumn("day", F.to_date("session_start")), "days")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for tables too large to be broadcast unasked
+    try:
+        found = archive.same_days(stored, stored.where("user_id = 2"))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [r["user_id"] for r in found.collect()] == [2]
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_a_stopped_move_can_be_repeated(spark, monkeypatch):
     table, path = FileSessionTable(spark, config.fresh_path(spark, "table")), config.fresh_path(spark, "archive")
     table.upsert(sessions_df(spark, [session(1, 1, start=FIRST), session(2, 2, start=SECOND)]))
