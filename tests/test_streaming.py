@@ -12,7 +12,7 @@ from sessionkit.sinks.session_table import FileSessionTable
 from sessionkit.sources import topic
 from sessionkit.streaming import sessions as streams
 
-from .helpers import event_json
+from .helpers import event_json, messages_df
 
 # Step, event time on 2025-07-24, for one made-up user and device.
 STEPS = ["10:01:00", "10:05:04", "10:02:00", "10:05:05", "10:03:00", "10:04:00", "10:20:00"]
@@ -103,6 +103,13 @@ def test_command_line_jobs_run_end_to_end(spark):
     assert written.count() > 0 and written.columns[1] == "window_start"
 
 
+def test_ingest_keeps_only_rejected_payloads(spark):
+    good = event_json(1, "login", "2026-03-02T00:00:00.000", "phone")
+    kept = streams.records_to_land(messages_df(spark, [good, "no event", None]))
+    assert [r["value"] for r in kept.orderBy("msg_offset").collect()] == [None, "no event", None]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("parseJson(") == 1
+
+
 def test_ingest_restart_lands_every_record_once(spark):
     from collections import Counter
 
