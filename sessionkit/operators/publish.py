@@ -17,12 +17,13 @@ def event_message() -> Column:
     message gives back the event it came from.
     """
     millis = F.lpad((F.pmod(F.unix_millis("event_time"), F.lit(1000))).cast("string"), 3, "0")
-    event_time = F.concat(F.translate(utc_text("event_time"), " ", "T"), F.lit("."), millis)
+    # Holds nothing to escape; looking for it would render the time once more for each look.
+    event_time = F.concat(F.lit('"'), F.translate(utc_text("event_time"), " ", "T"), F.lit("."), millis, F.lit('"'))
     return producer_object(
         [
             ("user_id", F.col("user_id").cast("string")),
             ("action", ascii_json_string(F.col("action"))),
-            ("event_time_raw", ascii_json_string(event_time)),
+            ("event_time_raw", F.coalesce(event_time, F.lit("null"))),
             ("device", ascii_json_string(F.col("device"))),
         ]
     )

@@ -54,22 +54,23 @@ def forget_resends(remember_seconds: int) -> Callable[[tuple, Iterable[pd.DataFr
     """The stateful step: passes on rejects, and valid messages whose text isn't remembered."""
 
     def step(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        digests, seen, latest = np.zeros(0, "S32"), np.zeros(0, np.int64), 0
+        seen: dict[bytes, int] = {}  # a lookup costs the same however many texts are remembered
+        latest = 0
         if state.exists:
-            stored = state.get
-            digests, seen, latest = np.frombuffer(stored[0], "S32"), np.frombuffer(stored[1], np.int64), stored[2]
+            digests, times, latest = state.get
+            seen = dict(zip(np.frombuffer(digests, "V32").tolist(), np.frombuffer(times, np.int64).tolist(), strict=True))
         for frame in frames:
             latest = max(latest, int(frame["arrival"].max()))
             valid = frame["reason"].isna().to_numpy()
-            texts = np.array(frame["digest"].where(valid, b"").tolist(), "S32")
-            new = valid & ~np.isin(texts, digests) & ~pd.Series(texts).duplicated().to_numpy()
-            # A text seen again is remembered from now on; a resend may be sent again.
-            seen = np.where(np.isin(digests, texts[valid]), latest, seen)
-            digests = np.concatenate([digests, texts[new]])
-            seen = np.concatenate([seen, np.full(new.sum(), latest)])
+            new = np.zeros(len(frame), bool)
+            texts = frame["digest"].to_numpy()
+            for at in np.flatnonzero(valid):
+                new[at] = texts[at] not in seen
+                # A text seen again is remembered from now on; a resend may be sent again.
+                seen[texts[at]] = latest
             yield frame.loc[new | ~valid, ["msg_partition", "msg_offset", "msg_key", "value", "reason"]]
-        kept = seen >= latest - remember_seconds * 1000
-        state.update((digests[kept].tobytes(), seen[kept].tobytes(), latest))
+        kept = {digest: time for digest, time in seen.items() if time >= latest - remember_seconds * 1000}
+        state.update((b"".join(kept), np.array(list(kept.values()), np.int64).tobytes(), latest))
 
     return step
 

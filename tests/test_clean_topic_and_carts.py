@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from sessionkit import config
+from sessionkit.operators.publish import event_message
 from sessionkit.plans import clean_topic_job, jobs, oracles
 from sessionkit.schemas import MESSAGES
 from sessionkit.sources import topic
@@ -95,6 +96,12 @@ def test_texts_are_forgotten_by_arrival():
     assert passes(10, "a", "e", "e") == ["e"]  # a record that arrived long before the others
 
 
+def test_a_message_renders_its_event_time_once(spark):
+    assert str(event_message()).count("unix_seconds") == 1
+    row = spark.range(1).selectExpr("7 user_id", "'a' action", "'b' device", "CAST(NULL AS timestamp) event_time")
+    assert row.select(event_message()).first()[0] == '{"user_id": 7, "action": "a", "event_time_raw": null, "device": "b"}'
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_clean_messages_are_the_events_without_resends(spark, scale):
     d = data_dir(scale)
