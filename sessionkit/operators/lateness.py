@@ -161,7 +161,8 @@ def dropped_by_stream(
         "msg_partition", "msg_offset", "msg_timestamp", "user_id", "device", "event_time",
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
     )
-    closed = events.where(F.col("window_end") <= F.lit(watermark).cast("timestamp"))
+    # Read three times below, so the payloads behind the events are decoded once, here.
+    closed = config.materialize(events.where(F.col("window_end") <= F.lit(watermark).cast("timestamp")), "closed-events")
     counted = emitted_sessions.select(
         "user_id", "device", F.col("session_start").alias("window_start"), F.col("total_actions").alias("_emitted")
     )

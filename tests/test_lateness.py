@@ -59,3 +59,23 @@ def test_late_share_counts_every_event(spark):
     report = jobs.late_arrival_report(spark, d).count()
     assert sum(r["late_events"] for r in share) == report
     assert sum(r["events"] for r in share) == jobs.decode_messages(spark, d).count()
+
+
+def test_dropped_events_are_found_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    noon = dt.datetime(2026, 3, 2, 12)
+    rows = [(0, i, noon + dt.timedelta(minutes=i), 7, "phone", noon) for i in range(3)]
+    schema = "msg_partition int, msg_offset long, msg_timestamp timestamp, user_id int, device string, event_time timestamp"
+    events = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    emitted = spark.createDataFrame(
+        [(7, "phone", noon, 1)], "user_id int, device string, session_start timestamp, total_actions long"
+    )
+    dropped = lateness.dropped_by_stream(events, emitted, "2026-03-02 12:30:00").collect()
+    assert {(r["msg_offset"], r["window_dropped"]) for r in dropped} == {(1, 2), (2, 2)}
+    assert read.value == 3
