@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from .. import config
 from ..operators.decode import classify_messages
 from ..operators.publish import event_message
-from .sessions import _writer
+from .sessions import _start, _writer
 
 # The code runs in Python workers, which need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -135,4 +135,5 @@ def start_clean_topic(
             batch.unpersist()
 
     cleaned = clean_messages(messages, remember_seconds)
-    return _writer(cleaned, checkpoint, available_now, trigger_interval).foreachBatch(write).start()
+    writer = _writer(cleaned, checkpoint, available_now, trigger_interval).foreachBatch(write)
+    return _start(writer, messages.sparkSession)

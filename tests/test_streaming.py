@@ -80,6 +80,21 @@ def test_a_new_checkpoint_keeps_what_earlier_queries_stored(spark):
     assert {r["user_id"]: r["total_actions"] for r in table.read().collect()} == {7: 1, 8: 1, 1: 2}
 
 
+def test_open_windows_are_not_held_in_the_heap(spark):
+    source = config.fresh_path(spark, "stream-source")
+    record = (0, 1, dt.datetime(2025, 7, 24, 11, 0), None, event_json(1, "login", "2025-07-24T10:01:00.000", "phone"))
+    spark.createDataFrame([record], MESSAGES).write.parquet(source)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    sessions = streams.session_stream(topic.read_message_stream(spark, source))
+    table = FileSessionTable(spark, config.fresh_path(spark, "stream-table"))
+    query = streams.start_upsert(sessions, table.upsert, config.fresh_path(spark, "stream-checkpoint"), available_now=True)
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all("rocksdbCommitFlushLatency" in state["customMetrics"] for state in states)
+    assert spark.conf.get(provider) == before and spark.conf.get(provider, None) is None
+
+
 def test_command_line_jobs_run_end_to_end(spark):
     from sessionkit.plans import rollup_job, stream_job
     from sessionkit.sources import tables
