@@ -34,6 +34,8 @@ WRITTEN = T.StructType([*SESSIONS.fields, T.StructField("deleted", T.BooleanType
 STORED = T.StructType([*WRITTEN.fields, T.StructField("write", T.StringType())])
 #: What the log calls the rows that were there before the first write, and where erased rows went.
 BASE, NOWHERE = "base", ""
+#: Rows that one task of a read merges, on average at most; it sorts them in memory.
+PART_ROWS = 250_000
 
 
 class FileSessionTable:
@@ -88,8 +90,10 @@ class FileSessionTable:
             *[self._folder(name) for name in places]
         )
         order = self.spark.createDataFrame(list(places.items()), "write string, place int")
-        # A fixed number keeps Spark from merging the parts into a few that take much memory to sort.
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # A fixed number keeps Spark from merging the parts into a few that take much memory to sort; it follows the
+        # table, which grows while the session's setting stays. Counting reads the files' footers only.
+        held = rows.count() + (base.count() if base is not None else 0)
+        parts = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-held // PART_ROWS))
         latest = (
             rows.join(F.broadcast(order), "write")  # shuffled by write, a large one would be a single task's
             .repartition(parts, *key)

@@ -8,6 +8,7 @@ import pytest
 
 from sessionkit import config
 from sessionkit.schemas import SESSIONS
+from sessionkit.sinks import session_table
 from sessionkit.sinks.commit_log import CommitLog, new_name
 from sessionkit.sinks.session_table import FileSessionTable
 
@@ -50,6 +51,14 @@ def test_one_large_write_is_read_by_many_tasks(spark, table):
     assert sum(sizes) == 400 and max(sizes) < 100
 
 
+def test_a_larger_table_is_read_in_more_parts(spark, table, monkeypatch):
+    monkeypatch.setattr(session_table, "PART_ROWS", 20)
+    table.upsert(sessions_df(spark, [session(user, 1) for user in range(400)]))
+    sizes = [len(part) for part in table.read().rdd.glom().collect()]
+    assert sum(sizes) == 400
+    assert max(sizes) < 400 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_last_write_wins_whoever_made_it(spark, table):
     table.upsert(sessions_df(spark, [session(1, 1), session(2, 1)]), 0, writer="stream")
     table.upsert(sessions_df(spark, [session(1, 3)]))  # a backfill with a session that isn't over
